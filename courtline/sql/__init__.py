@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``.sql`` file beside this module is named for the job whose result it
+states, and reads the landed tables as views under their table names.  The
+tests compare the Spark jobs with these statements.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql") and not entry.name.startswith("_"):
+            out[entry.name[:-4]] = entry.read_text()
+    return out

@@ -74,7 +74,9 @@ def team_clutch_impact(impact: DataFrame) -> DataFrame:
     )
 
 
-LEADERBOARD_ORDER = [F.desc("clutch_impact_rtg"), F.asc("season"), F.asc("player_name")]
+def leaderboard_order():
+    """Rating highest first, then season and player name (a total order)."""
+    return [F.desc("clutch_impact_rtg"), F.asc("season"), F.asc("player_name")]
 
 
 def global_rank(df: DataFrame, order, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -100,13 +102,13 @@ def global_rank(df: DataFrame, order, rank_col: str = "rank", partitions: int |
 
 def player_leaderboard(players: DataFrame) -> DataFrame:
     """Players by rating, highest first, across all seasons, with ``rank``."""
-    ranked = global_rank(players, LEADERBOARD_ORDER)
+    ranked = global_rank(players, leaderboard_order())
     return ranked.select("rank", "season", "player_name", "games_played", "clutch_impact_rtg").orderBy("rank")
 
 
 def top_players(players: DataFrame, k: int = 5) -> DataFrame:
     """The first ``k`` rows of the leaderboard (a distributed top-k)."""
-    top = players.orderBy(*LEADERBOARD_ORDER).limit(k)
-    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*LEADERBOARD_ORDER))
+    top = players.orderBy(*leaderboard_order()).limit(k)
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*leaderboard_order()))
     return top.select(rank.alias("rank"), "season", "player_name", "games_played",
                       "clutch_impact_rtg").orderBy("rank")

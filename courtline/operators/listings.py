@@ -24,10 +24,18 @@ def scan_season_games(pages: DataFrame) -> DataFrame:
     )
 
 
+# Text accepted as a number: an optional sign and digits, with an optional
+# fraction for decimal columns, once surrounding blanks are trimmed.
+_WHOLE = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
 def _typed(value, dtype: str):
     if dtype == "string":
         return value
-    return F.trim(value).try_cast(dtype)
+    text = F.trim(value)
+    pattern = _DECIMAL if dtype == "double" else _WHOLE
+    return F.when(text.rlike(pattern), text.try_cast(dtype))
 
 
 def decode_team_games(rows: DataFrame) -> DataFrame:

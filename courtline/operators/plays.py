@@ -63,13 +63,13 @@ def explode_actions(latest: DataFrame, min_period: int = MIN_PERIOD,
     """One row per action in feed order, inside the period range.
 
     ``action_pos`` counts over the whole list.  The period text is read as a
-    whole number; actions whose period is missing or not a number are left
+    whole number (optional sign and digits once blanks are trimmed); actions whose period is missing or not a number are left
     out, as are those outside the range.
     """
     fields = latest.schema["actions"].dataType.elementType.fieldNames()
     exploded = latest.select("game_id", F.posexplode("actions").alias("action_pos", "a"))
     cols = [F.col(f"a.{f}").alias(ACTION_FIELDS[f]) for f in fields if f != "period"]
-    period = F.trim(F.col("a.period")).try_cast("int")
+    period = parse_score(F.col("a.period"))
     return (
         exploded.select("game_id", "action_pos", period.alias("period"), *cols)
         .where(F.col("period").between(min_period, max_period))

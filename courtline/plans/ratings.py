@@ -75,7 +75,8 @@ def season_ratings(spark: SparkSession, data_dir: str, train_season: str = DEFAU
 
     Writes the clutch tables, the model, the training accuracy, the scored
     plays and the player ratings under the output folder.  When either
-    season has no clutch plays the job stops cleanly with no rows.
+    season has no clutch plays, or the training plays hold one outcome only
+    (no two-class model can be fitted), the job stops cleanly with no rows.
     """
     out = output_dir(spark, out_dir, "season_ratings")
     clutch = season_tables(spark, data_dir, [train_season, score_season], out)
@@ -85,7 +86,11 @@ def season_ratings(spark: SparkSession, data_dir: str, train_season: str = DEFAU
         log.warning("no clutch plays for %s or %s; nothing to rate", train_season, score_season)
         return spark.createDataFrame([], PLAYER_SCHEMA)
     train = clutch.where(F.col("season_label") == train_season)
-    model = fit_win_model(train)
+    try:
+        model = fit_win_model(train)
+    except TrainingDataError as err:
+        log.warning("cannot train on %s (%s); nothing to rate", train_season, err)
+        return spark.createDataFrame([], PLAYER_SCHEMA)
     model.save(child(out, "model"), spark)
     accuracy = write_table(model_accuracy(model.score(train)).withColumn("season_label", F.lit(train_season)),
                            child(out, "training_accuracy")).first()
@@ -93,7 +98,7 @@ def season_ratings(spark: SparkSession, data_dir: str, train_season: str = DEFAU
     impact = write_table(_rate(model, clutch.where(F.col("season_label") == score_season)),
                          child(out, "scored_plays"), ["season"])
     ratings = write_table(ops.player_impact(impact), child(out, "player_ratings"))
-    return ratings.orderBy(*ops.LEADERBOARD_ORDER)
+    return ratings.orderBy(*ops.leaderboard_order())
 
 
 def next_season(label: str) -> str:

@@ -2,15 +2,18 @@
 
 Fitting is distributed: the event vocabulary, the feature statistics and
 the class counts are aggregates that return a handful of values to the
-driver, and MLlib's logistic regression runs its optimiser over
-distributed gradient aggregations.  Everything fitted is saved together as
-one ``PipelineModel`` whose first stage re-applies the preparation in SQL.
+driver, and the logistic-regression solve runs over distributed
+aggregations (Newton's method by default, MLlib's optimiser on request).
+Everything fitted is saved together as one ``PipelineModel`` of SQL stages
+that re-apply the preparation and the scoring.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import math
+import time
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -19,6 +22,10 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.session import ensure_checkpoint_dir
+
+log = logging.getLogger(__name__)
+
 FEATURES = ["period", "pc_time", "away_score", "home_score", "possession_team",
             "event_team", "event_code"]
 SCALED = [f"{f}_scaled" for f in FEATURES]
@@ -204,26 +211,36 @@ class WinProbabilityModel:
             scaled.append(f"(CAST({f} AS DOUBLE) - {mean!r}) / {std!r} AS {f}_scaled")
         return f"SELECT *, {', '.join(scaled)} FROM ({inner}) prepared"
 
+    def scoring_sql(self) -> str:
+        """Scoring of prepared rows as one SQL statement over ``__THIS__``."""
+        z = repr(float(self.intercept))
+        for f in FEATURES:
+            z = f"({z} + {float(self.coefficients[f])!r} * {f}_scaled)"
+        home = f"1.0 / (1.0 + exp(-{z}))"
+        return (f"SELECT *, 1.0 - home_win_probability AS away_win_probability, "
+                f"CAST(home_win_probability > 0.5 AS INT) AS predicted_winner "
+                f"FROM (SELECT *, {home} AS home_win_probability FROM __THIS__) scored")
+
+    def pipeline(self) -> PipelineModel:
+        """The model as a ``PipelineModel`` of two SQL stages: preparation
+        (clean, label, encode, scale) and scoring."""
+        return PipelineModel([SQLTransformer(statement=self.preparation_sql()),
+                              SQLTransformer(statement=self.scoring_sql())])
+
     def save(self, path: str, spark) -> None:
-        """Save the terms as JSON and, after a fit, a ``PipelineModel``.
+        """Save the pipeline and, beside it, the terms as JSON.
 
-        The pipeline holds the SQL preparation, the feature assembler and the
-        fitted logistic-regression stage, so it scores raw clutch plays on
-        its own with ``PipelineModel.load(path + "/pipeline").transform``.
+        ``PipelineModel.load(path + "/pipeline").transform(plays)`` scores
+        clutch plays on its own; ``WinProbabilityModel.load`` restores this
+        object from the terms.
         """
         meta = {"vocabulary": self.vocabulary, "statistics": self.statistics,
                 "intercept": self.intercept, "coefficients": self.coefficients,
                 "weights": {str(k): v for k, v in self.weights.items()},
-                "training_rows": self.training_rows}
+                "training_rows": self.training_rows, "iterations": self.iterations}
         spark.createDataFrame([(json.dumps(meta),)], "model string").coalesce(1) \
             .write.mode("errorifexists").text(path + "/terms")
-        if self._fitted_stage is not None:
-            stages = [SQLTransformer(statement=self.preparation_sql()),
-                      VectorAssembler(inputCols=SCALED, outputCol="features"),
-                      self._fitted_stage]
-            PipelineModel(stages).write().save(path + "/pipeline")
-
-    _fitted_stage = None
+        self.pipeline().write().save(path + "/pipeline")
 
     @classmethod
     def load(cls, path: str, spark) -> "WinProbabilityModel":
@@ -233,13 +250,13 @@ class WinProbabilityModel:
             statistics={k: tuple(v) for k, v in meta["statistics"].items()},
             intercept=meta["intercept"], coefficients=meta["coefficients"],
             weights={int(k): v for k, v in meta["weights"].items()},
-            training_rows=meta["training_rows"],
+            training_rows=meta["training_rows"], iterations=meta.get("iterations", 0),
         )
 
 
-def fit_win_model(plays: DataFrame, max_iter: int = 1000, tol: float = 1e-10,
-                  inverse_regularization: float = 1.0) -> WinProbabilityModel:
-    """Fit the balanced, L2-regularised logistic model on clutch plays.
+def fit_win_model_mllib(plays: DataFrame, max_iter: int = 1000, tol: float = 1e-10,
+                        inverse_regularization: float = 1.0) -> WinProbabilityModel:
+    """Fit the balanced, L2-regularised logistic model with MLlib.
 
     The objective is ``0.5 * |w|^2 + C * sum(weight * logloss)`` with an
     unpenalised intercept.  MLlib minimises the weighted mean loss plus
@@ -278,7 +295,164 @@ def fit_win_model(plays: DataFrame, max_iter: int = 1000, tol: float = 1e-10,
         coefficients={f: float(c) for f, c in zip(FEATURES, coefs)}, weights=weights,
         training_rows=n, iterations=int(fitted.summary.totalIterations),
     )
-    model._fitted_stage = fitted
     if not all(math.isfinite(v) for v in model.coefficients.values()):
         raise TrainingDataError("the fit did not converge to finite coefficients")
     return model
+
+
+def _softplus(z: Column) -> Column:
+    """log(1 + exp(z)) without overflow."""
+    return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
+
+
+def fit_win_models(plays: DataFrame, group_col: str | None = None, inverse_regularization: float = 1.0,
+                   max_iter: int = 100, tol: float = 1e-10) -> dict:
+    """Fit one balanced, L2-regularised logistic model per group, all at once.
+
+    Minimises ``0.5 * |w|^2 + C * sum(weight * logloss)`` (intercept not
+    penalised) by Newton's method.  Each iteration is one pass over the
+    training rows: a single grouped aggregate returns, per group, the loss,
+    the 8 gradient sums and the 36 distinct Hessian sums, and the driver
+    solves the 8 x 8 Newton system of each group.  A step that raises the
+    loss is halved.  With seven features this converges in a handful of
+    passes, far fewer than a quasi-Newton method needs, and every group's
+    model advances in the same pass.
+
+    Returns ``{group: WinProbabilityModel or TrainingDataError}``; without
+    ``group_col`` the single key is ``None``.
+    """
+    import numpy as np
+
+    spark = plays.sparkSession
+    single = "*"
+    key = F.col(group_col).cast("string") if group_col else F.lit(single)
+    labelled = prepare_rows(plays).withColumn("_g", key).where(F.col("_g").isNotNull())
+    y = F.col(LABEL)
+    started = time.perf_counter()
+    meta = labelled.groupBy("_g").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(y == 0, 1)).alias("n0"),
+        F.count(F.when(y == 1, 1)).alias("n1"),
+        F.array_sort(F.collect_set("event_label")).alias("vocabulary"),
+    ).collect()
+    log.debug("class counts and vocabularies took %.3f s", time.perf_counter() - started)
+    results, usable = {}, {}
+    if not group_col and not meta:
+        return {None: TrainingDataError("no training rows")}
+    for r in meta:
+        if r["n0"] == 0 or r["n1"] == 0:
+            results[r["_g"]] = TrainingDataError(
+                f"training rows hold one class only ({r['n0']} home losses, {r['n1']} home wins)")
+        else:
+            usable[r["_g"]] = r
+    if not usable:
+        return {None: results[single]} if not group_col else results
+
+    # Per-group vocabulary, weights and statistics travel as small tables
+    # (one row per group) joined by broadcast: their size is bounded by the
+    # number of groups, not by the data.
+    groups = spark.createDataFrame(
+        [(g, r["vocabulary"], r["n"] / (2.0 * r["n0"]), r["n"] / (2.0 * r["n1"])) for g, r in usable.items()],
+        "_g string, _vocab array<string>, _w0 double, _w1 double")
+    encoded = labelled.join(F.broadcast(groups), "_g").withColumn(
+        "event_code", F.coalesce(F.array_position("_vocab", F.col("event_label")).cast("int") - 1, F.lit(-1)))
+    stat_aggs = []
+    for f in FEATURES:
+        stat_aggs += [F.avg(F.col(f).cast("double")).alias(f"{f}__mean"),
+                      F.stddev_pop(F.col(f).cast("double")).alias(f"{f}__std")]
+    stats = {r["_g"]: {f: (float(r[f"{f}__mean"]), float(r[f"{f}__std"])) for f in FEATURES}
+             for r in encoded.groupBy("_g").agg(*stat_aggs).collect()}
+    log.debug("feature statistics ready after %.3f s", time.perf_counter() - started)
+    stat_rows = [(g, *[v for f in FEATURES for v in (stats[g][f][0], stats[g][f][1] if stats[g][f][1] > 0 else 1.0)])
+                 for g in usable]
+    stat_df = spark.createDataFrame(
+        stat_rows, "_g string, " + ", ".join(f"_m{i} double, _s{i} double" for i in range(len(FEATURES))))
+    scaled = [((F.col(f).cast("double") - F.col(f"_m{i}")) / F.col(f"_s{i}")).alias(f"x{i + 1}")
+              for i, f in enumerate(FEATURES)]
+    weight = F.when(y == 1, F.col("_w1")).otherwise(F.col("_w0")).alias("_s")
+    # The training rows are written once to the shared checkpoint folder:
+    # every Newton pass then plans and reads a short, stored lineage instead
+    # of re-deriving the rows, and a lost executor cannot force a rebuild.
+    ensure_checkpoint_dir(spark)
+    train = encoded.join(F.broadcast(stat_df), "_g").select(
+        "_g", y.cast("double").alias("_y"), weight, *scaled).checkpoint(eager=True)
+
+    log.debug("training rows stored after %.3f s", time.perf_counter() - started)
+    k = len(FEATURES) + 1
+    xs = [F.lit(1.0)] + [F.col(f"x{i}") for i in range(1, k)]
+    pairs = [(a, b) for a in range(k) for b in range(a, k)]
+    c = float(inverse_regularization)
+    beta = {g: np.zeros(k) for g in usable}
+    state = {g: {"prev_beta": None, "prev_f": None, "iterations": 0} for g in usable}
+    active = set(usable)
+    try:
+        for _ in range(max_iter):
+            if not active:
+                break
+            coef = spark.createDataFrame([(g, *map(float, beta[g])) for g in active],
+                                         "_g string, " + ", ".join(f"_b{i} double" for i in range(k)))
+            rows = train.join(F.broadcast(coef), "_g")
+            z = F.col("_b0")
+            for i in range(1, k):
+                z = z + F.col(f"_b{i}") * xs[i]
+            rows = rows.withColumn("_z", z).withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_z"))))
+            resid = F.col("_s") * (F.col("_p") - F.col("_y"))
+            curv = F.col("_s") * F.col("_p") * (F.lit(1.0) - F.col("_p"))
+            aggs = [F.sum(F.col("_s") * (_softplus(F.col("_z")) - F.col("_y") * F.col("_z"))).alias("loss")]
+            aggs += [F.sum(resid * xs[a]).alias(f"g{a}") for a in range(k)]
+            aggs += [F.sum(curv * xs[a] * xs[b]).alias(f"h{a}_{b}") for a, b in pairs]
+            started = time.perf_counter()
+            sums = rows.groupBy("_g").agg(*aggs).collect()
+            log.debug("Newton pass over %d groups took %.3f s", len(active), time.perf_counter() - started)
+            for r in sums:
+                g, st, b = r["_g"], state[r["_g"]], beta[r["_g"]]
+                objective = c * r["loss"] + 0.5 * float(b[1:] @ b[1:])
+                if st["prev_f"] is not None and objective > st["prev_f"] * (1 + 1e-12) + 1e-12:
+                    beta[g] = st["prev_beta"] + 0.5 * (b - st["prev_beta"])
+                    continue
+                grad = c * np.array([r[f"g{a}"] for a in range(k)])
+                grad[1:] += b[1:]
+                hess = np.zeros((k, k))
+                for a, bb in pairs:
+                    hess[a, bb] = hess[bb, a] = c * r[f"h{a}_{bb}"]
+                hess[np.arange(1, k), np.arange(1, k)] += 1.0
+                step = np.linalg.solve(hess, grad)
+                st["prev_beta"], st["prev_f"] = b, objective
+                beta[g] = b - step
+                st["iterations"] += 1
+                if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(beta[g])))):
+                    active.discard(g)
+    finally:
+        pass
+    for g, r in usable.items():
+        b = beta[g]
+        if g in active or not np.all(np.isfinite(b)):
+            results[g] = TrainingDataError(f"no convergence within {max_iter} Newton steps")
+            continue
+        results[g] = WinProbabilityModel(
+            vocabulary=list(r["vocabulary"]), statistics=stats[g], intercept=float(b[0]),
+            coefficients={f: float(v) for f, v in zip(FEATURES, b[1:])},
+            weights={0: r["n"] / (2.0 * r["n0"]), 1: r["n"] / (2.0 * r["n1"])},
+            training_rows=int(r["n"]), iterations=state[g]["iterations"])
+    if not group_col:
+        return {None: results.get(single, TrainingDataError("no training rows"))}
+    return results
+
+
+def fit_win_model(plays: DataFrame, solver: str = "newton", **options) -> WinProbabilityModel:
+    """Fit the win-probability model on one season's clutch plays.
+
+    ``solver="newton"`` (the default) runs :func:`fit_win_models` with one
+    group; ``solver="mllib"`` uses MLlib's logistic regression with the
+    equivalent regularisation.  Both minimise the same objective; empty or
+    single-class training data raises :class:`TrainingDataError`.
+    """
+    if solver == "mllib":
+        return fit_win_model_mllib(plays, **options)
+    fitted = fit_win_models(plays, None, **options)
+    if not fitted:
+        raise TrainingDataError("no training rows")
+    model = fitted[None]
+    if isinstance(model, Exception):
+        raise model
+    return model

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import impact as ops
-from courtline.operators.model import TrainingDataError, fit_win_model, model_accuracy
+from courtline.operators.model import (
+    TrainingDataError, WinProbabilityModel, fit_win_model, fit_win_models, model_accuracy,
+)
 from courtline.plans.listings import DEFAULT_SEASON, DEFAULT_TRAIN_SEASON
 from courtline.plans.model import scored_with_given, season_tables
 from courtline.storage import child, output_dir, write_table
@@ -112,20 +114,22 @@ def rolling_season_ratings(spark: SparkSession, data_dir: str, out_dir: str | No
     and rate the next one; one union of all pairs.
 
     Every season's clutch table comes from one scan and is stored once.
-    Each pair needs its own fit; the fits run one after another on the
-    cluster and all scoring runs as one job.
+    All training seasons are fitted together (one grouped Newton solve, so
+    each pass over the stored table advances every model) and all scoring
+    runs as one job.
     """
     out = output_dir(spark, out_dir, "rolling_season_ratings")
     clutch = _all_seasons(spark, data_dir, out)
     seasons = sorted(r["season_label"] for r in
                      clutch.groupBy("season_label").agg(F.count(F.lit(1)).alias("n")).where("n > 0").collect())
     pairs = [(s, next_season(s)) for s in seasons if next_season(s) in set(seasons)]
+    trains = [train for train, _ in pairs]
+    models = fit_win_models(clutch.where(F.col("season_label").isin(trains)), "season_label") if trains else {}
     rated = []
     for train_season, score_season in pairs:
-        try:
-            model = fit_win_model(clutch.where(F.col("season_label") == train_season))
-        except TrainingDataError as err:
-            log.warning("skipping %s: %s", train_season, err)
+        model = models.get(train_season)
+        if not isinstance(model, WinProbabilityModel):
+            log.warning("skipping %s: %s", train_season, model)
             continue
         impact = _rate(model, clutch.where(F.col("season_label") == score_season))
         rated.append(ops.player_impact(impact).withColumn("train_season_label", F.lit(train_season)))
@@ -143,10 +147,14 @@ def _all_seasons(spark, data_dir, out):
 
 
 def player_career_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player name's ratings summed over every scored season."""
+    """Each player name's ratings summed over every scored season.
+
+    Ratings are whole hundredths, so they are summed as integers and the
+    total carries no floating-point drift.
+    """
     rolling = rolling_season_ratings(spark, data_dir)
     return rolling.groupBy("player_name").agg(
         F.countDistinct("season").alias("seasons"),
         F.sum("games_played").alias("games_played"),
-        F.sum("clutch_impact_rtg").alias("clutch_impact_rtg"),
+        (F.sum(F.rint(F.col("clutch_impact_rtg") * 100).cast("bigint")) / F.lit(100.0)).alias("clutch_impact_rtg"),
     )

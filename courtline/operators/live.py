@@ -114,15 +114,31 @@ def normalize_live_actions(actions: DataFrame, keep=("poll_seq", "action_pos"))
     return actions.select(*kept, *[cols[c].alias(c) for c in LIVE_EVENT_COLUMNS])
 
 
-def _prior_poll_max(rows: DataFrame, block: int) -> DataFrame:
+def poll_maxima(snapshots: DataFrame) -> DataFrame:
+    """Largest action number of each distinct non-empty poll.
+
+    Reads only ``game.actions.actionNumber`` (a single Parquet leaf) and
+    never explodes: ``array_max`` works on the list, and copies of a poll
+    collapse in a fixed-width partial aggregate.
+    """
+    numbers = F.col("game.actions.actionNumber")
+    return (
+        snapshots.where(F.coalesce(F.size(numbers), F.lit(0)) > 0)
+        .select("game_id", "poll_seq", F.array_max(numbers).alias("poll_max"))
+        .groupBy("game_id", "poll_seq").agg(F.max("poll_max").alias("poll_max"))
+    )
+
+
+def prior_poll_maxima(maxima: DataFrame, block: int = POLL_BLOCK) -> DataFrame:
     """Per poll, the largest action number of every earlier poll of its game.
 
     Two levels keep any one game's polls from landing on one task: a
     running maximum over polls within blocks of ``block`` polls, and one
-    over the per-block maxima of the game.
+    over the per-block maxima of the game.  The block number is never null,
+    so both branches read the same input plan.
     """
-    polls = rows.groupBy("game_id", "poll_seq").agg(F.max("action_number").alias("poll_max")) \
-        .withColumn("block", F.floor(F.col("poll_seq") / F.lit(block)))
+    polls = maxima.withColumn(
+        "block", F.coalesce(F.floor(F.col("poll_seq") / F.lit(block)), F.lit(0).cast("bigint")))
     earlier = Window.unboundedPreceding, -1
     in_block = Window.partitionBy("game_id", "block").orderBy("poll_seq").rowsBetween(*earlier)
     polls = polls.withColumn("in_block_prior", F.max("poll_max").over(in_block))
@@ -133,27 +149,38 @@ def _prior_poll_max(rows: DataFrame, block: int) -> DataFrame:
         "game_id", "poll_seq", F.greatest("in_block_prior", "block_prior").alias("prior_polls_max"))
 
 
-def new_live_actions(actions: DataFrame, block: int = POLL_BLOCK) -> DataFrame:
-    """Keep an action only if its number exceeds every number before it.
+def keep_new_actions(actions: DataFrame, prior: DataFrame) -> DataFrame:
+    """Actions whose number exceeds every number before them in their game.
 
-    Per game, rows are in ``(poll_seq, action_pos)`` order; the first row is
-    always kept.  The maximum before a row is the larger of the maximum of
-    all earlier polls and that of the earlier actions in the same poll.
-    Windows run per poll or per block of polls, never over a whole game's
-    rows.  Actions without a number are dropped.  Input polls must be
-    distinct (``scan_live_actions``).
+    ``prior`` holds each poll's maximum over earlier polls; the maximum
+    over earlier actions of the same poll is a window per poll, which runs
+    on the poll-keyed partitioning of ``actions`` without a new exchange.
+    The first row of a game (no earlier number) is always kept; actions
+    without a number are dropped.
     """
     rows = actions.where(F.col("action_number").isNotNull())
     earlier = Window.partitionBy("game_id", "poll_seq").orderBy("action_pos") \
         .rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("in_poll_prior", F.max("action_number").over(earlier))
-    rows = rows.join(_prior_poll_max(rows.select("game_id", "poll_seq", "action_number"), block),
-                     ["game_id", "poll_seq"])
-    prior = F.greatest("in_poll_prior", "prior_polls_max")
-    return rows.where(prior.isNull() | (F.col("action_number") > prior)) \
+    rows = rows.join(prior, ["game_id", "poll_seq"], "left")
+    before = F.greatest("in_poll_prior", "prior_polls_max")
+    return rows.where(before.isNull() | (F.col("action_number") > before)) \
         .drop("in_poll_prior", "prior_polls_max")
 
 
+def new_live_actions(snapshots: DataFrame, block: int = POLL_BLOCK) -> DataFrame:
+    """Per-game high-water mark over polls, as a batch job over snapshots.
+
+    An action is kept when it is its game's first numbered action or its
+    number exceeds every number of all earlier rows in ``(poll_seq,
+    action_pos)`` order; repeats, corrections and late lower numbers are
+    dropped.  No window spans a whole game's rows: see
+    :func:`prior_poll_maxima` and :func:`keep_new_actions`.
+    """
+    prior = prior_poll_maxima(poll_maxima(snapshots), block)
+    return keep_new_actions(scan_live_actions(snapshots), prior)
+
+
 def lost_live_actions(actions: DataFrame, kept: DataFrame) -> DataFrame:
     """Action numbers seen in some poll but never kept, with first poll and
     number of polls holding them."""

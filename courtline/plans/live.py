@@ -69,7 +69,7 @@ def kept_live_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     The mark runs per game, so dropping games without a box score after it
     gives the same rows as before it, on far fewer rows.
     """
-    kept = ops.new_live_actions(_actions(spark, data_dir))
+    kept = ops.new_live_actions(read_live_snapshots(spark, data_dir))
     return ops.attach_home_team(kept, _teams(spark, data_dir))
 
 
@@ -85,7 +85,7 @@ def batch_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_lost_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = _teams(spark, data_dir)
     actions = ops.attach_home_team(_actions(spark, data_dir), teams)
-    kept = ops.attach_home_team(ops.new_live_actions(_actions(spark, data_dir)), teams)
+    kept = ops.attach_home_team(ops.new_live_actions(read_live_snapshots(spark, data_dir)), teams)
     return ops.lost_live_actions(actions, kept)
 
 

@@ -25,9 +25,8 @@ def _snapshots(spark, polls):
 
 
 def _kept(spark, polls, block=live.POLL_BLOCK):
-    actions = live.scan_live_actions(_snapshots(spark, polls))
     return sorted((r.game_id, r.poll_seq, r.action_number)
-                  for r in live.new_live_actions(actions, block).collect())
+                  for r in live.new_live_actions(_snapshots(spark, polls), block).collect())
 
 
 def _brute_force(polls):

@@ -10,6 +10,7 @@ from courtline.operators import listings as list_ops
 from courtline.operators import plays as ops
 from courtline.plans.listings import DEFAULT_SEASON, season_listing
 from courtline.sources.landed import read_game_documents
+from courtline.plans.shared_sql import ARCHIVE, CLUTCH, EVENT_TYPES, SCORE_SEASON, clock_seconds
 
 
 def actions_in_range(spark: SparkSession, data_dir: str, min_period: int = ops.MIN_PERIOD,
@@ -25,12 +26,22 @@ def scan_game_actions(spark: SparkSession, data_dir: str, min_period: int = ops.
         "points_total")
 
 
+SCAN_GAME_ACTIONS_SQL = f"""{ARCHIVE}
+SELECT game_id, action_pos, action_number, period, clock, team_id, person_id, player_name, action_type, sub_type,
+  description, score_home, score_away, points_total FROM in_range"""
+
+
 def season_actions(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     actions = actions_in_range(spark, data_dir, fields=("actionNumber", "period"))
     kept = ops.season_actions(actions, season_listing(spark, data_dir, season_label))
     return kept.select("game_id", "action_pos", "action_number", "period")
 
 
+SEASON_ACTIONS_SQL = f"""{CLUTCH}
+SELECT game_id, action_pos, action_number, period FROM in_range
+WHERE game_id IN (SELECT game_id FROM latest_listing WHERE season_label = '{SCORE_SEASON}')"""
+
+
 def _plays(spark, data_dir, fields=ops.CLUTCH_FIELDS):
     return ops.normalize_actions(actions_in_range(spark, data_dir, fields=fields))
 
@@ -42,23 +53,41 @@ def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
         "home_score", "total_score", "score_margin")
 
 
+NORMALIZE_ACTIONS_SQL = f"""{ARCHIVE}
+SELECT game_id, action_pos, season, team_id, player_id, player_name, period, pc_time, event_num, event_msg_type,
+  event_msg_action_type, away_score, home_score, total_score, CAST(home_score - away_score AS INTEGER) AS score_margin
+FROM plays"""
+
+
 def normalize_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtline.functions import clock_seconds
     actions = actions_in_range(spark, data_dir, fields=("period", "clock"))
     return actions.select("game_id", "action_pos", "clock", clock_seconds(F.col("clock")).alias("pc_time"))
 
 
+NORMALIZE_CLOCKS_SQL = f"""{ARCHIVE}
+SELECT game_id, action_pos, clock, {clock_seconds('clock')} AS pc_time FROM in_range"""
+
+
 def derive_season(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtline.functions import season_code
     ids = read_game_documents(spark, data_dir).select("game_id").distinct()
     return ids.select("game_id", season_code(F.col("game_id")).alias("season"))
 
 
+DERIVE_SEASON_SQL = """SELECT DISTINCT game_id, substr(game_id, 4, 2) AS season FROM game_documents"""
+
+
 def normalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = _plays(spark, data_dir)
     return plays.select("game_id", "action_pos", "home_score", "away_score", "total_score", "score_margin")
 
 
+NORMALIZE_SCORES_SQL = f"""{ARCHIVE}
+SELECT game_id, action_pos, home_score, away_score, total_score, CAST(home_score - away_score AS INTEGER) AS score_margin
+FROM plays"""
+
+
 def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtline.functions import classify_event
     actions = actions_in_range(spark, data_dir, fields=("period", "actionType"))
@@ -66,22 +95,48 @@ def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
                           classify_event(F.col("action_type")).alias("event_msg_type"))
 
 
+CLASSIFY_EVENTS_SQL = f"""{ARCHIVE}
+SELECT game_id, action_pos, action_type,
+  CASE WHEN action_type IN ({EVENT_TYPES}) THEN action_type ELSE 'Invalid' END AS event_msg_type
+FROM in_range"""
+
+
 def tag_descriptions(spark: SparkSession, data_dir: str, relabel: bool = False) -> DataFrame:
     plays = ops.normalize_actions(actions_in_range(spark, data_dir))
     tagged = ops.tag_descriptions(plays, relabel=relabel)
     return tagged.select("game_id", "action_pos", "is_assist", "is_block", "is_steal", "relabelled_type")
 
 
+TAG_DESCRIPTIONS_SQL = f"""{ARCHIVE}
+SELECT game_id, action_pos,
+  CAST(event_msg_type = 'Made Shot' AND coalesce(contains(description, 'AST'), false) AS INTEGER) AS is_assist,
+  CAST(event_msg_type = 'Invalid' AND coalesce(contains(description, 'BLK'), false) AS INTEGER) AS is_block,
+  CAST(event_msg_type = 'Invalid' AND coalesce(contains(description, 'STL'), false)
+       AND NOT coalesce(contains(description, 'BLK'), false) AS INTEGER) AS is_steal,
+  CASE WHEN event_msg_type = 'Invalid' AND coalesce(contains(description, 'BLK'), false) THEN 'Block'
+       WHEN event_msg_type = 'Invalid' AND coalesce(contains(description, 'STL'), false) THEN 'Steal'
+       ELSE event_msg_type END AS relabelled_type
+FROM plays"""
+
+
 def fill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = ops.fill_scores(_plays(spark, data_dir))
     return plays.select("game_id", "action_pos", "away_score", "home_score", "total_score", "score_margin")
 
 
+FILL_SCORES_SQL = f"""{ARCHIVE}
+SELECT game_id, action_pos, away_score, home_score, total_score, score_margin FROM filled_m"""
+
+
 def previous_team(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = ops.previous_team(actions_in_range(spark, data_dir, fields=("period", "teamId")))
     return actions.select("game_id", "action_pos", "has_prev", "prev_team_id")
 
 
+PREVIOUS_TEAM_SQL = f"""{ARCHIVE}
+SELECT game_id, action_pos, has_prev, prev_team_id FROM filled"""
+
+
 def _filled(spark, data_dir):
     return ops.previous_team(ops.fill_scores(_plays(spark, data_dir)))
 
@@ -91,11 +146,19 @@ def filter_valid_plays(spark: SparkSession, data_dir: str) -> DataFrame:
         "game_id", "action_pos", "event_msg_type", "score_margin")
 
 
+FILTER_VALID_PLAYS_SQL = f"""{ARCHIVE}
+SELECT game_id, action_pos, event_msg_type, score_margin FROM valid"""
+
+
 def filter_clutch_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = ops.filter_clutch_plays(ops.filter_valid_plays(_filled(spark, data_dir)))
     return kept.select("game_id", "action_pos", "period", "pc_time", "score_margin")
 
 
+FILTER_CLUTCH_PLAYS_SQL = f"""{ARCHIVE}
+SELECT game_id, action_pos, period, pc_time, score_margin FROM clutch_candidates"""
+
+
 def _with_context(spark, data_dir, season_label):
     listing = season_listing(spark, data_dir, season_label)
     outcomes = list_ops.team_game_outcomes(listing)
@@ -110,6 +173,14 @@ def attach_team_context(spark: SparkSession, data_dir: str, season_label: str =
         "game_id", "action_pos", "team_id", "event_team", "home_win")
 
 
+ATTACH_TEAM_CONTEXT_SQL = f"""{CLUTCH}
+SELECT game_id, action_pos, team_id, event_team, home_win FROM with_context WHERE season_label = '{SCORE_SEASON}'"""
+
+
 def infer_possession(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     plays = ops.infer_possession(_with_context(spark, data_dir, season_label))
     return plays.select("game_id", "action_pos", "event_team", "possession_team")
+
+
+INFER_POSSESSION_SQL = f"""{CLUTCH}
+SELECT game_id, action_pos, event_team, possession_team FROM clutch_all WHERE season_label = '{SCORE_SEASON}'"""

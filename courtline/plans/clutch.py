@@ -14,6 +14,7 @@ from courtline.sources.landed import (
     read_box_scores, read_game_documents, read_live_snapshots, read_season_pages,
 )
 from courtline.storage import child, output_dir, write_table
+from courtline.plans.shared_sql import CLUTCH, LISTING_CTES, RATING, SCORE_SEASON, TRAIN_SEASON, with_ctes
 
 def build_clutch_events(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON,
                         docs: DataFrame | None = None, **thresholds) -> DataFrame:
@@ -50,6 +51,10 @@ def clutch_events(spark: SparkSession, data_dir: str, season_label: str = DEFAUL
     return write_table(clutch, child(output_dir(spark, out_dir, "clutch_events"), "clutch"), ["season"])
 
 
+CLUTCH_EVENTS_SQL = f"""{CLUTCH}
+SELECT * EXCLUDE (season_label) FROM clutch_all WHERE season_label = '{SCORE_SEASON}'"""
+
+
 def stored_clutch_by_season(spark: SparkSession, data_dir: str, season_labels=None,
                             out_dir: str | None = None) -> DataFrame:
     clutch = build_clutch_events_by_season(spark, data_dir, season_labels)
@@ -64,6 +69,11 @@ def clutch_events_all_seasons(spark: SparkSession, data_dir: str, out_dir: str |
                          "possession_team", "home_win", "player_name", "pc_time", "score_margin")
 
 
+CLUTCH_EVENTS_ALL_SEASONS_SQL = f"""{CLUTCH}
+SELECT season_label, game_id, action_pos, season, event_team, possession_team, home_win, player_name, pc_time,
+  score_margin FROM clutch_all"""
+
+
 def append_plays(spark: SparkSession, data_dir: str,
                  season_labels=(DEFAULT_TRAIN_SEASON, DEFAULT_SEASON)) -> DataFrame:
     """Clutch tables of separate loads appended by column name.
@@ -78,11 +88,23 @@ def append_plays(spark: SparkSession, data_dir: str,
     return out.select("game_id", "action_pos", "season", "player_name", "score_margin")
 
 
+APPEND_PLAYS_SQL = f"""{CLUTCH}
+SELECT game_id, action_pos, season, player_name, score_margin FROM clutch_all
+WHERE season_label IN ('{TRAIN_SEASON}', '{SCORE_SEASON}')"""
+
+
 def game_timeline(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     timeline = ops.game_timeline(build_clutch_events(spark, data_dir, season_label))
     return timeline.select("game_id", "action_pos", "seq", "period", "pc_time", "event_num")
 
 
+GAME_TIMELINE_SQL = f"""{CLUTCH}
+SELECT game_id, action_pos,
+  CAST(row_number() OVER (PARTITION BY game_id ORDER BY period, pc_time DESC, event_num, action_pos) AS INTEGER) AS seq,
+  period, pc_time, event_num
+FROM clutch_all WHERE season_label = '{SCORE_SEASON}'"""
+
+
 def season_clutch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season and team: clutch plays, clutch games, own and unknown possession."""
     clutch = build_clutch_events_by_season(spark, data_dir)
@@ -94,6 +116,13 @@ def season_clutch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SEASON_CLUTCH_SUMMARY_SQL = f"""{CLUTCH}
+SELECT season_label, team_id, count(*) AS clutch_plays, count(DISTINCT game_id) AS clutch_games,
+  count(*) FILTER (WHERE possession_team = event_team) AS own_possession_plays,
+  count(*) FILTER (WHERE possession_team IS NULL) AS unknown_possession_plays
+FROM clutch_all GROUP BY season_label, team_id"""
+
+
 def clutch_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-input profile per season and event label."""
     rows = prepare_rows(build_clutch_events_by_season(spark, data_dir))
@@ -104,6 +133,13 @@ def clutch_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CLUTCH_EVENT_MIX_SQL = f"""{RATING}
+SELECT season_label, event_label, count(*) AS plays,
+  avg(CAST(possession_team = 1 AS DOUBLE)) AS home_possession_share,
+  avg(CAST(home_win = 1 AS DOUBLE)) AS home_win_share
+FROM prepared GROUP BY season_label, event_label"""
+
+
 def player_games_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct games with a clutch play, per season and player.
 
@@ -147,30 +183,47 @@ def season_game_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("season_label", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
-def refresh_clutch_events(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON,
-                          cutoff=None, out_dir: str | None = None) -> DataFrame:
-    """Keep a stored clutch table current as documents are landed again.
-
-    The stored table is first built from documents fetched up to ``cutoff``;
-    by default that is the latest first landing of any game, so every game
-    is in the first load and later fetches are re-landings.  The documents
-    fetched after the cut-off are then merged per game: the games they
-    touch are rebuilt from all their documents (the latest wins) and
-    replace those games' rows as a whole; other games are untouched.  The
-    merge is idempotent: applying the same documents again changes nothing.
+SEASON_GAME_COVERAGE_SQL = f"""{with_ctes(LISTING_CTES)},
+listed AS (SELECT DISTINCT season_label, game_id FROM latest_listing),
+docs AS (SELECT DISTINCT game_id FROM game_documents WHERE game.gameId IS NOT NULL),
+boxes AS (
+  SELECT DISTINCT game_id FROM box_scores
+  WHERE game.homeTeam.teamId IS NOT NULL AND game.awayTeam.teamId IS NOT NULL),
+lives AS (SELECT DISTINCT game_id FROM live_snapshots WHERE len(game.actions) > 0),
+per_season AS (
+  SELECT season_label, count(*) AS listed_games,
+    count(*) FILTER (WHERE game_id IN (SELECT game_id FROM docs)) AS with_document,
+    count(*) FILTER (WHERE game_id IN (SELECT game_id FROM boxes)) AS with_box_score,
+    count(*) FILTER (WHERE game_id IN (SELECT game_id FROM lives)) AS with_live
+  FROM listed GROUP BY season_label),
+unlisted AS (
+  SELECT season_label, count(*) AS unlisted_documents FROM (
+    SELECT DISTINCT season_label, game_id FROM game_documents d
+    WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.season_label = d.season_label AND l.game_id = d.game_id))
+  GROUP BY season_label)
+SELECT s.season_label, coalesce(listed_games, 0) AS listed_games, coalesce(with_document, 0) AS with_document,
+  coalesce(with_box_score, 0) AS with_box_score, coalesce(with_live, 0) AS with_live,
+  coalesce(unlisted_documents, 0) AS unlisted_documents
+FROM (SELECT DISTINCT season_label FROM season_pages) s
+LEFT JOIN per_season USING (season_label) LEFT JOIN unlisted USING (season_label)"""
+
+
+def refresh_clutch_events(spark: SparkSession, data_dir: str, stored: DataFrame, since,
+                          season_label: str = DEFAULT_SEASON, out_dir: str | None = None) -> DataFrame:
+    """Bring a stored clutch table up to date with documents landed after ``since``.
+
+    ``stored`` is the clutch table as last built (columns of
+    ``build_clutch_events``) and ``since`` the landing time it covers.  The
+    games that any later document touches are rebuilt from all their
+    documents (the latest wins) and replace those games' rows as a whole;
+    other games keep their stored rows.  The merge is idempotent: applying
+    the same documents again changes nothing.  The result is written once
+    and read back, so the next refresh starts from files, not lineage.
     """
     out = output_dir(spark, out_dir, "refresh_clutch_events")
-    docs = read_game_documents(spark, data_dir)
-    if cutoff is None:
-        firsts = docs.groupBy("game_id").agg(F.min("fetched_at").alias("first"))
-        cutoff = firsts.agg(F.max("first")).first()[0]
-    initial = build_clutch_events(spark, data_dir, season_label,
-                                  docs=docs.where(F.col("fetched_at") <= F.lit(cutoff)))
-    stored = write_table(initial, child(out, "stored"), ["season"])
-    changes = docs.where(F.col("fetched_at") > F.lit(cutoff))
+    changes = read_game_documents(spark, data_dir).where(F.col("fetched_at") > F.lit(since))
     merged = merge_relanded_games(spark, data_dir, season_label, stored, changes)
-    merged = write_table(merged, child(out, "merged"), ["season"])
-    return merged.select("game_id", "action_pos", "season", "event_num", "score_margin", "possession_team")
+    return write_table(merged, child(out, "merged"), ["season"])
 
 
 def merge_relanded_games(spark: SparkSession, data_dir: str, season_label: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtline.operators import listings as ops
 from courtline.sources.landed import read_season_pages
 from courtline.storage import child, output_dir, write_table
+from courtline.plans.shared_sql import LISTING, SCORE_SEASON
 
 DEFAULT_SEASON = "2022-23"
 DEFAULT_TRAIN_SEASON = "2021-22"
@@ -36,21 +37,38 @@ def scan_season_games(spark: SparkSession, data_dir: str, season_label: str = DE
     return rows.select("season_label", "fetched_at", "row_pos", "row")
 
 
+SCAN_SEASON_GAMES_SQL = f"""{LISTING}
+SELECT season_label, fetched_at, row_pos, row FROM listing_rows WHERE season_label = '{SCORE_SEASON}'"""
+
+
 def decode_team_games(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     return decoded_rows(spark, data_dir, season_label).select(
         "fetched_at", "row_pos", "season_id", "team_id", "game_id", "game_date", "matchup", "wl",
         "minutes", "points", "fg_pct", "plus_minus")
 
 
+DECODE_TEAM_GAMES_SQL = f"""{LISTING}
+SELECT fetched_at, row_pos, season_id, team_id, game_id, game_date, matchup, wl, minutes, points, fg_pct, plus_minus
+FROM decoded WHERE season_label = '{SCORE_SEASON}'"""
+
+
 def latest_team_game(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     return season_listing(spark, data_dir, season_label).select("game_id", "team_id", "matchup", "wl")
 
 
+LATEST_TEAM_GAME_SQL = f"""{LISTING}
+SELECT game_id, team_id, matchup, wl FROM latest_listing WHERE season_label = '{SCORE_SEASON}'"""
+
+
 def team_game_outcomes(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     outcomes = ops.team_game_outcomes(season_listing(spark, data_dir, season_label))
     return outcomes.select("game_id", "team_id", "is_home_team", "is_home_win")
 
 
+TEAM_GAME_OUTCOMES_SQL = f"""{LISTING}
+SELECT game_id, team_id, is_home_team, is_home_win FROM outcomes WHERE season_label = '{SCORE_SEASON}'"""
+
+
 def ingest_season_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every season's listing as one typed team-game table.
 
@@ -65,3 +83,7 @@ def ingest_season_listings(spark: SparkSession, data_dir: str, out_dir: str | No
     stored = write_table(outcomes, child(out, "team_games"), ["season_label"])
     return stored.select("season_label", "game_id", "team_id", "matchup", "wl", "points",
                          "is_home_team", "is_home_win")
+
+
+INGEST_SEASON_LISTINGS_SQL = f"""{LISTING}
+SELECT season_label, game_id, team_id, matchup, wl, points, is_home_team, is_home_win FROM outcomes"""

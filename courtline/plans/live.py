@@ -12,6 +12,7 @@ from courtline.session import new_run_dir
 from courtline.sources.landed import read_box_scores, read_live_snapshots
 from courtline.sources.messages import MESSAGE_SCHEMA, decode_events
 from courtline.storage import write_table
+from courtline.plans.shared_sql import LIVE, LIVE_EVENT_COLUMNS, whole_number
 
 
 def _actions(spark, data_dir):
@@ -26,15 +27,27 @@ def scan_live_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _actions(spark, data_dir)
 
 
+SCAN_LIVE_ACTIONS_SQL = f"""{LIVE}
+SELECT * FROM live_actions"""
+
+
 def scan_game_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return _teams(spark, data_dir)
 
 
+SCAN_GAME_TEAMS_SQL = f"""{LIVE}
+SELECT game_id, home_team_id, away_team_id FROM game_teams"""
+
+
 def attach_home_team(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = ops.attach_home_team(_actions(spark, data_dir), _teams(spark, data_dir))
     return joined.select("game_id", "poll_seq", "action_pos", "home_team_id")
 
 
+ATTACH_HOME_TEAM_SQL = f"""{LIVE}
+SELECT game_id, poll_seq, action_pos, home_team_id FROM with_home"""
+
+
 def classify_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtline.functions import classify_live_event
     actions = _actions(spark, data_dir)
@@ -42,6 +55,17 @@ def classify_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
                           classify_live_event(F.col("action_type"), F.col("shot_result")).alias("event_msg_type"))
 
 
+CLASSIFY_LIVE_EVENTS_SQL = f"""{LIVE}
+SELECT game_id, poll_seq, action_pos,
+  CASE WHEN lower(action_type) IN ('2pt', '3pt') THEN
+         CASE WHEN shot_result = 'Made' THEN 'Made Shot' ELSE 'Missed Shot' END
+       WHEN lower(action_type) = 'freethrow' THEN
+         CASE WHEN shot_result = 'Made' THEN 'Made Free Throw' ELSE 'Missed Free Throw' END
+       WHEN lower(action_type) = 'rebound' THEN 'Rebound'
+       WHEN lower(action_type) IN ('steal', 'turnover') THEN 'Turnover' END AS event_msg_type
+FROM live_actions"""
+
+
 def live_team_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = ops.attach_home_team(_actions(spark, data_dir), _teams(spark, data_dir))
     return joined.select(
@@ -50,6 +74,10 @@ def live_team_sides(spark: SparkSession, data_dir: str) -> DataFrame:
         ops.live_possession_team(F.col("team_id"), F.col("home_team_id"), F.col("possession")).alias("possession_team"))
 
 
+LIVE_TEAM_SIDES_SQL = f"""{LIVE}
+SELECT game_id, poll_seq, action_pos, event_team, possession_team FROM live_events_all"""
+
+
 def live_score_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtline.functions import parse_score
     actions = _actions(spark, data_dir)
@@ -58,11 +86,23 @@ def live_score_margin(spark: SparkSession, data_dir: str) -> DataFrame:
                           away.alias("score_away"), ops.live_score_margin(home, away).alias("score_margin"))
 
 
+LIVE_SCORE_MARGIN_SQL = f"""{LIVE}
+SELECT game_id, poll_seq, action_pos, score_home, score_away,
+  CAST(CASE WHEN score_home IS NOT NULL AND score_away IS NOT NULL AND score_home <> 0 AND score_away <> 0
+       THEN score_home - score_away ELSE 0 END AS INTEGER) AS score_margin
+FROM (SELECT game_id, poll_seq, action_pos, {whole_number('score_home')} AS score_home,
+        {whole_number('score_away')} AS score_away FROM live_actions)"""
+
+
 def normalize_live_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = ops.attach_home_team(_actions(spark, data_dir), _teams(spark, data_dir))
     return ops.normalize_live_actions(joined)
 
 
+NORMALIZE_LIVE_ACTIONS_SQL = f"""{LIVE}
+SELECT poll_seq, action_pos, {LIVE_EVENT_COLUMNS} FROM live_events_all"""
+
+
 def kept_live_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions the high-water mark keeps, for games with a usable box score.
 
@@ -77,6 +117,10 @@ def new_live_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_live_actions(spark, data_dir).select("game_id", "poll_seq", "action_pos", "action_number")
 
 
+NEW_LIVE_ACTIONS_SQL = f"""{LIVE}
+SELECT game_id, poll_seq, action_pos, action_number FROM kept"""
+
+
 def batch_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All emitted live events as one batch (the stream's final result)."""
     return ops.normalize_live_actions(kept_live_actions(spark, data_dir), keep=())
@@ -89,6 +133,13 @@ def live_lost_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.lost_live_actions(actions, kept)
 
 
+LIVE_LOST_ACTIONS_SQL = f"""{LIVE}
+SELECT game_id, action_number, min(poll_seq) AS first_poll_seq, count(DISTINCT poll_seq) AS polls_seen
+FROM with_home WHERE action_number IS NOT NULL
+  AND (game_id, action_number) NOT IN (SELECT (game_id, action_number) FROM kept)
+GROUP BY game_id, action_number"""
+
+
 def live_events(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming job over the landed snapshots until they are used up,
@@ -104,10 +155,22 @@ def live_events(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return decode_events(messages).drop("topic", "is_bad")
 
 
+LIVE_EVENTS_SQL = f"""{LIVE}
+SELECT {LIVE_EVENT_COLUMNS} FROM kept"""
+
+
 def live_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.live_scoreboard(batch_live_events(spark, data_dir))
 
 
+LIVE_SCOREBOARD_SQL = f"""{LIVE}
+SELECT game_id, max(action_number) AS action_number, arg_max(period, action_number) AS period,
+  arg_max(pc_time, action_number) AS pc_time, arg_max(score_home, action_number) AS score_home,
+  arg_max(score_away, action_number) AS score_away, arg_max(score_margin, action_number) AS score_margin,
+  count(*) AS events
+FROM kept GROUP BY game_id"""
+
+
 def publish_live_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Envelopes of every live event, written once to message files."""
     messages = ops.event_envelope(batch_live_events(spark, data_dir))
@@ -116,18 +179,17 @@ def publish_live_events(spark: SparkSession, data_dir: str, out_dir: str | None
                        os.path.join(out, "messages"))
 
 
-def read_live_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the live events, then read every topic back from the start.
+def read_live_events(spark: SparkSession, messages_path: str, out_dir: str | None = None) -> DataFrame:
+    """Read every per-game topic from the start and decode the messages.
 
-    The reader is itself a checkpointed stream, so a restart resumes at the
-    committed position; decoded rows are written to a table.
+    ``messages_path`` holds published ``(topic, key, value)`` messages.  The
+    reader is itself a checkpointed stream, so a restart resumes at the
+    committed position; decoded rows are written to a table and returned.
     """
     from courtline.streaming.readers import start_event_reader
 
     out = out_dir or new_run_dir(spark, "read_live_events")
-    published = os.path.join(out, "published")
-    publish_live_events(spark, data_dir, published)
-    query = start_event_reader(spark, os.path.join(published, "messages"), os.path.join(out, "decoded"),
+    query = start_event_reader(spark, messages_path, os.path.join(out, "decoded"),
                                os.path.join(out, "checkpoint"), available_now=True)
     query.awaitTermination()
     decoded = spark.read.parquet(os.path.join(out, "decoded"))

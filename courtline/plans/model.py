@@ -16,6 +16,7 @@ from courtline.operators import model as ops
 from courtline.plans.clutch import stored_clutch_by_season
 from courtline.plans.listings import DEFAULT_SEASON, DEFAULT_TRAIN_SEASON
 from courtline.storage import child, output_dir
+from courtline.plans.shared_sql import CLUTCH, RATING, SCORE_SEASON, TRAIN_SEASON
 
 log = logging.getLogger(__name__)
 
@@ -49,15 +50,29 @@ def clean_model_rows(spark: SparkSession, data_dir: str, season_label: str = DEF
     return rows.select("game_id", "action_pos", "event_msg_type", "event_msg_action_type", "possession_team")
 
 
+CLEAN_MODEL_ROWS_SQL = f"""{CLUTCH}
+SELECT game_id, action_pos, coalesce(event_msg_type, 'MISSING') AS event_msg_type,
+  coalesce(event_msg_action_type, 'Unknown') AS event_msg_action_type, possession_team
+FROM clutch_all WHERE season_label = '{SCORE_SEASON}' AND possession_team IS NOT NULL"""
+
+
 def label_fouls(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     return ops.prepare_rows(season_tables(spark, data_dir, [season_label])).select(
         "game_id", "action_pos", "event_label")
 
 
+LABEL_FOULS_SQL = f"""{RATING}
+SELECT game_id, action_pos, event_label FROM prepared WHERE season_label = '{SCORE_SEASON}'"""
+
+
 def event_vocabulary(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON) -> DataFrame:
     return ops.event_vocabulary(ops.prepare_rows(season_tables(spark, data_dir, [train_season])))
 
 
+EVENT_VOCABULARY_SQL = f"""{RATING}
+SELECT event_label, code FROM vocab"""
+
+
 def encode_events(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON,
                   season_label: str = DEFAULT_SEASON) -> DataFrame:
     clutch, model = given_model(spark, data_dir, train_season, season_label)
@@ -65,22 +80,47 @@ def encode_events(spark: SparkSession, data_dir: str, train_season: str = DEFAUL
     return rows.select("game_id", "action_pos", "event_label", "event_code")
 
 
+ENCODE_EVENTS_SQL = f"""{RATING}
+SELECT game_id, action_pos, event_label, event_code FROM encoded WHERE season_label = '{SCORE_SEASON}'"""
+
+
 def feature_statistics(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON) -> DataFrame:
     labelled = ops.prepare_rows(season_tables(spark, data_dir, [train_season]))
     vocabulary = [r["event_label"] for r in ops.event_vocabulary(labelled).orderBy("code").collect()]
     return ops.feature_statistics(ops.encode_events(labelled, vocabulary))
 
 
+FEATURE_STATISTICS_SQL = f"""{RATING}
+SELECT 'period' AS feature, m1 AS mean, s1 AS std FROM stats UNION ALL
+SELECT 'pc_time', m2, s2 FROM stats UNION ALL
+SELECT 'away_score', m3, s3 FROM stats UNION ALL
+SELECT 'home_score', m4, s4 FROM stats UNION ALL
+SELECT 'possession_team', m5, s5 FROM stats UNION ALL
+SELECT 'event_team', m6, s6 FROM stats UNION ALL
+SELECT 'event_code', m7, s7 FROM stats"""
+
+
 def scale_features(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON,
                    season_label: str = DEFAULT_SEASON) -> DataFrame:
     clutch, model = given_model(spark, data_dir, train_season, season_label)
     return model.prepare(_season(clutch, season_label)).select("game_id", "action_pos", *ops.SCALED)
 
 
+SCALE_FEATURES_SQL = f"""{RATING}
+SELECT game_id, action_pos, period_scaled, pc_time_scaled, away_score_scaled, home_score_scaled,
+  possession_team_scaled, event_team_scaled, event_code_scaled
+FROM scaled WHERE season_label = '{SCORE_SEASON}'"""
+
+
 def class_weights(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON) -> DataFrame:
     return ops.class_weights(ops.prepare_rows(season_tables(spark, data_dir, [train_season])))
 
 
+CLASS_WEIGHTS_SQL = f"""{RATING},
+counts AS (SELECT home_win, count(*) AS rows FROM prepared WHERE season_label = '{TRAIN_SEASON}' GROUP BY home_win)
+SELECT home_win, rows, CAST((SELECT sum(rows) FROM counts) AS DOUBLE) / (2.0 * rows) AS weight FROM counts"""
+
+
 def fit_win_model(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON,
                   out_dir: str | None = None) -> DataFrame:
     """Fit on the training season, save the model, return its terms."""
@@ -103,14 +143,30 @@ def predict_win_probability(spark: SparkSession, data_dir: str, season_label: st
         "away_win_probability")
 
 
+PREDICT_WIN_PROBABILITY_SQL = f"""{RATING}
+SELECT game_id, action_pos, event_code, predicted_winner, home_win_probability, away_win_probability FROM scored"""
+
+
 def model_accuracy(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_TRAIN_SEASON) -> DataFrame:
     return ops.model_accuracy(scored_with_given(spark, data_dir, season_label))
 
 
+MODEL_ACCURACY_SQL = f"""{RATING}
+SELECT count(*) AS plays, count(*) FILTER (WHERE predicted_winner = home_win) AS correct,
+  CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE predicted_winner = home_win) AS DOUBLE) / count(*) END
+    AS accuracy
+FROM scored_all WHERE season_label = '{TRAIN_SEASON}'"""
+
+
 def outcome_diagnostics(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     return ops.outcome_diagnostics(scored_with_given(spark, data_dir, season_label))
 
 
+OUTCOME_DIAGNOSTICS_SQL = f"""{RATING}
+SELECT home_win, predicted_winner, count(*) AS plays, avg(home_win_probability) AS mean_home_win_probability
+FROM scored GROUP BY home_win, predicted_winner"""
+
+
 def holdout_accuracy(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON,
                      score_season: str = DEFAULT_SEASON) -> DataFrame:
     """Accuracy of the model fitted on one season, on the next season."""

@@ -13,6 +13,7 @@ from courtline.operators import listings as list_ops
 from courtline.operators.plays import latest_documents
 from courtline.sources.landed import read_game_documents, read_season_pages
 from courtline.storage import child, output_dir, write_table
+from courtline.plans.shared_sql import ARCHIVE_CTES, LISTING_CTES, with_ctes
 
 COLUMNS = ["source", "game_id", "fetched_at", "record_pos", "reason"]
 
@@ -54,3 +55,16 @@ def malformed_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     """All left-out records, written to a quarantine table."""
     rejects = listing_rejects(spark, data_dir).unionByName(document_rejects(spark, data_dir))
     return write_table(rejects, child(output_dir(spark, out_dir, "malformed_records"), "quarantine"))
+
+
+MALFORMED_RECORDS_SQL = f"""{with_ctes(LISTING_CTES, ARCHIVE_CTES)}
+SELECT 'season_pages' AS source, CAST(NULL AS VARCHAR) AS game_id, fetched_at, CAST(NULL AS INTEGER) AS record_pos,
+  'empty_result_sets' AS reason FROM season_pages WHERE coalesce(len(resultSets), 0) = 0
+UNION ALL
+SELECT 'season_pages', row[5], fetched_at, row_pos, 'short_row' FROM listing_rows WHERE coalesce(len(row), 0) < 28
+UNION ALL
+SELECT 'season_pages', game_id, fetched_at, row_pos, 'null_matchup' FROM decoded WHERE matchup IS NULL
+UNION ALL
+SELECT 'game_documents', game_id, fetched_at, NULL, 'null_game' FROM game_documents WHERE game.gameId IS NULL
+UNION ALL
+SELECT 'game_documents', game_id, fetched_at, action_pos, 'null_period' FROM raw_actions WHERE a.period IS NULL"""

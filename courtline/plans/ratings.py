@@ -15,6 +15,7 @@ from courtline.operators.model import (
 from courtline.plans.listings import DEFAULT_SEASON, DEFAULT_TRAIN_SEASON
 from courtline.plans.model import scored_with_given, season_tables
 from courtline.storage import child, output_dir, write_table
+from courtline.plans.shared_sql import RATING
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,11 @@ def win_probability_changes(spark: SparkSession, data_dir: str, season_label: st
         "prior_away_win_probability", "delta_away_win_probability")
 
 
+WIN_PROBABILITY_CHANGES_SQL = f"""{RATING}
+SELECT game_id, action_pos, prior_home_win_probability, delta_home_win_probability, prior_away_win_probability,
+  delta_away_win_probability FROM changes"""
+
+
 def _impact(spark, data_dir, season_label=DEFAULT_SEASON, side="possession_team"):
     return ops.event_impact(_changes(spark, data_dir, season_label), side)
 
@@ -41,32 +47,68 @@ def event_impact(spark: SparkSession, data_dir: str, season_label: str = DEFAULT
         "game_id", "action_pos", "season", "player_name", "clutch_impact_rtg")
 
 
+EVENT_IMPACT_SQL = f"""{RATING}
+SELECT game_id, action_pos, season, player_name, clutch_impact_rtg FROM impact"""
+
+
 def event_impact_acting_side(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     return _impact(spark, data_dir, season_label, "event_team").select(
         "game_id", "action_pos", "season", "player_name", "clutch_impact_rtg")
 
 
+EVENT_IMPACT_ACTING_SIDE_SQL = f"""{RATING}
+SELECT game_id, action_pos, season, player_name, acting_rtg AS clutch_impact_rtg FROM impact"""
+
+
 def player_impact(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     return ops.player_impact(_impact(spark, data_dir, season_label))
 
 
+PLAYER_IMPACT_SQL = f"""{RATING}
+SELECT season, player_name, games_played, clutch_impact_rtg FROM players"""
+
+
 def player_impact_without_openers(spark: SparkSession, data_dir: str,
                                   season_label: str = DEFAULT_SEASON) -> DataFrame:
     return ops.player_impact(ops.zero_openers(_impact(spark, data_dir, season_label)))
 
 
+PLAYER_IMPACT_WITHOUT_OPENERS_SQL = f"""{RATING}
+SELECT season, player_name, count(DISTINCT game_id) AS games_played,
+  sum(CASE WHEN seq = 1 THEN 0 ELSE cents END) / 100.0 AS clutch_impact_rtg
+FROM impact GROUP BY season, player_name"""
+
+
 def team_clutch_impact(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     return ops.team_clutch_impact(_impact(spark, data_dir, season_label))
 
 
+TEAM_CLUTCH_IMPACT_SQL = f"""{RATING}
+SELECT season, team_id, count(*) AS plays, count(DISTINCT game_id) AS games, sum(cents) / 100.0 AS clutch_impact_rtg
+FROM impact GROUP BY season, team_id"""
+
+
 def player_leaderboard(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
     return ops.player_leaderboard(ops.player_impact(_impact(spark, data_dir, season_label)))
 
 
+PLAYER_LEADERBOARD_SQL = f"""{RATING}
+SELECT CAST(row_number() OVER (ORDER BY clutch_impact_rtg DESC, season, player_name) AS INTEGER) AS rank,
+  season, player_name, games_played, clutch_impact_rtg
+FROM players"""
+
+
 def top_players(spark: SparkSession, data_dir: str, k: int = 5, season_label: str = DEFAULT_SEASON) -> DataFrame:
     return ops.top_players(ops.player_impact(_impact(spark, data_dir, season_label)), k)
 
 
+TOP_PLAYERS_SQL = f"""{RATING}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY clutch_impact_rtg DESC, season, player_name) AS INTEGER) AS rank,
+    season, player_name, games_played, clutch_impact_rtg
+  FROM players) WHERE rank <= 5"""
+
+
 def _rate(model, rows: DataFrame) -> DataFrame:
     return ops.event_impact(ops.win_probability_changes(model.score(rows)))
 

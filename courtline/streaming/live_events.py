@@ -1,70 +1,46 @@
 """Continuous live events: repeated snapshots of many games in, one clean
 stream of new, normalised events out, published per game.
 
-One streaming query serves every polled game:
-
-1. snapshots are read as a file stream with an explicit schema and
-   flattened to actions (stateless);
-2. each action gets its game's home team from the static box scores
-   (a stream-static inner join), so a game without a usable box score emits
-   nothing and never advances its mark;
-3. a per-game high-water mark, kept in checkpointed state with no expiry,
-   lets through only actions whose number exceeds every number emitted
-   before for that game (``applyInPandasWithState``);
-4. the kept actions become the 16-column event and its message envelope.
-
-The state function sees only one micro-batch of one game at a time; the
-size of a micro-batch is bounded with ``maxFilesPerTrigger``.  Results do
-not depend on how polls are split into micro-batches as long as a game's
-polls arrive in order, and a restart from the checkpoint never republishes
-a game.
+One streaming query serves every polled game.  Snapshots are read as a
+file stream with an explicit schema, and each micro-batch is handled by
+``foreachBatch`` with the same distributed operators as the batch job:
+
+1. the per-poll maximum action number is read from the pruned
+   ``actionNumber`` leaf, and a two-level running maximum over polls gives
+   each poll the largest number shown before it, so no task ever holds a
+   whole game's rows, however many polls one game has;
+2. each game's high-water mark from earlier micro-batches comes from a
+   marks table (one row per game) and raises that prior;
+3. actions above both their poll's prior and the earlier actions of their
+   poll are kept, get their game's home team from the static box scores
+   (a game without a usable box score emits nothing) and become the
+   16-column event and its message envelope;
+4. the new marks are written as the next version of the marks table.
+
+Every write of a micro-batch is keyed by its batch id and skipped when a
+replay finds it already there, so a restarted query never republishes a
+batch and nothing already written is removed.  Results do not depend on
+how polls are split into micro-batches as long as a game's polls arrive in
+order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import numpy as np
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from courtline.operators.live import (
-    LIVE_FIELDS, attach_home_team, event_envelope, game_teams, normalize_live_actions,
+    POLL_BLOCK, attach_home_team, event_envelope, game_teams, keep_new_actions, normalize_live_actions,
+    poll_maxima, prior_poll_maxima, scan_live_actions,
 )
-from courtline.schemas import LIVE_EVENT, LIVE_SNAPSHOTS
-from courtline.session import ship_package
+from courtline.schemas import LIVE_SNAPSHOTS
 from courtline.sources.landed import BOX_SCORES, LIVE_SNAPSHOTS as SNAPSHOTS_TABLE
 from courtline.sources.landed import read_table, stream_path
 
-KEYED_EVENT = StructType([StructField("poll_seq", LongType()), StructField("action_pos", IntegerType())]
-                         + LIVE_EVENT.fields)
-MARK_STATE = StructType([StructField("mark", LongType())])
-
-
-def _keep_new(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """High-water mark of one game over one micro-batch."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    mark = state.get[0] if state.exists else None
-    frame = frame[frame["action_number"].notna()]
-    if frame.empty:
-        return
-    frame = frame.sort_values(["poll_seq", "action_pos"], kind="stable")
-    numbers = frame["action_number"].to_numpy(dtype=np.int64)
-    before = np.maximum.accumulate(numbers)
-    before = np.concatenate(([np.iinfo(np.int64).min], before[:-1]))
-    if mark is not None:
-        before = np.maximum(before, mark)
-        keep = numbers > before
-    else:
-        keep = numbers > before
-        keep[0] = True
-    state.update((int(max(numbers.max(), mark if mark is not None else numbers.max())),))
-    kept = frame[keep]
-    if not kept.empty:
-        yield kept[KEYED_EVENT.fieldNames()]
+BATCH = "batch_id"
 
 
 def live_snapshot_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,39 +50,86 @@ def live_snapshot_stream(spark: SparkSession, data_dir: str, max_files_per_trigg
     return reader.parquet(stream_path(data_dir, SNAPSHOTS_TABLE))
 
 
-def new_live_events(snapshots: DataFrame, teams: DataFrame) -> DataFrame:
-    """The stateful part: snapshots stream to new normalised events."""
-    non_empty = snapshots.where(F.coalesce(F.size("game.actions"), F.lit(0)) > 0)
-    exploded = non_empty.select("game_id", "poll_seq", F.posexplode("game.actions").alias("action_pos", "a"))
-    actions = exploded.select("game_id", "poll_seq", "action_pos",
-                              *[F.col(f"a.{s}").alias(d) for s, d in LIVE_FIELDS.items()])
-    events = normalize_live_actions(attach_home_team(actions, teams))
-    return events.groupBy("game_id").applyInPandasWithState(
-        _keep_new, KEYED_EVENT, MARK_STATE, "append", GroupStateTimeout.NoTimeout)
+def _version(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"{BATCH}={batch_id}")
 
 
-def start_live_events(spark: SparkSession, data_dir: str, sink_path: str, checkpoint: str,
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def previous_marks(spark: SparkSession, marks_path: str, batch_id: int) -> DataFrame | None:
+    """Per-game marks as written by the micro-batch before ``batch_id``.
+
+    Executed micro-batches have consecutive ids and each commits before the
+    next starts, so the previous version is read directly by its folder
+    (no listing of older versions).  No folder means no marks yet.
+    """
+    if batch_id == 0:
+        return None
+    marks = _read_or_none(spark, _version(marks_path, batch_id - 1))
+    return None if marks is None else marks.select("game_id", "mark")
+
+
+def new_events_of_batch(snapshots: DataFrame, teams: DataFrame, marks: DataFrame | None,
+                        block: int = POLL_BLOCK) -> tuple[DataFrame, DataFrame]:
+    """Kept, normalised events of one micro-batch and the games' new marks.
+
+    ``marks`` (``game_id``, ``mark``) holds each game's largest action
+    number of earlier micro-batches, or is ``None`` before the first.
+    """
+    maxima = poll_maxima(snapshots)
+    prior = prior_poll_maxima(maxima, block)
+    batch_marks = maxima.groupBy("game_id").agg(F.max("poll_max").alias("mark"))
+    if marks is not None:
+        # One row per game on both sides: the join and the union stay as
+        # small as the number of games.
+        prior = prior.join(marks, "game_id", "left").select(
+            "game_id", "poll_seq", F.greatest("prior_polls_max", "mark").alias("prior_polls_max"))
+        batch_marks = batch_marks.unionByName(marks).groupBy("game_id").agg(F.max("mark").alias("mark"))
+    kept = keep_new_actions(scan_live_actions(snapshots), prior)
+    events = normalize_live_actions(attach_home_team(kept, teams), keep=())
+    return events, batch_marks
+
+
+def _publisher(spark: SparkSession, teams: DataFrame, sink_path: str | None, marks_path: str,
+               sink_format: str, sink_options: dict, block: int):
+    def publish(snapshots: DataFrame, batch_id: int) -> None:
+        marks = previous_marks(spark, marks_path, batch_id)
+        events, new_marks = new_events_of_batch(snapshots, teams, marks, block)
+        if sink_format == "kafka":
+            writer = event_envelope(events, keep=()).write.format("kafka")
+            for k, v in sink_options.items():
+                writer = writer.option(k, v)
+            writer.save()
+        elif _read_or_none(spark, _version(sink_path, batch_id)) is None:
+            messages = event_envelope(events).withColumn(BATCH, F.lit(batch_id))
+            messages.write.mode("append").partitionBy(BATCH).format(sink_format).save(sink_path)
+        if _read_or_none(spark, _version(marks_path, batch_id)) is None:
+            new_marks.withColumn(BATCH, F.lit(batch_id)).coalesce(1).write.mode("append") \
+                .partitionBy(BATCH).parquet(marks_path)
+    return publish
+
+
+def start_live_events(spark: SparkSession, data_dir: str, sink_path: str | None, checkpoint: str,
                       sink_format: str = "parquet", available_now: bool = True,
-                      max_files_per_trigger: int | None = None, sink_options: dict | None = None):
+                      max_files_per_trigger: int | None = None, sink_options: dict | None = None,
+                      block: int = POLL_BLOCK):
     """Start the live-event query; returns the ``StreamingQuery``.
 
-    The sink receives ``topic``, ``key`` and ``value`` (plus ``game_id`` and
-    ``action_number`` for file sinks).  ``sink_format="kafka"`` publishes to
-    the per-game topics; the file sink is exactly-once, the Kafka sink
-    at-least-once.
+    The sink receives ``topic``, ``key`` and ``value`` (plus ``game_id``,
+    ``action_number`` and the batch id for file sinks, partitioned by batch
+    id).  ``sink_format="kafka"`` publishes to the per-game topics
+    (at-least-once); the file sink is written once per batch.  The marks
+    table lives beside the checkpoint.
     """
-    ship_package(spark)
     teams = game_teams(read_table(spark, data_dir, BOX_SCORES))
-    events = new_live_events(live_snapshot_stream(spark, data_dir, max_files_per_trigger), teams)
-    if sink_format == "kafka":
-        messages = event_envelope(events, keep=())
-    else:
-        messages = event_envelope(events)
-    writer = messages.writeStream.format(sink_format).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
-    for k, v in (sink_options or {}).items():
-        writer = writer.option(k, v)
+    marks_path = os.path.join(checkpoint, "marks")
+    publish = _publisher(spark, teams, sink_path, marks_path, sink_format, sink_options or {}, block)
+    writer = live_snapshot_stream(spark, data_dir, max_files_per_trigger).writeStream \
+        .option("checkpointLocation", os.path.join(checkpoint, "stream")).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    if sink_format == "kafka":
-        return writer.start()
-    return writer.start(sink_path)
+    return writer.start()

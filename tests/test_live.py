@@ -95,8 +95,12 @@ def test_stream_equals_batch_across_restart(spark, split_feed, scratch_dir):
     assert 0 < len(first) < len(batch)
     # Restart from the checkpoint with the later polls landed; one file per
     # micro-batch.
-    shutil.copy(staged[1], os.path.join(target, "b.parquet"))
-    shutil.copy(staged[2], os.path.join(target, "c.parquet"))
+    # The file source takes new files in modification-time order, so the
+    # later polls are landed with a later time.
+    landed = os.path.getmtime(os.path.join(target, "a.parquet"))
+    for i, name in enumerate(("b.parquet", "c.parquet"), start=1):
+        shutil.copy(staged[i], os.path.join(target, name))
+        os.utime(os.path.join(target, name), (landed + 10 * i, landed + 10 * i))
     start_live_events(spark, feed, out, ck, max_files_per_trigger=1).awaitTermination()
     assert _stream_rows(spark, out) == batch
     # Running again over the same files publishes nothing new.

@@ -196,9 +196,9 @@ def _matches(sub: Column, exact, fragments) -> Column:
     return cond
 
 
-def possession_side(event_type: Column, sub_type: Column, event_team: Column,
-                    team_id: Column, prev_team_id: Column, has_prev: Column) -> Column:
-    """Side in possession (1 home, 0 away) by the rule table; first match wins.
+def possession_rules(event_type: Column, sub_type: Column, event_team: Column,
+                     team_id: Column, prev_team_id: Column, has_prev: Column) -> list:
+    """The possession rule table in order: ``(rule name, condition, side)``.
 
     A null subtype acts as empty text.  A rebound takes the acting side when
     the previous raw action is by the same team, the other side when that
@@ -207,17 +207,43 @@ def possession_side(event_type: Column, sub_type: Column, event_team: Column,
     sub = F.coalesce(sub_type, F.lit(""))
     own = event_team
     other = F.lit(1) - event_team
-    return (
-        F.when(event_type.isin(OWN_BALL_EVENTS), own)
-        .when(event_type.isin(DEFENSIVE_EVENTS), other)
-        .when((event_type == "Foul") & _matches(sub, OFFENSIVE_FOUL_SUBTYPES, OFFENSIVE_FOUL_FRAGMENTS), own)
-        .when((event_type == "Foul") & _matches(sub, DEFENSIVE_FOUL_SUBTYPES, DEFENSIVE_FOUL_FRAGMENTS), other)
-        .when((event_type == "Rebound") & (has_prev == 0), F.lit(None).cast("int"))
-        .when((event_type == "Rebound") & prev_team_id.eqNullSafe(team_id), own)
-        .when(event_type == "Rebound", other)
-        .when((event_type == "Violation") & sub.contains("Defensive"), other)
-        .when(event_type == "Violation", own)
-    )
+    foul, rebound, violation = event_type == "Foul", event_type == "Rebound", event_type == "Violation"
+    return [
+        ("own-ball event", event_type.isin(OWN_BALL_EVENTS), own),
+        ("defensive event", event_type.isin(DEFENSIVE_EVENTS), other),
+        ("offensive foul", foul & _matches(sub, OFFENSIVE_FOUL_SUBTYPES, OFFENSIVE_FOUL_FRAGMENTS), own),
+        ("defensive foul", foul & _matches(sub, DEFENSIVE_FOUL_SUBTYPES, DEFENSIVE_FOUL_FRAGMENTS), other),
+        ("rebound, first action", rebound & (has_prev == 0), F.lit(None).cast("int")),
+        ("rebound, same team", rebound & prev_team_id.eqNullSafe(team_id), own),
+        ("rebound, other team", rebound, other),
+        ("defensive violation", violation & sub.contains("Defensive"), other),
+        ("violation", violation, own),
+    ]
+
+
+# Name of the rule outcome when no rule of the table applies.
+NO_RULE = "no rule"
+
+
+def _first_match(rules, pick, otherwise=None) -> Column:
+    out = F.when(rules[0][1], pick(rules[0]))
+    for rule in rules[1:]:
+        out = out.when(rule[1], pick(rule))
+    return out if otherwise is None else out.otherwise(otherwise)
+
+
+def possession_side(event_type: Column, sub_type: Column, event_team: Column,
+                    team_id: Column, prev_team_id: Column, has_prev: Column) -> Column:
+    """Side in possession (1 home, 0 away) by the rule table; first match wins."""
+    rules = possession_rules(event_type, sub_type, event_team, team_id, prev_team_id, has_prev)
+    return _first_match(rules, lambda rule: rule[2])
+
+
+def possession_rule(event_type: Column, sub_type: Column, event_team: Column,
+                    team_id: Column, prev_team_id: Column, has_prev: Column) -> Column:
+    """Name of the rule that decides the side in possession, or ``NO_RULE``."""
+    rules = possession_rules(event_type, sub_type, event_team, team_id, prev_team_id, has_prev)
+    return _first_match(rules, lambda rule: F.lit(rule[0]), F.lit(NO_RULE))
 
 
 def infer_possession(plays: DataFrame) -> DataFrame:
@@ -229,16 +255,29 @@ def infer_possession(plays: DataFrame) -> DataFrame:
     return plays.withColumn("possession_team", side.cast("int"))
 
 
+def possession_rule_of_plays(plays: DataFrame) -> DataFrame:
+    """Adds ``possession_rule``: the rule that decided ``possession_team``."""
+    rule = possession_rule(
+        F.col("event_msg_type"), F.col("event_msg_action_type"), F.col("event_team"),
+        F.col("team_id"), F.col("prev_team_id"), F.col("has_prev"),
+    )
+    return plays.withColumn("possession_rule", rule)
+
+
 def clutch_plays(actions: DataFrame, outcomes: DataFrame, *, min_period: int = 4,
-                 max_seconds: int = 300, max_margin: int = 5, carry=()) -> DataFrame:
+                 max_seconds: int = 300, max_margin: int = 5, carry=(),
+                 with_rule: bool = False) -> DataFrame:
     """Exploded actions (periods in range) to the clutch table.
 
     ``carry`` names outcome columns kept in front, for example
-    ``season_label`` when several seasons are built in one run.
+    ``season_label`` when several seasons are built in one run;
+    ``with_rule`` appends the deciding possession rule of each play.
     """
     plays = previous_team(fill_scores(normalize_actions(actions)))
     plays = filter_clutch_plays(filter_valid_plays(plays), min_period, max_seconds, max_margin)
     plays = infer_possession(attach_team_context(plays, outcomes, carry))
+    if with_rule:
+        return possession_rule_of_plays(plays).select(*carry, *CLUTCH_COLUMNS, "possession_rule")
     return plays.select(*carry, *CLUTCH_COLUMNS)
 
 

@@ -14,7 +14,9 @@ from courtline.sources.landed import (
     read_box_scores, read_game_documents, read_live_snapshots, read_season_pages,
 )
 from courtline.storage import child, output_dir, write_table
-from courtline.plans.shared_sql import CLUTCH, LISTING_CTES, RATING, SCORE_SEASON, TRAIN_SEASON, with_ctes
+from courtline.plans.shared_sql import (
+    CLUTCH, LISTING_CTES, ARCHIVE_CTES, POSSESSION_SIDE, RATING, SCORE_SEASON, TRAIN_SEASON, with_ctes,
+)
 
 def build_clutch_events(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON,
                         docs: DataFrame | None = None, **thresholds) -> DataFrame:
@@ -31,7 +33,7 @@ def build_clutch_events(spark: SparkSession, data_dir: str, season_label: str =
 
 
 def build_clutch_events_by_season(spark: SparkSession, data_dir: str, season_labels=None,
-                                  **thresholds) -> DataFrame:
+                                  with_rule: bool = False, **thresholds) -> DataFrame:
     """The clutch tables of many seasons in one plan, keyed by ``season_label``.
 
     The documents are scanned, de-duplicated and windowed once; each play
@@ -41,7 +43,7 @@ def build_clutch_events_by_season(spark: SparkSession, data_dir: str, season_lab
     outcomes = list_ops.team_game_outcomes(listing)
     actions = ops.scan_game_actions(read_game_documents(spark, data_dir), fields=ops.CLUTCH_FIELDS)
     actions = ops.season_actions(actions, listing)
-    return ops.clutch_plays(actions, outcomes, carry=("season_label",), **thresholds)
+    return ops.clutch_plays(actions, outcomes, carry=("season_label",), with_rule=with_rule, **thresholds)
 
 
 def clutch_events(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON,
@@ -123,6 +125,46 @@ SELECT season_label, team_id, count(*) AS clutch_plays, count(DISTINCT game_id)
 FROM clutch_all GROUP BY season_label, team_id"""
 
 
+def possession_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, event class and possession rule: how many clutch plays the
+    rule decided, and for how many the side stayed unknown or was home.
+
+    An audit of the possession rule table over every listed season: a rule
+    that decides few plays, or event classes that mostly end with no rule,
+    show where the model's possession feature is thin.  One grouped
+    aggregate (partial per partition) over the clutch table of all seasons.
+    """
+    clutch = build_clutch_events_by_season(spark, data_dir, with_rule=True)
+    return clutch.groupBy("season_label", "event_msg_type", "possession_rule").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count(F.when(F.col("possession_team").isNull(), 1)).alias("unknown_possession_plays"),
+        F.count(F.when(F.col("possession_team") == 1, 1)).alias("home_possession_plays"),
+    )
+
+
+POSSESSION_RULE_COVERAGE_SQL = f"""{with_ctes(LISTING_CTES, ARCHIVE_CTES)}
+SELECT season_label, event_msg_type,
+  CASE
+    WHEN event_msg_type IN ('Assist', 'Made Shot', 'Missed Shot', 'Free Throw', 'Turnover') THEN 'own-ball event'
+    WHEN event_msg_type IN ('Block', 'Steal') THEN 'defensive event'
+    WHEN event_msg_type = 'Foul' AND (sub IN ('Away From Play', 'Double Personal', 'Loose Ball', 'Transition Take')
+         OR contains(sub, 'Flagrant') OR contains(sub, 'Offense') OR contains(sub, 'Offensive')
+         OR contains(sub, 'Technical')) THEN 'offensive foul'
+    WHEN event_msg_type = 'Foul' AND (sub IN ('Clear Path', 'Personal', 'Personal Take', 'Shooting')
+         OR contains(sub, 'Defense') OR contains(sub, 'Defensive')) THEN 'defensive foul'
+    WHEN event_msg_type = 'Rebound' AND has_prev = 0 THEN 'rebound, first action'
+    WHEN event_msg_type = 'Rebound' AND prev_team_id IS NOT DISTINCT FROM team_id THEN 'rebound, same team'
+    WHEN event_msg_type = 'Rebound' THEN 'rebound, other team'
+    WHEN event_msg_type = 'Violation' AND contains(sub, 'Defensive') THEN 'defensive violation'
+    WHEN event_msg_type = 'Violation' THEN 'violation'
+    ELSE 'no rule' END AS possession_rule,
+  count(*) AS plays,
+  count(*) FILTER (WHERE possession_team IS NULL) AS unknown_possession_plays,
+  count(*) FILTER (WHERE possession_team = 1) AS home_possession_plays
+FROM (SELECT *, CAST({POSSESSION_SIDE} AS INTEGER) AS possession_team FROM with_context)
+GROUP BY ALL"""
+
+
 def clutch_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-input profile per season and event label."""
     rows = prepare_rows(build_clutch_events_by_season(spark, data_dir))
@@ -243,6 +285,6 @@ def merge_relanded_games(spark: SparkSession, data_dir: str, season_label: str,
 __all__ = [
     "CLUTCH_COLUMNS", "append_plays", "build_clutch_events", "build_clutch_events_by_season",
     "clutch_event_mix", "clutch_events", "clutch_events_all_seasons", "game_timeline",
-    "merge_relanded_games", "player_games_approx", "refresh_clutch_events",
+    "merge_relanded_games", "player_games_approx", "possession_rule_coverage", "refresh_clutch_events",
     "season_clutch_summary", "season_game_coverage",
 ]

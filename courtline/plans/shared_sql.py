@@ -64,7 +64,9 @@ _DECODED_COLUMNS = ",\n    ".join(_decoded_value(i, n, k) for i, (n, k) in enume
 EVENT_TYPES = ("'Invalid', 'Assist', 'Block', 'Made Shot', 'Missed Shot', 'Foul', 'Free Throw', "
                 "'Made Free Throw', 'Missed Free Throw', 'Rebound', 'Steal', 'Turnover', 'Violation'")
 
-_POSSESSION = """CASE
+# Side in possession by the rule table (first match wins), over the
+# with_context columns.
+POSSESSION_SIDE = """CASE
       WHEN event_msg_type IN ('Assist', 'Made Shot', 'Missed Shot', 'Free Throw', 'Turnover') THEN event_team
       WHEN event_msg_type IN ('Block', 'Steal') THEN 1 - event_team
       WHEN event_msg_type = 'Foul' AND (sub IN ('Away From Play', 'Double Personal', 'Loose Ball', 'Transition Take')
@@ -166,7 +168,7 @@ with_context AS (
 ),
 clutch_all AS (
   SELECT season_label, game_id, action_pos, season, event_team,
-    CAST({_POSSESSION} AS INTEGER) AS possession_team,
+    CAST({POSSESSION_SIDE} AS INTEGER) AS possession_team,
     home_win, team_id, player_id, player_name, period, pc_time, event_num, event_msg_type,
     event_msg_action_type, away_score, home_score, total_score, score_margin
   FROM with_context

@@ -27,6 +27,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Small inputs still split across all cores; large files are split by
+    # spark.sql.files.maxPartitionBytes regardless of this cost.
+    "spark.sql.files.openCostInBytes": "1MB",
 }
 
 
@@ -80,28 +83,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write into the shared working folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(work_dir(spark), "lineage"))
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
-
-    Python code that runs on executors (the live stream's state function)
-    unpickles functions of this package.  The package is zipped into the
-    shared working folder and added with ``addPyFile``, as ``--py-files``
-    would on submission.
-    """
-    import shutil
-
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    package = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_dir(spark), "pyfiles", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "courtline"), "zip",
-                                  root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)

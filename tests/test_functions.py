@@ -125,3 +125,21 @@ def test_live_sides_and_margin(spark):
     sc = spark.createDataFrame([(0, 5, 0), (1, 5, 2), (2, None, 2)], "i int, h int, a int")
     assert [r[0] for r in sc.orderBy("i").select(live.live_score_margin(F.col("h"), F.col("a"))).collect()] \
         == [0, 3, 0]
+
+
+def test_possession_rule_names_the_deciding_rule(spark):
+    rows = [(0, "Foul", "Offensive Charge", 1, 100, 100, 1), (1, "Foul", "Personal", 1, 100, 100, 1),
+            (2, "Foul", "Other", 1, 100, 100, 1), (3, "Violation", "Defensive Goaltending", 1, 100, 100, 1),
+            (4, "Violation", None, 1, 100, 100, 1), (5, "Steal", None, 1, 100, 100, 1),
+            (6, "Made Free Throw", None, 1, 100, 100, 1), (7, "Made Shot", None, 0, 101, 100, 1),
+            (8, "Rebound", "", 1, 100, 100, 1), (9, "Rebound", "", 1, 100, 101, 1),
+            (10, "Rebound", "", 1, 100, None, 0), (11, None, None, 1, 100, 100, 1)]
+    df = spark.createDataFrame(rows, "i int, t string, sub string, event_team int, team_id bigint, "
+                                     "prev_team_id bigint, has_prev int")
+    cols = [F.col(c) for c in ("t", "sub", "event_team", "team_id", "prev_team_id", "has_prev")]
+    got = [(r[0], r[1]) for r in df.orderBy("i").select(plays.possession_rule(*cols),
+                                                         plays.possession_side(*cols)).collect()]
+    assert got == [("offensive foul", 1), ("defensive foul", 0), ("no rule", None),
+                   ("defensive violation", 0), ("violation", 1), ("defensive event", 0),
+                   ("no rule", None), ("own-ball event", 0), ("rebound, same team", 1),
+                   ("rebound, other team", 0), ("rebound, first action", None), ("no rule", None)]

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from courtline.operators.plays import game_order
 
 
-def win_probability_changes(scored: DataFrame) -> DataFrame:
+def win_probability_changes(scored: DataFrame, keys=()) -> DataFrame:
     """Prior probability and change since the game's previous scored play.
 
     The prior is 0 on a game's first row in game order, so that play earns
     the whole probability; gaps from dropped plays and period breaks are
-    spanned.
+    spanned.  ``keys`` separates copies of a game scored by different
+    models.
     """
-    w = game_order()
+    w = game_order(keys=keys)
     out = scored
     for side in ("home", "away"):
         p = f"{side}_win_probability"

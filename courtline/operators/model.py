@@ -142,6 +142,55 @@ def predict_win_probability(scaled: DataFrame, intercept: float, coefficients: d
     )
 
 
+def model_table(spark, models: dict, key: str) -> DataFrame:
+    """Many fitted models as one small table, one row per model.
+
+    ``models`` maps a key value to a :class:`WinProbabilityModel`.  Columns:
+    ``key``, the vocabulary, the intercept and coefficients (``_b0`` ..
+    ``_b7``) and each feature's mean and divisor (``_m{i}``, ``_d{i}``).
+    """
+    rows = []
+    for k, m in models.items():
+        stats = []
+        for f in FEATURES:
+            mean, std = m.statistics[f]
+            stats += [float(mean), float(std if std and std > 0.0 else 1.0)]
+        rows.append((k, list(m.vocabulary), float(m.intercept),
+                     *[float(m.coefficients[f]) for f in FEATURES], *stats))
+    schema = (f"{key} string, _vocab array<string>, _b0 double, "
+              + ", ".join(f"_b{i + 1} double" for i in range(len(FEATURES))) + ", "
+              + ", ".join(f"_m{i} double, _d{i} double" for i in range(len(FEATURES))))
+    return spark.createDataFrame(rows, schema)
+
+
+def score_with_models(plays: DataFrame, models: DataFrame, on: str) -> DataFrame:
+    """Prepare and score each play with the model of its ``on`` value.
+
+    The same preparation and arithmetic as ``WinProbabilityModel.score``,
+    with the terms read from ``models`` (see :func:`model_table`) instead of
+    literals, so every model scores in one pass.  The model table has one
+    row per model, a size bounded by the number of models, so it is joined
+    by broadcast; plays without a model are dropped.  Model columns not
+    starting with ``_`` (labels such as the training season) are kept.
+    """
+    rows = prepare_rows(plays).join(F.broadcast(models), on)
+    rows = rows.withColumn(
+        "event_code", F.coalesce(F.array_position("_vocab", F.col("event_label")).cast("int") - 1, F.lit(-1)))
+    rows = rows.select("*", *[((F.col(f).cast("double") - F.col(f"_m{i}")) / F.col(f"_d{i}")).alias(f"{f}_scaled")
+                              for i, f in enumerate(FEATURES)])
+    z = F.col("_b0")
+    for i, f in enumerate(FEATURES):
+        z = z + F.col(f"_b{i + 1}") * F.col(f"{f}_scaled")
+    home = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    terms = [c for c in models.columns if c.startswith("_")]
+    return (
+        rows.withColumn("home_win_probability", home)
+        .withColumn("away_win_probability", F.lit(1.0) - F.col("home_win_probability"))
+        .withColumn("predicted_winner", (F.col("home_win_probability") > 0.5).cast("int"))
+        .drop(*terms)
+    )
+
+
 def model_accuracy(scored: DataFrame) -> DataFrame:
     """Unweighted share of plays whose predicted winner is the actual one."""
     return scored.agg(

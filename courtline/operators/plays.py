@@ -281,9 +281,13 @@ def clutch_plays(actions: DataFrame, outcomes: DataFrame, *, min_period: int = 4
     return plays.select(*carry, *CLUTCH_COLUMNS)
 
 
-def game_order(partition: bool = True) -> Window:
-    """Game time order: period up, seconds left down, event number up."""
-    w = Window.partitionBy("game_id") if partition else Window
+def game_order(partition: bool = True, keys=()) -> Window:
+    """Game time order: period up, seconds left down, event number up.
+
+    ``keys`` adds partition columns in front of ``game_id``, for tables
+    that hold one game several times (once per model, for example).
+    """
+    w = Window.partitionBy(*keys, "game_id") if partition else Window
     return w.orderBy("period", F.desc("pc_time"), "event_num", "action_pos")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from courtline.operators import impact as ops
 from courtline.operators.model import (
-    TrainingDataError, WinProbabilityModel, fit_win_model, fit_win_models, model_accuracy,
+    TrainingDataError, WinProbabilityModel, fit_win_model, fit_win_models, model_accuracy, model_table,
+    score_with_models,
 )
 from courtline.plans.listings import DEFAULT_SEASON, DEFAULT_TRAIN_SEASON
 from courtline.plans.model import scored_with_given, season_tables
@@ -153,12 +154,14 @@ def next_season(label: str) -> str:
 
 def rolling_season_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each season whose next season also has clutch plays, train on it
-    and rate the next one; one union of all pairs.
+    and rate the next one; all pairs in one table.
 
     Every season's clutch table comes from one scan and is stored once.
     All training seasons are fitted together (one grouped Newton solve, so
-    each pass over the stored table advances every model) and all scoring
-    runs as one job.
+    each pass over the stored table advances every model), and every
+    scoring season is scored in one plan: the models travel as a small
+    table (one row per season) joined by broadcast, and the game windows
+    are partitioned by season and game.
     """
     out = output_dir(spark, out_dir, "rolling_season_ratings")
     clutch = _all_seasons(spark, data_dir, out)
@@ -167,20 +170,23 @@ def rolling_season_ratings(spark: SparkSession, data_dir: str, out_dir: str | No
     pairs = [(s, next_season(s)) for s in seasons if next_season(s) in set(seasons)]
     trains = [train for train, _ in pairs]
     models = fit_win_models(clutch.where(F.col("season_label").isin(trains)), "season_label") if trains else {}
-    rated = []
+    fitted = {}
     for train_season, score_season in pairs:
         model = models.get(train_season)
         if not isinstance(model, WinProbabilityModel):
             log.warning("skipping %s: %s", train_season, model)
             continue
-        impact = _rate(model, clutch.where(F.col("season_label") == score_season))
-        rated.append(ops.player_impact(impact).withColumn("train_season_label", F.lit(train_season)))
-    if not rated:
+        fitted[score_season] = (train_season, model)
+    if not fitted:
         return spark.createDataFrame([], "train_season_label string, " + PLAYER_SCHEMA)
-    union = rated[0]
-    for r in rated[1:]:
-        union = union.unionByName(r)
-    return write_table(union.select("train_season_label", *PLAYER_COLUMNS), child(out, "player_ratings"))
+    # One row per scoring season: its training season's model.
+    table = model_table(spark, {s: m for s, (_, m) in fitted.items()}, "season_label")
+    labels = spark.createDataFrame([(s, t) for s, (t, _) in fitted.items()],
+                                   "season_label string, train_season_label string")
+    scored = score_with_models(clutch, table.join(labels, "season_label"), "season_label")
+    impact = ops.event_impact(ops.win_probability_changes(scored, keys=("season_label",)))
+    ratings = ops.player_impact(impact, keys=("train_season_label", "season", "player_name"))
+    return write_table(ratings.select("train_season_label", *PLAYER_COLUMNS), child(out, "player_ratings"))
 
 
 def _all_seasons(spark, data_dir, out):

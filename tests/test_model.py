@@ -115,3 +115,26 @@ def test_saved_pipeline_scores_like_the_model(spark, training, scratch_dir):
     assert all(abs(again[k] - direct[k]) < 1e-12 for k in direct)
     restored = m.WinProbabilityModel.load(path, spark)
     assert restored.coefficients == model.coefficients and restored.vocabulary == model.vocabulary
+
+
+def test_rolling_ratings_equal_one_model_at_a_time(spark, data_root):
+    """Scoring every season in one plan gives the ratings of scoring each
+    season with its own model separately."""
+    from courtline.operators import impact
+    from courtline.plans import ratings
+    from courtline.plans.clutch import build_clutch_events_by_season
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    together = sorted(map(tuple, ratings.rolling_season_ratings(spark, data_dir).collect()))
+    clutch = build_clutch_events_by_season(spark, data_dir)
+    seasons = sorted(r[0] for r in clutch.select("season_label").distinct().collect())
+    pairs = [(s, ratings.next_season(s)) for s in seasons if ratings.next_season(s) in seasons]
+    models = m.fit_win_models(clutch.where(F.col("season_label").isin([t for t, _ in pairs])), "season_label")
+    separate = []
+    for train, score in pairs:
+        if not isinstance(models.get(train), m.WinProbabilityModel):
+            continue
+        scored = models[train].score(clutch.where(F.col("season_label") == score))
+        rated = impact.player_impact(impact.event_impact(impact.win_probability_changes(scored)))
+        separate += [(train, *r) for r in rated.select(*ratings.PLAYER_COLUMNS).collect()]
+    assert together and together == sorted(separate)

@@ -206,3 +206,24 @@ def player_career_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("games_played").alias("games_played"),
         (F.sum(F.rint(F.col("clutch_impact_rtg") * 100).cast("bigint")) / F.lit(100.0)).alias("clutch_impact_rtg"),
     )
+
+
+def clutch_rating_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player name, how steady the season ratings of the rolling ratings are.
+
+    A player rated in several seasons gets the mean, population standard
+    deviation, lowest and highest season rating, and the share of seasons
+    with a positive rating; a large spread marks a one-season outlier
+    rather than a steady clutch player.  One grouped aggregate over the
+    rolling ratings (a few rows per player), partial per partition.
+    """
+    rolling = rolling_season_ratings(spark, data_dir)
+    rating = F.col("clutch_impact_rtg")
+    return rolling.groupBy("player_name").agg(
+        F.count(F.lit(1)).alias("seasons"),
+        F.avg(rating).alias("mean_rating"),
+        F.stddev_pop(rating).alias("rating_spread"),
+        F.min(rating).alias("lowest_rating"),
+        F.max(rating).alias("highest_rating"),
+        F.avg((rating > 0).cast("double")).alias("positive_share"),
+    )

@@ -138,3 +138,24 @@ def test_rolling_ratings_equal_one_model_at_a_time(spark, data_root):
         rated = impact.player_impact(impact.event_impact(impact.win_probability_changes(scored)))
         separate += [(train, *r) for r in rated.select(*ratings.PLAYER_COLUMNS).collect()]
     assert together and together == sorted(separate)
+
+
+def test_rating_stability_matches_a_direct_computation(spark, data_root):
+    """The stability figures equal NumPy's over each player's season ratings."""
+    from courtline.plans import ratings
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    rolling = ratings.rolling_season_ratings(spark, data_dir).collect()
+    per_player = {}
+    for r in rolling:
+        per_player.setdefault(r["player_name"], []).append(r["clutch_impact_rtg"])
+    got = {r["player_name"]: r for r in ratings.clutch_rating_stability(spark, data_dir).collect()}
+    assert set(got) == set(per_player)
+    for name, values in per_player.items():
+        v = np.array(values)
+        row = got[name]
+        assert row["seasons"] == len(v)
+        assert row["mean_rating"] == pytest.approx(v.mean(), abs=1e-9)
+        assert row["rating_spread"] == pytest.approx(v.std(), abs=1e-9)
+        assert (row["lowest_rating"], row["highest_rating"]) == (v.min(), v.max())
+        assert row["positive_share"] == pytest.approx((v > 0).mean(), abs=1e-12)

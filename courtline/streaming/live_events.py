@@ -95,8 +95,10 @@ def new_events_of_batch(snapshots: DataFrame, teams: DataFrame, marks: DataFrame
     return events, batch_marks
 
 
-def _publisher(spark: SparkSession, teams: DataFrame, sink_path: str | None, marks_path: str,
-               sink_format: str, sink_options: dict, block: int):
+def micro_batch_publisher(spark: SparkSession, teams: DataFrame, sink_path: str | None, marks_path: str,
+                          sink_format: str, sink_options: dict, block: int):
+    """The ``foreachBatch`` function: one micro-batch of snapshots to
+    published events and the next version of the marks."""
     def publish(snapshots: DataFrame, batch_id: int) -> None:
         marks = previous_marks(spark, marks_path, batch_id)
         events, new_marks = new_events_of_batch(snapshots, teams, marks, block)
@@ -128,7 +130,7 @@ def start_live_events(spark: SparkSession, data_dir: str, sink_path: str | None,
     """
     teams = game_teams(read_table(spark, data_dir, BOX_SCORES))
     marks_path = os.path.join(checkpoint, "marks")
-    publish = _publisher(spark, teams, sink_path, marks_path, sink_format, sink_options or {}, block)
+    publish = micro_batch_publisher(spark, teams, sink_path, marks_path, sink_format, sink_options or {}, block)
     writer = live_snapshot_stream(spark, data_dir, max_files_per_trigger).writeStream \
         .option("checkpointLocation", os.path.join(checkpoint, "stream")).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")

@@ -123,3 +123,27 @@ def test_bad_message_is_flagged(spark):
     msgs = spark.createDataFrame([("0022200001-pbp-live", "0022200001", "{not json")], "topic string, key string, value string")
     row = decode_events(msgs).collect()[0]
     assert row.is_bad and row.game_id is None and row.action_number is None
+
+
+def test_replayed_micro_batch_publishes_once(spark, data_root, scratch_dir):
+    """A micro-batch run again under the same batch id (as after a restart
+    between its write and its commit) adds nothing; the next batch goes on
+    from the stored marks."""
+    from courtline.operators.live import game_teams
+    from courtline.sources.landed import BOX_SCORES, read_table
+    from courtline.streaming.live_events import POLL_BLOCK, micro_batch_publisher
+
+    src = os.path.join(data_root, "sf0.001")
+    snaps = spark.read.schema(schemas.LIVE_SNAPSHOTS).parquet(os.path.join(src, "live_snapshots.parquet"))
+    middle = snaps.selectExpr("percentile_approx(poll_seq, 0.5)").first()[0]
+    first, second = snaps.where(F.col("poll_seq") <= middle), snaps.where(F.col("poll_seq") > middle)
+    out, marks = os.path.join(scratch_dir, "messages"), os.path.join(scratch_dir, "marks")
+    teams = game_teams(read_table(spark, src, BOX_SCORES))
+    publish = micro_batch_publisher(spark, teams, out, marks, "parquet", {}, POLL_BLOCK)
+    publish(first, 0)
+    once = _stream_rows(spark, out)
+    publish(first, 0)
+    assert _stream_rows(spark, out) == once
+    publish(second, 1)
+    batch = sorted(tuple(r) for r in live_jobs.batch_live_events(spark, src).collect())
+    assert _stream_rows(spark, out) == batch

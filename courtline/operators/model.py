@@ -163,17 +163,18 @@ def model_table(spark, models: dict, key: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def score_with_models(plays: DataFrame, models: DataFrame, on: str) -> DataFrame:
+def score_with_models(plays: DataFrame, models: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Prepare and score each play with the model of its ``on`` value.
 
     The same preparation and arithmetic as ``WinProbabilityModel.score``,
     with the terms read from ``models`` (see :func:`model_table`) instead of
     literals, so every model scores in one pass.  The model table has one
     row per model, a size bounded by the number of models, so it is joined
-    by broadcast; plays without a model are dropped.  Model columns not
-    starting with ``_`` (labels such as the training season) are kept.
+    by broadcast; plays without a model are dropped, or kept with null
+    probabilities when ``how="left"``.  Model columns not starting with
+    ``_`` (labels such as the training season) are kept.
     """
-    rows = prepare_rows(plays).join(F.broadcast(models), on)
+    rows = prepare_rows(plays).join(F.broadcast(models), on, how)
     rows = rows.withColumn(
         "event_code", F.coalesce(F.array_position("_vocab", F.col("event_label")).cast("int") - 1, F.lit(-1)))
     rows = rows.select("*", *[((F.col(f).cast("double") - F.col(f"_m{i}")) / F.col(f"_d{i}")).alias(f"{f}_scaled")

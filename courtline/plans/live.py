@@ -224,3 +224,44 @@ def backfill_live_events(spark: SparkSession, data_dir: str, game_id: str | None
     out = out_dir or new_run_dir(spark, "backfill_live_events")
     return write_table(messages.select("action_pos", "topic", "key", "value", "game_id", "action_number"),
                        os.path.join(out, "messages"))
+
+
+def season_label_of_code(code):
+    """Two-digit season code to its label: ``22`` gives ``2022-23``."""
+    start = code.cast("int")
+    return F.concat(F.lit("20"), F.lpad(start.cast("string"), 2, "0"), F.lit("-"),
+                    F.lpad(((start + 1) % 100).cast("string"), 2, "0"))
+
+
+def live_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every emitted live event with the home win probability of the model
+    fitted on the clutch plays of the season before the game's season.
+
+    The models of all needed seasons are fitted together (one grouped
+    Newton solve over the stored clutch tables) and travel to the events
+    as a one-row-per-season table joined by broadcast.  Events of a season
+    whose previous season has no trainable clutch plays keep null
+    probabilities.
+    """
+    from courtline.operators.model import WinProbabilityModel, fit_win_models, model_table, score_with_models
+    from courtline.plans.clutch import build_clutch_events_by_season
+
+    events = batch_live_events(spark, data_dir).withColumn("season_label", season_label_of_code(F.col("season")))
+    scoring = [r[0] for r in events.select("season_label").where(F.col("season_label").isNotNull())
+               .distinct().collect()]
+    previous = {s: f"{int(s[:4]) - 1}-{s[2:4]}" for s in scoring}
+    models = {}
+    if previous:
+        clutch = build_clutch_events_by_season(spark, data_dir, sorted(set(previous.values())))
+        clutch = write_table(clutch, os.path.join(new_run_dir(spark, "live_win_probability"), "clutch"),
+                             ["season_label"])
+        models = fit_win_models(clutch, "season_label")
+    fitted = {s: models[t] for s, t in previous.items() if isinstance(models.get(t), WinProbabilityModel)}
+    rows = events.withColumnsRenamed({"score_home": "home_score", "score_away": "away_score"})
+    if not fitted:
+        scored = rows.select("*", *[F.lit(None).cast(c).alias(n) for n, c in (
+            ("home_win_probability", "double"), ("away_win_probability", "double"), ("predicted_winner", "int"))])
+    else:
+        scored = score_with_models(rows, model_table(spark, fitted, "season_label"), "season_label", how="left")
+    return scored.select("game_id", "season_label", "action_number", "period", "pc_time", "home_score",
+                         "away_score", "home_win_probability", "away_win_probability", "predicted_winner")

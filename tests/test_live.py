@@ -147,3 +147,34 @@ def test_replayed_micro_batch_publishes_once(spark, data_root, scratch_dir):
     publish(second, 1)
     batch = sorted(tuple(r) for r in live_jobs.batch_live_events(spark, src).collect())
     assert _stream_rows(spark, out) == batch
+
+
+def test_live_win_probability_uses_the_previous_season_model(spark, data_root):
+    """Each live event's probability equals scoring it alone with the model
+    fitted on the season before its game's season; events without such a
+    model keep null probabilities."""
+    from courtline.operators import model
+    from courtline.plans.clutch import build_clutch_events_by_season
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = live_jobs.live_win_probability(spark, data_dir)
+    events = live_jobs.batch_live_events(spark, data_dir)
+    assert got.count() == events.count()
+    labels = sorted(r[0] for r in got.select("season_label").distinct().collect())
+    checked = 0
+    for label in labels:
+        train = f"{int(label[:4]) - 1}-{label[2:4]}"
+        clutch = build_clutch_events_by_season(spark, data_dir, [train])
+        fit = model.fit_win_models(clutch, "season_label").get(train)
+        mine = got.where(F.col("season_label") == label)
+        if not isinstance(fit, model.WinProbabilityModel):
+            assert mine.where(F.col("home_win_probability").isNotNull()).count() == 0
+            continue
+        rows = events.where(F.col("game_id").isin([r[0] for r in mine.select("game_id").distinct().collect()]))
+        alone = fit.score(rows.withColumnsRenamed({"score_home": "home_score", "score_away": "away_score"}))
+        expect = sorted((r["game_id"], r["action_number"], r["home_win_probability"]) for r in alone.collect())
+        have = sorted((r["game_id"], r["action_number"], r["home_win_probability"]) for r in mine.collect())
+        assert [h[:2] for h in have] == [e[:2] for e in expect]
+        assert all(abs(h[2] - e[2]) < 1e-9 for h, e in zip(have, expect))
+        checked += 1
+    assert checked > 0

@@ -246,9 +246,13 @@ def live_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     from courtline.operators.model import WinProbabilityModel, fit_win_models, model_table, score_with_models
     from courtline.plans.clutch import build_clutch_events_by_season
 
+    from courtline.functions import season_code
+
     events = batch_live_events(spark, data_dir).withColumn("season_label", season_label_of_code(F.col("season")))
-    scoring = [r[0] for r in events.select("season_label").where(F.col("season_label").isNotNull())
-               .distinct().collect()]
+    # The seasons of the polled games, from the game id column alone (one
+    # row per season reaches the driver).
+    polled = read_live_snapshots(spark, data_dir).select(season_label_of_code(season_code(F.col("game_id"))).alias("s"))
+    scoring = [r[0] for r in polled.where(F.col("s").isNotNull()).distinct().collect()]
     previous = {s: f"{int(s[:4]) - 1}-{s[2:4]}" for s in scoring}
     models = {}
     if previous:

@@ -16,6 +16,7 @@ import math
 import time
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -426,6 +427,9 @@ def fit_win_models(plays: DataFrame, group_col: str | None = None, inverse_regul
     ensure_checkpoint_dir(spark)
     train = encoded.join(F.broadcast(stat_df), "_g").select(
         "_g", y.cast("double").alias("_y"), weight, *scaled).checkpoint(eager=True)
+    # Kept in executor memory (spilling to disk) for the passes; the stored
+    # checkpoint stays the recovery copy if cached blocks are lost.
+    train.persist(StorageLevel.MEMORY_AND_DISK)
 
     log.debug("training rows stored after %.3f s", time.perf_counter() - started)
     k = len(FEATURES) + 1
@@ -473,7 +477,7 @@ def fit_win_models(plays: DataFrame, group_col: str | None = None, inverse_regul
                 if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(beta[g])))):
                     active.discard(g)
     finally:
-        pass
+        train.unpersist()
     for g, r in usable.items():
         b = beta[g]
         if g in active or not np.all(np.isfinite(b)):

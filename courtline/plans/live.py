@@ -171,6 +171,23 @@ SELECT game_id, max(action_number) AS action_number, arg_max(period, action_numb
 FROM kept GROUP BY game_id"""
 
 
+def live_clutch_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emitted live events in clutch time: period 4 on, five minutes or less
+    left and a margin of five or less, the bounds the archive extraction
+    uses.  The live margin is 0 while either score is missing or zero, as
+    the live event defines it.  A filter over the kept events; no shuffle
+    beyond the high-water mark's."""
+    from courtline.operators.plays import filter_clutch_plays
+    clutch = filter_clutch_plays(batch_live_events(spark, data_dir))
+    return clutch.select("game_id", "action_number", "period", "pc_time", "score_home", "score_away",
+                         "score_margin", "event_msg_type")
+
+
+LIVE_CLUTCH_EVENTS_SQL = f"""{LIVE}
+SELECT game_id, action_number, period, pc_time, score_home, score_away, score_margin, event_msg_type
+FROM kept WHERE period >= 4 AND pc_time <= 300 AND score_margin BETWEEN -5 AND 5"""
+
+
 def publish_live_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Envelopes of every live event, written once to message files."""
     messages = ops.event_envelope(batch_live_events(spark, data_dir))

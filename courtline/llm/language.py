@@ -112,7 +112,7 @@ def language_labeller(model: LinearChain, names: list[str]) -> Callable[[pa.Arra
     return label
 
 
-def identify_languages(docs: DataFrame, training: Column, text: str = "text", lang: str = "lang", id: str = "doc_id", per_language: int = 400) -> DataFrame:
+def identify_languages(docs: DataFrame, training: Column, text: str = "text", lang: str = "lang", id: str = "doc_id", per_language: int = 250) -> DataFrame:
     """``id, lang_pred, score`` for every row.
 
     The model is fitted on a bounded sample: about ``per_language`` texts of each language, drawn

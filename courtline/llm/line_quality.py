@@ -113,7 +113,7 @@ def text_judge(model: LinearChain | None, least_words: int = 20, most_repeated:
     return judge
 
 
-def judge_texts(docs: DataFrame, ratings: DataFrame, text: str = "text", id: str = "doc_id", keep: list[str] | None = None, sample: int = 3000) -> DataFrame:
+def judge_texts(docs: DataFrame, ratings: DataFrame, text: str = "text", id: str = "doc_id", keep: list[str] | None = None, sample: int = 800) -> DataFrame:
     """Rows of ``docs`` (columns ``keep``, all by default) with counts and a verdict on their text.
 
     New columns: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept``

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ CONTEXTS = 1 << 16
 #: A word with more than this share of all tokens is dealt to many tasks; there are at most 1,000.
 FREQUENT = 0.001
 SLICES = 64
-TASK_TOKENS = 3_000_000
+TASK_TOKENS = 1_500_000
 START, END = np.uint64(1), np.uint64(2)
 #: The parent restaurant's strength and discount, and the strength of the contexts'.
 PARENT_STRENGTH, PARENT_DISCOUNT, STRENGTH = 1.0, 0.6, 1.0
@@ -34,6 +35,16 @@ PARENT_STRENGTH, PARENT_DISCOUNT, STRENGTH = 1.0, 0.6, 1.0
 ONE_BY_ONE = 40
 
 
+def pack(values: np.ndarray, kind: type) -> bytes:
+    """Compressed bytes of an array; equal places of all values lie together."""
+    return zstandard.compress(values.astype(kind).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def unpack(packed: list[bytes], kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(zstandard.decompress(p), np.uint8).reshape(size, -1).T).view(kind).ravel() for p in packed]
+
+
 @dataclass
 class Tokens:
     """Words of some texts with an end after each text, and the contexts they stand in."""
@@ -104,13 +115,13 @@ class Shard:
 
     def __init__(self, batches: Iterator[pa.RecordBatch]):
         rows = [r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)]
-        join = lambda k, kind: np.frombuffer(b"".join(r[k] for r in rows), kind)
-        word, repeat = join(0, np.uint64), join(1, np.uint32)
-        texts = [len(r[4]) // 8 for r in rows]
-        base = np.repeat(np.cumsum([0, *texts[:-1]]) if rows else [], [len(r[3]) // 2 for r in rows]).astype(np.int64)
-        self.text = base + join(3, np.uint16)
-        self.name, trained = join(4, np.uint64), join(5, np.uint32)
-        context = join(2, np.uint16).astype(np.int64)
+        part = lambda k, kind: unpack([r[k] for r in rows], kind)
+        join = lambda found, kind: np.concatenate([np.empty(0, kind), *found])
+        texts, names = part(3, np.uint16), part(4, np.uint64)
+        base = np.cumsum([0, *map(len, names)])
+        self.text = join([t + b for t, b in zip(texts, base, strict=False)], np.int64)
+        self.name, trained = join(names, np.uint64), join(part(5, np.uint32), np.uint32)
+        word, repeat, context = join(part(0, np.uint64), np.uint64), join(part(1, np.uint32), np.uint32), join(part(2, np.uint16), np.uint16).astype(np.int64)
         del rows
         self.word, number = np.unique(word, return_inverse=True)
         cell, self.cell = np.unique(np.repeat(number, repeat) * CONTEXTS + context, return_inverse=True)
@@ -191,7 +202,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
                     many = np.isin(word, frequent)
                     shard[many] = mix(word[many] + (context[many] % SLICES).astype(np.uint64))
                     shard = (shard % np.uint64(shards)).astype(np.int64)
-                    order = np.lexsort((word, shard))
+                    order = np.lexsort((context, word, shard))
                     shard, word, context, text = shard[order], word[order], context[order], text[order]
                     cuts = np.searchsorted(shard, np.arange(shards + 1))
                     out: list[tuple] = []
@@ -199,7 +210,9 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
                         span = slice(cuts[s], cuts[s + 1])
                         new = np.flatnonzero(np.concatenate([[True], word[span][1:] != word[span][:-1]]))
                         used, at = np.unique(text[span], return_inverse=True)
-                        out.append((int(s), word[span][new].tobytes(), np.diff([*new, cuts[s + 1] - cuts[s]]).astype(np.uint32).tobytes(), context[span].astype(np.uint16).tobytes(), at.astype(np.uint16).tobytes(), names[used].tobytes(), trained[used].tobytes()))
+                        repeats = np.diff([*new, cuts[s + 1] - cuts[s]])
+                        arrays = (word[span][new], np.uint64), (repeats, np.uint32), (context[span], np.uint16), (at, np.uint16), (names[used], np.uint64), (trained[used], np.uint32)
+                        out.append((int(s), *(pack(*a) for a in arrays)))
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), [pa.int32(), *[pa.binary()] * 6], strict=True)], ["shard", *"abcdef"])
 
     dealt = texts.mapInArrow(deal, "shard int, a binary, b binary, c binary, d binary, e binary, f binary").repartition(shards, "shard").checkpoint()

@@ -132,6 +132,17 @@ def signatures(hashed: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
     return np.concatenate([np.empty(0, np.uint64), *found]), np.concatenate([np.empty(0, np.int64), *owners]).astype(np.int64)
 
 
+def short(hashed: np.ndarray) -> bytes:
+    """The upper six bytes of each hash: enough to tell the n-grams of one group of classes apart."""
+    return np.ascontiguousarray(hashed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def long(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def consecutive(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """Runs of rows that agree in the first ``keys`` columns, also across batches."""
     rest: list[pa.RecordBatch] = []
@@ -230,7 +241,7 @@ def similar_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", widt
                 )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each class beside the smallest class that it shares a signature with."""
+        """Each class, the hub included, beside the smallest class that it shares a signature with."""
         blobs = [(v.as_py(), c.as_py()) for batch in batches for v, c in zip(batch.column(1), batch.column(2), strict=True)]
         value = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(v, np.uint64) for v, _ in blobs)])
         name = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(c, np.int64) for _, c in blobs)])
@@ -253,6 +264,11 @@ def similar_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", widt
         .distinct()
         .checkpoint()
     )
+    # Near copies meet at several hubs, which mostly meet each other too.  Their groups become one,
+    # so that each class is sent to fewer tasks; classes that were together stay together.
+    for _ in range(2):
+        above = members.groupBy(F.col("class").alias("hub")).agg(F.min("hub").alias("above"))
+        members = members.join(above, "hub").select(F.col("above").alias("hub"), "class").distinct().checkpoint()
     # The texts of these classes are read again.  A bit map of fixed size says which; a text that
     # it lets through by chance finds no partner in the join.
     bit = F.col("class").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
@@ -272,14 +288,14 @@ def similar_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", widt
                 at = name & (FILTER_BITS - 1)
                 hit = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name[hit]), pa.array([hashed[bounds[i] : bounds[i + 1]].tobytes() for i in first[hit]], pa.binary())], ["class", "shingles"]
+                    [pa.array(name[hit]), pa.array([short(hashed[bounds[i] : bounds[i + 1]]) for i in first[hit]], pa.binary())], ["class", "shingles"]
                 )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in consecutive(batches, 3):
             name, first = np.unique(group.column("class").to_numpy(), return_index=True)
             shingles = group.column("shingles")
-            found = [np.frombuffer(shingles[int(i)].as_py(), np.uint64) for i in first]
+            found = [long(shingles[int(i)].as_py()) for i in first]
             root = linked(np.concatenate(found), np.cumsum([0, *map(len, found)]), percent)
             other = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(name[root[other]]), pa.array(name[other])], ["a", "b"])

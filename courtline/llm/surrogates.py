@@ -23,6 +23,7 @@ PATTERNS = {
     "man": r"\b(?:Mr|Herr|Monsieur|Señor|Господин)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
     "woman": r"\b(?:Mrs|Ms|Frau|Madame|Señora|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
+MOST_DRAWS = 12
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Two-letter syllables of surrogate names by script, and endings that tell a man's from a woman's.
 LATIN = "babebibodadedidofafegagokakekikolalelilomamemimonaneninorarerirosasesisotatetito"
@@ -54,7 +55,7 @@ def same_form(begin: str, end: str) -> str:
         when c between 'a' and 'z' then chr(97 + pmod({number('i')}, span))
         when c between 'A' and 'Z' then chr(65 + pmod({number('i')}, span)) else c end"""
     body = f"array_join(transform(split(e, ''), (c, j) -> {named('j + 1', 'i', char)}), '')"
-    span = named("if(substr(e, begin, end - begin + 1) rlike '^[^g-zG-Z]*$', 6, 26)", "span", body)
+    span = named("if(kind <> 'email' and substr(e, begin, end - begin + 1) rlike '^[^g-zG-Z]*$', 6, 26)", "span", body)
     return named(begin, "begin", named(end, "end", span))
 
 
@@ -94,20 +95,23 @@ def redraws(entities: DataFrame, key: str) -> DataFrame | None:
     """Entities whose first surrogate is taken, with the number of the draw that is free.
 
     A surrogate is taken if an entity of the corpus looks like it or if it is also that of another
-    entity, of which the smallest keeps it.  None if all are free, as nearly always.
+    entity, of which the smallest keeps it.  None if all are free, as nearly always.  Forms so
+    short that most of their surrogates are entities may use those after a few draws, and share
+    one if even ``MOST_DRAWS`` draws find none free.
     """
     drawn = entities.select("e", F.lit(0).alias("n"), F.expr(surrogate(key, "e", "0")).alias("s")).checkpoint()
     again = None
-    while True:
+    for turn in range(MOST_DRAWS):
         shared = drawn.groupBy("s").agg(F.min("e").alias("first"), F.count("*").alias("of")).where("of > 1").select("s", "first")
         clash = drawn.join(shared, "s").where("e <> first").select("e", "n").union(
-            drawn.join(entities.select(F.col("e").alias("s")), "s", "left_semi").select("e", "n")
+            drawn.join(entities.where(F.lit(turn < MOST_DRAWS // 2)).select(F.col("e").alias("s")), "s", "left_semi").select("e", "n")
         ).distinct().checkpoint()
         if clash.isEmpty():
             return again
         next_draw = clash.select("e", (F.col("n") + 1).alias("n")).withColumn("s", F.expr(surrogate(key, "e", "n")))
         drawn = drawn.join(clash.select("e"), "e", "left_anti").union(next_draw).checkpoint()
         again = drawn.where("n > 0").select("e", "n")
+    return again
 
 
 def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 # ISO-8601 style duration as sent by the feed: PT{minutes}M{seconds}S, where
 # the seconds may carry a fraction.
-_ISO_CLOCK = r"^PT([0-9]+)M([0-9]+(\.[0-9]*)?)S$"
+_ISO_CLOCK = r"^PT([0-9]+)M([0-9]+(\.[0-9]*)?)S\z"
 # Scoreboard style: {minutes}:{seconds}, both whole numbers.
-_COLON_CLOCK = r"^([0-9]+):([0-9]+)$"
+_COLON_CLOCK = r"^([0-9]+):([0-9]+)\z"
 
 
 def _seconds(minutes: Column, seconds: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.plays import game_order
+from courtline.session import ensure_checkpoint_dir
 
 
 def win_probability_changes(scored: DataFrame, keys=()) -> DataFrame:
@@ -86,13 +87,18 @@ def global_rank(df: DataFrame, order, rank_col: str = "rank", partitions: int |
     Rows are range-partitioned and sorted, each partition's row count is
     aggregated, and a row's rank is its partition's offset plus its place
     within the partition (read from ``monotonically_increasing_id``, whose
-    low bits count rows within a partition).  No step moves all rows to one
-    task; only one count per partition reaches a single group.
+    low bits count rows within a partition).  The bounds of the ranges are
+    sampled anew whenever they are planned, so the placed rows are
+    checkpointed and counts and ranks both come from that copy.  No step
+    moves all rows to one task; only one count per partition reaches a
+    single group.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+        .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)) \
+        .checkpoint()
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -149,6 +149,14 @@ def prior_poll_maxima(maxima: DataFrame, block: int = POLL_BLOCK) -> DataFrame:
         "game_id", "poll_seq", F.greatest("in_block_prior", "block_prior").alias("prior_polls_max"))
 
 
+def contributing_polls(snapshots: DataFrame, maxima: DataFrame, prior: DataFrame) -> DataFrame:
+    """Only polls that show a number above all earlier ones; the others hold
+    nothing new, so their action lists are never shuffled or exploded."""
+    before = F.col("prior_polls_max")
+    polls = maxima.join(prior, ["game_id", "poll_seq"]).where(before.isNull() | (F.col("poll_max") > before))
+    return snapshots.join(polls.select("game_id", "poll_seq"), ["game_id", "poll_seq"], "left_semi")
+
+
 def keep_new_actions(actions: DataFrame, prior: DataFrame) -> DataFrame:
     """Actions whose number exceeds every number before them in their game.
 
@@ -177,8 +185,9 @@ def new_live_actions(snapshots: DataFrame, block: int = POLL_BLOCK) -> DataFrame
     dropped.  No window spans a whole game's rows: see
     :func:`prior_poll_maxima` and :func:`keep_new_actions`.
     """
-    prior = prior_poll_maxima(poll_maxima(snapshots), block)
-    return keep_new_actions(scan_live_actions(snapshots), prior)
+    maxima = poll_maxima(snapshots)
+    prior = prior_poll_maxima(maxima, block)
+    return keep_new_actions(scan_live_actions(contributing_polls(snapshots, maxima, prior)), prior)
 
 
 def lost_live_actions(actions: DataFrame, kept: DataFrame) -> DataFrame:

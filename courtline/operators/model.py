@@ -223,6 +223,10 @@ class TrainingDataError(ValueError):
     """Raised when the training rows cannot support a two-class fit."""
 
 
+class ConvergenceError(RuntimeError):
+    """Raised when a fit on usable training rows does not converge."""
+
+
 @dataclass
 class WinProbabilityModel:
     """Everything fitted on the training season."""
@@ -347,7 +351,7 @@ def fit_win_model_mllib(plays: DataFrame, max_iter: int = 1000, tol: float = 1e-
         training_rows=n, iterations=int(fitted.summary.totalIterations),
     )
     if not all(math.isfinite(v) for v in model.coefficients.values()):
-        raise TrainingDataError("the fit did not converge to finite coefficients")
+        raise ConvergenceError("the fit did not converge to finite coefficients")
     return model
 
 
@@ -481,8 +485,7 @@ def fit_win_models(plays: DataFrame, group_col: str | None = None, inverse_regul
     for g, r in usable.items():
         b = beta[g]
         if g in active or not np.all(np.isfinite(b)):
-            results[g] = TrainingDataError(f"no convergence within {max_iter} Newton steps")
-            continue
+            raise ConvergenceError(f"the fit of {g} did not converge within {max_iter} Newton steps")
         results[g] = WinProbabilityModel(
             vocabulary=list(r["vocabulary"]), statistics=stats[g], intercept=float(b[0]),
             coefficients={f: float(v) for f, v in zip(FEATURES, b[1:])},
@@ -499,7 +502,8 @@ def fit_win_model(plays: DataFrame, solver: str = "newton", **options) -> WinPro
     ``solver="newton"`` (the default) runs :func:`fit_win_models` with one
     group; ``solver="mllib"`` uses MLlib's logistic regression with the
     equivalent regularisation.  Both minimise the same objective; empty or
-    single-class training data raises :class:`TrainingDataError`.
+    single-class training data raises :class:`TrainingDataError`, a fit
+    that does not converge :class:`ConvergenceError`.
     """
     if solver == "mllib":
         return fit_win_model_mllib(plays, **options)

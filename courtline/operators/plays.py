@@ -82,6 +82,12 @@ def scan_game_actions(docs: DataFrame, min_period: int = MIN_PERIOD, max_period:
     return explode_actions(latest_documents(docs, fields), min_period, max_period)
 
 
+def listed_documents(docs: DataFrame, listed_games: DataFrame) -> DataFrame:
+    """Only the documents of listed games, before their action lists are
+    de-duplicated and shuffled."""
+    return docs.join(listed_games.select("game_id").distinct(), "game_id", "left_semi")
+
+
 def season_actions(actions: DataFrame, listed_games: DataFrame) -> DataFrame:
     """Only the actions of games listed for the season (a left semi join)."""
     return actions.join(listed_games.select("game_id").distinct(), "game_id", "left_semi")

@@ -14,8 +14,11 @@ from courtline.plans.shared_sql import ARCHIVE, CLUTCH, EVENT_TYPES, SCORE_SEASO
 
 
 def actions_in_range(spark: SparkSession, data_dir: str, min_period: int = ops.MIN_PERIOD,
-                     max_period: int = ops.MAX_PERIOD, fields=tuple(ops.ACTION_FIELDS)) -> DataFrame:
-    return ops.scan_game_actions(read_game_documents(spark, data_dir), min_period, max_period, fields)
+                     max_period: int = ops.MAX_PERIOD, fields=tuple(ops.ACTION_FIELDS),
+                     listing: DataFrame | None = None) -> DataFrame:
+    docs = read_game_documents(spark, data_dir)
+    docs = docs if listing is None else ops.listed_documents(docs, listing)
+    return ops.scan_game_actions(docs, min_period, max_period, fields)
 
 
 def scan_game_actions(spark: SparkSession, data_dir: str, min_period: int = ops.MIN_PERIOD,
@@ -32,8 +35,8 @@ SELECT game_id, action_pos, action_number, period, clock, team_id, person_id, pl
 
 
 def season_actions(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
-    actions = actions_in_range(spark, data_dir, fields=("actionNumber", "period"))
-    kept = ops.season_actions(actions, season_listing(spark, data_dir, season_label))
+    listing = season_listing(spark, data_dir, season_label)
+    kept = actions_in_range(spark, data_dir, fields=("actionNumber", "period"), listing=listing)
     return kept.select("game_id", "action_pos", "action_number", "period")
 
 
@@ -162,7 +165,7 @@ SELECT game_id, action_pos, period, pc_time, score_margin FROM clutch_candidates
 def _with_context(spark, data_dir, season_label):
     listing = season_listing(spark, data_dir, season_label)
     outcomes = list_ops.team_game_outcomes(listing)
-    actions = ops.season_actions(actions_in_range(spark, data_dir, fields=ops.CLUTCH_FIELDS), listing)
+    actions = actions_in_range(spark, data_dir, fields=ops.CLUTCH_FIELDS, listing=listing)
     plays = ops.previous_team(ops.fill_scores(ops.normalize_actions(actions)))
     plays = ops.filter_clutch_plays(ops.filter_valid_plays(plays))
     return ops.attach_team_context(plays, outcomes)

@@ -28,7 +28,7 @@ def build_clutch_events(spark: SparkSession, data_dir: str, season_label: str =
     listing = season_listing(spark, data_dir, season_label)
     outcomes = list_ops.team_game_outcomes(listing)
     docs = docs if docs is not None else read_game_documents(spark, data_dir)
-    actions = ops.season_actions(ops.scan_game_actions(docs, fields=ops.CLUTCH_FIELDS), listing)
+    actions = ops.scan_game_actions(ops.listed_documents(docs, listing), fields=ops.CLUTCH_FIELDS)
     return ops.clutch_plays(actions, outcomes, **thresholds)
 
 
@@ -41,8 +41,8 @@ def build_clutch_events_by_season(spark: SparkSession, data_dir: str, season_lab
     """
     listing = all_listings(spark, data_dir, season_labels)
     outcomes = list_ops.team_game_outcomes(listing)
-    actions = ops.scan_game_actions(read_game_documents(spark, data_dir), fields=ops.CLUTCH_FIELDS)
-    actions = ops.season_actions(actions, listing)
+    docs = ops.listed_documents(read_game_documents(spark, data_dir), listing)
+    actions = ops.scan_game_actions(docs, fields=ops.CLUTCH_FIELDS)
     return ops.clutch_plays(actions, outcomes, carry=("season_label",), with_rule=with_rule, **thresholds)
 
 

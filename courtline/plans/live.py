@@ -144,14 +144,14 @@ def live_events(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming job over the landed snapshots until they are used up,
     then return the published events decoded from the message files."""
-    from courtline.streaming.live_events import start_live_events
+    from courtline.streaming.live_events import published_messages, start_live_events
 
     out = out_dir or new_run_dir(spark, "live_events")
     query = start_live_events(spark, data_dir, os.path.join(out, "messages"),
                               os.path.join(out, "checkpoint"), available_now=True,
                               max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(out, "messages"))
+    messages = published_messages(spark, os.path.join(out, "messages"), MESSAGE_SCHEMA)
     return decode_events(messages).drop("topic", "is_bad")
 
 
@@ -174,18 +174,21 @@ FROM kept GROUP BY game_id"""
 def live_clutch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emitted live events in clutch time: period 4 on, five minutes or less
     left and a margin of five or less, the bounds the archive extraction
-    uses.  The live margin is 0 while either score is missing or zero, as
-    the live event defines it.  A filter over the kept events; no shuffle
-    beyond the high-water mark's."""
+    uses.  The margin is the real difference of both scores; the live event's
+    own margin is 0 while a score is missing or zero and would make such
+    plays look close.  A filter over the kept events; no shuffle beyond the
+    high-water mark's."""
     from courtline.operators.plays import filter_clutch_plays
-    clutch = filter_clutch_plays(batch_live_events(spark, data_dir))
+    events = batch_live_events(spark, data_dir).withColumn(
+        "score_margin", F.try_subtract(F.col("score_home"), F.col("score_away")))
+    clutch = filter_clutch_plays(events)
     return clutch.select("game_id", "action_number", "period", "pc_time", "score_home", "score_away",
                          "score_margin", "event_msg_type")
 
 
 LIVE_CLUTCH_EVENTS_SQL = f"""{LIVE}
-SELECT game_id, action_number, period, pc_time, score_home, score_away, score_margin, event_msg_type
-FROM kept WHERE period >= 4 AND pc_time <= 300 AND score_margin BETWEEN -5 AND 5"""
+SELECT game_id, action_number, period, pc_time, score_home, score_away, score_home - score_away AS score_margin, event_msg_type
+FROM kept WHERE period >= 4 AND pc_time <= 300 AND score_home - score_away BETWEEN -5 AND 5"""
 
 
 def publish_live_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -202,6 +205,8 @@ def read_live_events(spark: SparkSession, messages_path: str, out_dir: str | Non
     ``messages_path`` holds published ``(topic, key, value)`` messages.  The
     reader is itself a checkpointed stream, so a restart resumes at the
     committed position; decoded rows are written to a table and returned.
+    Beside it, ``message_counts`` holds each topic's messages and how many of
+    them could not be decoded.
     """
     from courtline.streaming.readers import start_event_reader
 
@@ -210,6 +215,8 @@ def read_live_events(spark: SparkSession, messages_path: str, out_dir: str | Non
                                os.path.join(out, "checkpoint"), available_now=True)
     query.awaitTermination()
     decoded = spark.read.parquet(os.path.join(out, "decoded"))
+    counts = decoded.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_bad").alias("bad_messages"))
+    write_table(counts, os.path.join(out, "message_counts"))
     return decoded.select("topic", "game_id", "action_number", "event_msg_type", "score_home",
                           "score_away", "score_margin")
 
@@ -241,48 +248,3 @@ def backfill_live_events(spark: SparkSession, data_dir: str, game_id: str | None
     out = out_dir or new_run_dir(spark, "backfill_live_events")
     return write_table(messages.select("action_pos", "topic", "key", "value", "game_id", "action_number"),
                        os.path.join(out, "messages"))
-
-
-def season_label_of_code(code):
-    """Two-digit season code to its label: ``22`` gives ``2022-23``."""
-    start = code.cast("int")
-    return F.concat(F.lit("20"), F.lpad(start.cast("string"), 2, "0"), F.lit("-"),
-                    F.lpad(((start + 1) % 100).cast("string"), 2, "0"))
-
-
-def live_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every emitted live event with the home win probability of the model
-    fitted on the clutch plays of the season before the game's season.
-
-    The models of all needed seasons are fitted together (one grouped
-    Newton solve over the stored clutch tables) and travel to the events
-    as a one-row-per-season table joined by broadcast.  Events of a season
-    whose previous season has no trainable clutch plays keep null
-    probabilities.
-    """
-    from courtline.operators.model import WinProbabilityModel, fit_win_models, model_table, score_with_models
-    from courtline.plans.clutch import build_clutch_events_by_season
-
-    from courtline.functions import season_code
-
-    events = batch_live_events(spark, data_dir).withColumn("season_label", season_label_of_code(F.col("season")))
-    # The seasons of the polled games, from the game id column alone (one
-    # row per season reaches the driver).
-    polled = read_live_snapshots(spark, data_dir).select(season_label_of_code(season_code(F.col("game_id"))).alias("s"))
-    scoring = [r[0] for r in polled.where(F.col("s").isNotNull()).distinct().collect()]
-    previous = {s: f"{int(s[:4]) - 1}-{s[2:4]}" for s in scoring}
-    models = {}
-    if previous:
-        clutch = build_clutch_events_by_season(spark, data_dir, sorted(set(previous.values())))
-        clutch = write_table(clutch, os.path.join(new_run_dir(spark, "live_win_probability"), "clutch"),
-                             ["season_label"])
-        models = fit_win_models(clutch, "season_label")
-    fitted = {s: models[t] for s, t in previous.items() if isinstance(models.get(t), WinProbabilityModel)}
-    rows = events.withColumnsRenamed({"score_home": "home_score", "score_away": "away_score"})
-    if not fitted:
-        scored = rows.select("*", *[F.lit(None).cast(c).alias(n) for n, c in (
-            ("home_win_probability", "double"), ("away_win_probability", "double"), ("predicted_winner", "int"))])
-    else:
-        scored = score_with_models(rows, model_table(spark, fitted, "season_label"), "season_label", how="left")
-    return scored.select("game_id", "season_label", "action_number", "period", "pc_time", "home_score",
-                         "away_score", "home_win_probability", "away_win_probability", "predicted_winner")

@@ -4,6 +4,7 @@ and the train-on-one-season, rate-the-next runs."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +90,14 @@ SELECT season, team_id, count(*) AS plays, count(DISTINCT game_id) AS games, sum
 FROM impact GROUP BY season, team_id"""
 
 
-def player_leaderboard(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON) -> DataFrame:
-    return ops.player_leaderboard(ops.player_impact(_impact(spark, data_dir, season_label)))
+def _players(spark, data_dir, season_labels):
+    impacts = [_impact(spark, data_dir, label) for label in season_labels]
+    return ops.player_impact(reduce(DataFrame.unionByName, impacts))
+
+
+def player_leaderboard(spark: SparkSession, data_dir: str, season_labels=(DEFAULT_SEASON,)) -> DataFrame:
+    """The players of all given scored seasons in one ranking."""
+    return ops.player_leaderboard(_players(spark, data_dir, season_labels))
 
 
 PLAYER_LEADERBOARD_SQL = f"""{RATING}
@@ -99,8 +106,8 @@ SELECT CAST(row_number() OVER (ORDER BY clutch_impact_rtg DESC, season, player_n
 FROM players"""
 
 
-def top_players(spark: SparkSession, data_dir: str, k: int = 5, season_label: str = DEFAULT_SEASON) -> DataFrame:
-    return ops.top_players(ops.player_impact(_impact(spark, data_dir, season_label)), k)
+def top_players(spark: SparkSession, data_dir: str, k: int = 5, season_labels=(DEFAULT_SEASON,)) -> DataFrame:
+    return ops.top_players(_players(spark, data_dir, season_labels), k)
 
 
 TOP_PLAYERS_SQL = f"""{RATING}

@@ -18,7 +18,7 @@ file stream with an explicit schema, and each micro-batch is handled by
 4. the new marks are written as the next version of the marks table.
 
 Every write of a micro-batch is keyed by its batch id and skipped when a
-replay finds it already there, so a restarted query never republishes a
+replay finds it finished, so a restarted query never republishes a
 batch and nothing already written is removed.  Results do not depend on
 how polls are split into micro-batches as long as a game's polls arrive in
 order.
@@ -27,13 +27,13 @@ order.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.live import (
-    POLL_BLOCK, attach_home_team, event_envelope, game_teams, keep_new_actions, normalize_live_actions,
+    POLL_BLOCK, attach_home_team, contributing_polls, event_envelope, game_teams, keep_new_actions, normalize_live_actions,
     poll_maxima, prior_poll_maxima, scan_live_actions,
 )
 from courtline.schemas import LIVE_SNAPSHOTS
@@ -54,11 +54,30 @@ def _version(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH}={batch_id}")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def finished_write(spark: SparkSession, folder: str) -> str | None:
+    """The attempt below ``folder`` that was written to its end, if any.
+
+    Spark marks a finished write by ``_SUCCESS``; an attempt that a crash
+    cut off has none and is passed over, never removed.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def write_once(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
+    """Write a micro-batch's rows unless an earlier attempt finished."""
+    if finished_write(df.sparkSession, folder) is None:
+        df.write.format(fmt).save(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
+def published_messages(spark: SparkSession, sink_path: str, schema) -> DataFrame:
+    """The messages of all finished micro-batches of a file sink."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{sink_path}/{BATCH}=*")
+    batches = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    done = [finished_write(spark, b.getPath().toString()) for b in batches]
+    done = [d for d in done if d]
+    return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
 
 
 def previous_marks(spark: SparkSession, marks_path: str, batch_id: int) -> DataFrame | None:
@@ -66,12 +85,15 @@ def previous_marks(spark: SparkSession, marks_path: str, batch_id: int) -> DataF
 
     Executed micro-batches have consecutive ids and each commits before the
     next starts, so the previous version is read directly by its folder
-    (no listing of older versions).  No folder means no marks yet.
+    (no listing of older versions).  A missing version is an error: going
+    on without it would publish whole games again.
     """
     if batch_id == 0:
         return None
-    marks = _read_or_none(spark, _version(marks_path, batch_id - 1))
-    return None if marks is None else marks.select("game_id", "mark")
+    folder = finished_write(spark, _version(marks_path, batch_id - 1))
+    if folder is None:
+        raise RuntimeError(f"no finished marks of micro-batch {batch_id - 1} under {marks_path}")
+    return spark.read.schema("game_id string, mark int").parquet(folder)
 
 
 def new_events_of_batch(snapshots: DataFrame, teams: DataFrame, marks: DataFrame | None,
@@ -81,6 +103,8 @@ def new_events_of_batch(snapshots: DataFrame, teams: DataFrame, marks: DataFrame
     ``marks`` (``game_id``, ``mark``) holds each game's largest action
     number of earlier micro-batches, or is ``None`` before the first.
     """
+    # Games without a usable box score neither emit nor advance their mark.
+    snapshots = snapshots.join(teams.select("game_id"), "game_id", "left_semi")
     maxima = poll_maxima(snapshots)
     prior = prior_poll_maxima(maxima, block)
     batch_marks = maxima.groupBy("game_id").agg(F.max("poll_max").alias("mark"))
@@ -90,7 +114,7 @@ def new_events_of_batch(snapshots: DataFrame, teams: DataFrame, marks: DataFrame
         prior = prior.join(marks, "game_id", "left").select(
             "game_id", "poll_seq", F.greatest("prior_polls_max", "mark").alias("prior_polls_max"))
         batch_marks = batch_marks.unionByName(marks).groupBy("game_id").agg(F.max("mark").alias("mark"))
-    kept = keep_new_actions(scan_live_actions(snapshots), prior)
+    kept = keep_new_actions(scan_live_actions(contributing_polls(snapshots, maxima, prior)), prior)
     events = normalize_live_actions(attach_home_team(kept, teams), keep=())
     return events, batch_marks
 
@@ -107,12 +131,9 @@ def micro_batch_publisher(spark: SparkSession, teams: DataFrame, sink_path: str
             for k, v in sink_options.items():
                 writer = writer.option(k, v)
             writer.save()
-        elif _read_or_none(spark, _version(sink_path, batch_id)) is None:
-            messages = event_envelope(events).withColumn(BATCH, F.lit(batch_id))
-            messages.write.mode("append").partitionBy(BATCH).format(sink_format).save(sink_path)
-        if _read_or_none(spark, _version(marks_path, batch_id)) is None:
-            new_marks.withColumn(BATCH, F.lit(batch_id)).coalesce(1).write.mode("append") \
-                .partitionBy(BATCH).parquet(marks_path)
+        else:
+            write_once(event_envelope(events), _version(sink_path, batch_id), sink_format)
+        write_once(new_marks, _version(marks_path, batch_id))
     return publish
 
 

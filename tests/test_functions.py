@@ -17,7 +17,7 @@ def _one(spark, values, dtype, expr):
 def test_clock_seconds(spark):
     good = ["PT05M00.00S", "PT05M00.90S", "PT05M01.00S", "PT00M00.40S", "PT4M7S", "4:07"]
     assert _one(spark, good, "string", clock_seconds) == [300, 300, 301, 0, 247, 247]
-    bad = ["PT30S", "4:07.5", "1:02:03", "PTxxMyyS", "", None, "PT-1M05S", " 4:07", "4 :07"]
+    bad = ["PT30S", "4:07.5", "1:02:03", "PTxxMyyS", "", None, "PT-1M05S", " 4:07", "4 :07", "4:07\n", "PT05M01.00S\n"]
     assert _one(spark, bad, "string", clock_seconds) == [None] * len(bad)
 
 

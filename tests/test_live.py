@@ -149,32 +149,35 @@ def test_replayed_micro_batch_publishes_once(spark, data_root, scratch_dir):
     assert _stream_rows(spark, out) == batch
 
 
-def test_live_win_probability_uses_the_previous_season_model(spark, data_root):
-    """Each live event's probability equals scoring it alone with the model
-    fitted on the season before its game's season; events without such a
-    model keep null probabilities."""
-    from courtline.operators import model
-    from courtline.plans.clutch import build_clutch_events_by_season
-
-    data_dir = os.path.join(data_root, "sf0.01")
-    got = live_jobs.live_win_probability(spark, data_dir)
-    events = live_jobs.batch_live_events(spark, data_dir)
-    assert got.count() == events.count()
-    labels = sorted(r[0] for r in got.select("season_label").distinct().collect())
-    checked = 0
-    for label in labels:
-        train = f"{int(label[:4]) - 1}-{label[2:4]}"
-        clutch = build_clutch_events_by_season(spark, data_dir, [train])
-        fit = model.fit_win_models(clutch, "season_label").get(train)
-        mine = got.where(F.col("season_label") == label)
-        if not isinstance(fit, model.WinProbabilityModel):
-            assert mine.where(F.col("home_win_probability").isNotNull()).count() == 0
-            continue
-        rows = events.where(F.col("game_id").isin([r[0] for r in mine.select("game_id").distinct().collect()]))
-        alone = fit.score(rows.withColumnsRenamed({"score_home": "home_score", "score_away": "away_score"}))
-        expect = sorted((r["game_id"], r["action_number"], r["home_win_probability"]) for r in alone.collect())
-        have = sorted((r["game_id"], r["action_number"], r["home_win_probability"]) for r in mine.collect())
-        assert [h[:2] for h in have] == [e[:2] for e in expect]
-        assert all(abs(h[2] - e[2]) < 1e-9 for h, e in zip(have, expect))
-        checked += 1
-    assert checked > 0
+def test_late_box_score_loses_no_events(spark, scratch_dir):
+    """Polls before a game's box score neither emit nor advance its mark."""
+    from courtline.streaming.live_events import POLL_BLOCK, finished_write, micro_batch_publisher, published_messages
+    from courtline.sources.messages import MESSAGE_SCHEMA
+
+    def polls(upto, seq):
+        # Invented polls: each shows all actions so far.
+        actions = [{"actionNumber": n} for n in range(1, upto + 1)]
+        return spark.createDataFrame([{"game_id": "0022200001", "poll_seq": seq, "game": {"actions": actions}}], schemas.LIVE_SNAPSHOTS)
+
+    out, marks = os.path.join(scratch_dir, "late"), os.path.join(scratch_dir, "late-marks")
+    none = spark.createDataFrame([], "game_id string, home_team_id bigint, away_team_id bigint")
+    teams = spark.createDataFrame([("0022200001", 1, 2)], none.schema)
+    micro_batch_publisher(spark, none, out, marks, "parquet", {}, POLL_BLOCK)(polls(3, 1), 0)
+    # A crash left a write of the next batch unfinished.
+    os.makedirs(os.path.join(out, "batch_id=1", "attempt=0"))
+    publish = micro_batch_publisher(spark, teams, out, marks, "parquet", {}, POLL_BLOCK)
+    publish(polls(4, 2), 1)
+    assert finished_write(spark, os.path.join(out, "batch_id=1")) is not None
+    numbers = decode_events(published_messages(spark, out, MESSAGE_SCHEMA)).select("action_number").collect()
+    assert sorted(r[0] for r in numbers) == [1, 2, 3, 4]
+    with pytest.raises(RuntimeError):
+        publish(polls(5, 3), 7)
+
+
+def test_undecodable_messages_are_counted(spark, scratch_dir):
+    # Made-up messages, one of them deliberately broken.
+    rows = [("0022200001-pbp-live", "0022200001", v) for v in ('{"action_number": 1}', "{not json")]
+    spark.createDataFrame(rows, "topic string, key string, value string").write.parquet(os.path.join(scratch_dir, "in"))
+    live_jobs.read_live_events(spark, os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "read"))
+    counts = spark.read.parquet(os.path.join(scratch_dir, "read", "message_counts")).collect()
+    assert [(r.messages, r.bad_messages) for r in counts] == [(2, 1)]

@@ -159,3 +159,20 @@ def test_rating_stability_matches_a_direct_computation(spark, data_root):
         assert row["rating_spread"] == pytest.approx(v.std(), abs=1e-9)
         assert (row["lowest_rating"], row["highest_rating"]) == (v.min(), v.max())
         assert row["positive_share"] == pytest.approx((v > 0).mean(), abs=1e-12)
+
+
+def test_ranks_are_complete_with_every_column(spark):
+    from courtline.operators.impact import player_leaderboard
+
+    players = spark.range(20_000).selectExpr("'22' as season", "concat('player ', id) as player_name", "id % 9 as games_played", "cast(pmod(hash(id), 500) as double) / 100 as clutch_impact_rtg")
+    rows = player_leaderboard(players.repartition(16)).collect()
+    assert [r["rank"] for r in rows] == list(range(1, 20_001))
+    keys = [(-r["clutch_impact_rtg"], r["season"], r["player_name"]) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, data_root):
+
+    plays = build_clutch_events(spark, os.path.join(data_root, "sf0.01"), "2021-22")
+    with pytest.raises(m.ConvergenceError):
+        m.fit_win_model(plays, max_iter=1)

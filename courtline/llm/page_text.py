@@ -40,6 +40,8 @@ MAIN_NAMES = re.compile(r"\b(?:articleBody|article-body|article-content|post-con
 ARTICLE, PAGE, OTHER = 2, 1, 0
 #: Pages that are put in order together; a larger host is dealt into groups of about this size.
 NEIGHBOURS = 4000
+#: Large hosts whose names are sent to all tasks at most.
+MOST_LARGE_HOSTS = 50_000
 
 
 def role_of(tag: str, attributes: str, in_article: bool) -> int | None:
@@ -151,9 +153,11 @@ def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str
     lines = add_columns(rows, "html", read, {"lines": "array<string>", "roles": "array<int>"}, keep=["id", "url"])
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     path = F.coalesce(F.regexp_replace("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/?#]*", ""), F.lit(""))
-    groups = rows.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / NEIGHBOURS).alias("groups"))
-    keyed = lines.withColumns({"host": host, "path": path, "names": F.expr("transform(lines, x -> xxhash64(x))")}).join(groups, "host")
-    near = Window.partitionBy("host", F.pmod(F.xxhash64("path", "id"), "groups")).orderBy("path", "id")
+    # Only large hosts are dealt into groups.  They are few; should they not be, the join shuffles.
+    large = rows.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / NEIGHBOURS).alias("groups")).where("groups > 1").checkpoint()
+    large = F.broadcast(large) if large.count() <= MOST_LARGE_HOSTS else large
+    keyed = lines.withColumns({"host": host, "path": path, "names": F.expr("transform(lines, x -> xxhash64(x))")}).join(large, "host", "left")
+    near = Window.partitionBy("host", F.pmod(F.xxhash64("path", "id"), F.coalesce("groups", F.lit(1)))).orderBy("path", "id")
     before, after = F.lag("names").over(near), F.lead("names").over(near)
     paired = keyed.select("id", "url", "lines", "roles", "names", before.alias("before"), after.alias("after")).select(
         "id", "url", "lines", "roles", "names", F.when(F.col("before").isNull() | (F.col("before") == F.col("names")), F.col("after")).otherwise(F.col("before")).alias("near")

@@ -76,6 +76,15 @@ def team_clutch_impact(impact: DataFrame) -> DataFrame:
     )
 
 
+def turning_points(changes: DataFrame) -> DataFrame:
+    """Per game the play with the largest change, the first of equal ones; openers don't count."""
+    play = ["action_pos", "player_name", "event_msg_type", "period", "pc_time", "swing", "home_win_probability"]
+    plays = changes.withColumn("seq", F.row_number().over(game_order())).where("seq > 1") \
+        .withColumn("swing", F.abs("delta_home_win_probability"))
+    best = plays.groupBy("game_id").agg(F.max_by(F.struct(*play), F.struct("swing", -F.col("seq"))).alias("play"))
+    return best.select("game_id", "play.*")
+
+
 def leaderboard_order():
     """Rating highest first, then season and player name (a total order)."""
     return [F.desc("clutch_impact_rtg"), F.asc("season"), F.asc("player_name")]

@@ -272,19 +272,20 @@ def possession_rule_of_plays(plays: DataFrame) -> DataFrame:
 
 def clutch_plays(actions: DataFrame, outcomes: DataFrame, *, min_period: int = 4,
                  max_seconds: int = 300, max_margin: int = 5, carry=(),
-                 with_rule: bool = False) -> DataFrame:
+                 with_rule: bool = False, extra=()) -> DataFrame:
     """Exploded actions (periods in range) to the clutch table.
 
     ``carry`` names outcome columns kept in front, for example
     ``season_label`` when several seasons are built in one run;
-    ``with_rule`` appends the deciding possession rule of each play.
+    ``with_rule`` appends the deciding possession rule of each play, and
+    ``extra`` names action columns to append, such as the description.
     """
     plays = previous_team(fill_scores(normalize_actions(actions)))
     plays = filter_clutch_plays(filter_valid_plays(plays), min_period, max_seconds, max_margin)
     plays = infer_possession(attach_team_context(plays, outcomes, carry))
     if with_rule:
-        return possession_rule_of_plays(plays).select(*carry, *CLUTCH_COLUMNS, "possession_rule")
-    return plays.select(*carry, *CLUTCH_COLUMNS)
+        return possession_rule_of_plays(plays).select(*carry, *CLUTCH_COLUMNS, *extra, "possession_rule")
+    return plays.select(*carry, *CLUTCH_COLUMNS, *extra)
 
 
 def game_order(partition: bool = True, keys=()) -> Window:

@@ -250,6 +250,52 @@ FROM (SELECT DISTINCT season_label FROM season_pages) s
 LEFT JOIN per_season USING (season_label) LEFT JOIN unlisted USING (season_label)"""
 
 
+def clutch_box_scores(spark: SparkSession, data_dir: str, season_labels=None) -> DataFrame:
+    """What each player did in clutch time per season, to read beside the ratings.
+
+    Players are told apart by id.  The descriptions, which say whether a shot
+    was a three and a free throw went in, are read for this job alone.
+    """
+    listing = all_listings(spark, data_dir, season_labels)
+    docs = ops.listed_documents(read_game_documents(spark, data_dir), listing)
+    plays = ops.clutch_plays(ops.scan_game_actions(docs), list_ops.team_game_outcomes(listing),
+                             carry=("season_label",), extra=("description",))
+    kind, text = F.col("event_msg_type"), F.col("description")
+    made = kind == "Made Shot"
+    counts = {
+        "field_goals_made": made,
+        "field_goals_attempted": kind.isin("Made Shot", "Missed Shot"),
+        "threes_made": made & text.contains("3PT"),
+        "free_throws_made": (kind == "Made Free Throw") | ((kind == "Free Throw") & ~text.startswith("MISS")),
+        "free_throws_attempted": kind.isin("Free Throw", "Made Free Throw", "Missed Free Throw"),
+        "rebounds": kind == "Rebound", "turnovers": kind == "Turnover", "steals": kind == "Steal",
+        "blocks": kind == "Block", "fouls": kind == "Foul",
+    }
+    players = plays.where("player_id <> 0").groupBy("season_label", "player_id").agg(
+        F.max("player_name").alias("player_name"), F.countDistinct("game_id").alias("games"),
+        *[F.count_if(what).alias(name) for name, what in counts.items()])
+    points = F.expr("2 * field_goals_made + threes_made + free_throws_made")
+    return players.select("season_label", "player_id", "player_name", "games", points.alias("points"), *counts)
+
+
+CLUTCH_BOX_SCORES_SQL = f"""{CLUTCH},
+described AS (
+  SELECT c.*, r.description AS d FROM clutch_all c JOIN in_range r USING (game_id, action_pos) WHERE c.player_id <> 0),
+counted AS (
+  SELECT season_label, player_id, max(player_name) AS player_name, count(DISTINCT game_id) AS games,
+    count(*) FILTER (WHERE event_msg_type = 'Made Shot') AS field_goals_made,
+    count(*) FILTER (WHERE event_msg_type IN ('Made Shot', 'Missed Shot')) AS field_goals_attempted,
+    count(*) FILTER (WHERE event_msg_type = 'Made Shot' AND contains(d, '3PT')) AS threes_made,
+    count(*) FILTER (WHERE event_msg_type = 'Made Free Throw' OR event_msg_type = 'Free Throw' AND d NOT LIKE 'MISS%') AS free_throws_made,
+    count(*) FILTER (WHERE event_msg_type LIKE '%Free Throw') AS free_throws_attempted,
+    count(*) FILTER (WHERE event_msg_type = 'Rebound') AS rebounds, count(*) FILTER (WHERE event_msg_type = 'Turnover') AS turnovers,
+    count(*) FILTER (WHERE event_msg_type = 'Steal') AS steals, count(*) FILTER (WHERE event_msg_type = 'Block') AS blocks,
+    count(*) FILTER (WHERE event_msg_type = 'Foul') AS fouls
+  FROM described GROUP BY season_label, player_id)
+SELECT season_label, player_id, player_name, games, 2 * field_goals_made + threes_made + free_throws_made AS points,
+  * EXCLUDE (season_label, player_id, player_name, games) FROM counted"""
+
+
 def refresh_clutch_events(spark: SparkSession, data_dir: str, stored: DataFrame, since,
                           season_label: str = DEFAULT_SEASON, out_dir: str | None = None) -> DataFrame:
     """Bring a stored clutch table up to date with documents landed after ``since``.

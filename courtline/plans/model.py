@@ -173,3 +173,21 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, train_season: str = DEF
     clutch = season_tables(spark, data_dir, [train_season, score_season])
     model = ops.fit_win_model(_season(clutch, train_season))
     return ops.model_accuracy(model.score(_season(clutch, score_season))).select("plays", "accuracy")
+
+
+def win_model_calibration(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON,
+                          score_season: str = DEFAULT_SEASON) -> DataFrame:
+    """Whether predicted home wins come true on a season the model has not seen.
+
+    Plays are grouped by tenths of their predicted probability; the last
+    tenth includes 1.
+    """
+    clutch = season_tables(spark, data_dir, [train_season, score_season])
+    scored = ops.fit_win_model(_season(clutch, train_season)).score(_season(clutch, score_season))
+    tenth = F.least(F.floor(F.col("home_win_probability") * 10), F.lit(9)).cast("int")
+    return scored.groupBy(tenth.alias("tenth")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.countDistinct("game_id").alias("games"),
+        F.avg("home_win_probability").alias("mean_predicted"),
+        F.avg((F.col(ops.LABEL) == 1).cast("double")).alias("home_win_share"),
+    )

@@ -22,6 +22,8 @@ from courtline.plans.shared_sql import RATING
 log = logging.getLogger(__name__)
 
 PLAYER_COLUMNS = ["season", "player_name", "games_played", "clutch_impact_rtg"]
+TURNING_POINT_SCHEMA = ("game_id string, action_pos int, player_name string, event_msg_type string, period int, "
+                        "pc_time int, swing double, home_win_probability double")
 PLAYER_SCHEMA = "season string, player_name string, games_played bigint, clutch_impact_rtg double"
 
 
@@ -121,6 +123,22 @@ def _rate(model, rows: DataFrame) -> DataFrame:
     return ops.event_impact(ops.win_probability_changes(model.score(rows)))
 
 
+def _fit_season(spark, data_dir, train_season, score_season, out):
+    """The fitted model with the plays of both seasons; None if there is nothing to fit or rate."""
+    clutch = season_tables(spark, data_dir, [train_season, score_season], out)
+    present = {r["season_label"]: r["n"] for r in
+               clutch.groupBy("season_label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not present.get(train_season) or not present.get(score_season):
+        log.warning("no clutch plays for %s or %s; nothing to rate", train_season, score_season)
+        return None
+    train = clutch.where(F.col("season_label") == train_season)
+    try:
+        return fit_win_model(train), train, clutch.where(F.col("season_label") == score_season)
+    except TrainingDataError as err:
+        log.warning("cannot train on %s (%s); nothing to rate", train_season, err)
+        return None
+
+
 def season_ratings(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON,
                    score_season: str = DEFAULT_SEASON, out_dir: str | None = None) -> DataFrame:
     """Train on one season's clutch plays, rate the players of another.
@@ -131,28 +149,34 @@ def season_ratings(spark: SparkSession, data_dir: str, train_season: str = DEFAU
     (no two-class model can be fitted), the job stops cleanly with no rows.
     """
     out = output_dir(spark, out_dir, "season_ratings")
-    clutch = season_tables(spark, data_dir, [train_season, score_season], out)
-    present = {r["season_label"]: r["n"] for r in
-               clutch.groupBy("season_label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not present.get(train_season) or not present.get(score_season):
-        log.warning("no clutch plays for %s or %s; nothing to rate", train_season, score_season)
-        return spark.createDataFrame([], PLAYER_SCHEMA)
-    train = clutch.where(F.col("season_label") == train_season)
-    try:
-        model = fit_win_model(train)
-    except TrainingDataError as err:
-        log.warning("cannot train on %s (%s); nothing to rate", train_season, err)
+    fitted = _fit_season(spark, data_dir, train_season, score_season, out)
+    if fitted is None:
         return spark.createDataFrame([], PLAYER_SCHEMA)
+    model, train, rows = fitted
     model.save(child(out, "model"), spark)
     accuracy = write_table(model_accuracy(model.score(train)).withColumn("season_label", F.lit(train_season)),
                            child(out, "training_accuracy")).first()
     log.info("training accuracy on %s: %s of %s plays", train_season, accuracy["accuracy"], accuracy["plays"])
-    impact = write_table(_rate(model, clutch.where(F.col("season_label") == score_season)),
+    impact = write_table(_rate(model, rows),
                          child(out, "scored_plays"), ["season"])
     ratings = write_table(ops.player_impact(impact), child(out, "player_ratings"))
     return ratings.orderBy(*ops.leaderboard_order())
 
 
+def game_turning_points(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON,
+                        score_season: str = DEFAULT_SEASON) -> DataFrame:
+    """The play that moved the win probability most in each game of the scored season.
+
+    A game's first scored play has no play to compare with and is left out.
+    Without a model, as in ``season_ratings``, there are no rows.
+    """
+    fitted = _fit_season(spark, data_dir, train_season, score_season, output_dir(spark, None, "game_turning_points"))
+    if fitted is None:
+        return spark.createDataFrame([], TURNING_POINT_SCHEMA)
+    model, _, rows = fitted
+    return ops.turning_points(ops.win_probability_changes(model.score(rows)))
+
+
 def next_season(label: str) -> str:
     """``2021-22`` gives ``2022-23``."""
     start = int(label[:4]) + 1

@@ -84,6 +84,14 @@ LIVE_SNAPSHOTS = StructType(_fields(
     ("game", StructType(_fields(("actions", ArrayType(LIVE_ACTION)),))),
 ))
 
+TOPIC_MESSAGES = StructType(_fields(
+    ("topic", StringType()),
+    ("offset", LongType()),
+    ("published_at", TimestampType()),
+    ("key", StringType()),
+    ("value", StringType()),
+))
+
 # The 16-column live event, in message order.
 LIVE_EVENT = StructType(_fields(
     ("game_id", StringType()),

@@ -25,12 +25,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, .
 
     The column order of ``df`` is kept (partition columns are otherwise
     read back last).  An existing ``path`` is an error, never overwritten.
+    Rows are first brought together by the partition columns, so that a
+    partition has few files; large partitions are still split among tasks.
     """
+    schema = df.schema
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return read_table(df.sparkSession, path, df.schema)
+    return read_table(df.sparkSession, path, schema)
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:

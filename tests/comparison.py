@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("season_pages", "game_documents", "box_scores", "live_snapshots")
+TABLES = ("season_pages", "game_documents", "box_scores", "live_snapshots", "topic_messages")
 
 
 def duckdb_rows(data_dir: str, sql: str):

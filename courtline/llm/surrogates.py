@@ -123,7 +123,7 @@ def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """
     body = F.col(f"`{text}`").cast("string")
     # Most texts hold no private data; a plain test spares them the long pattern.
-    suspect = body.rlike(r"@|[0-9]{3}|[0-9]\.[0-9]|[=:]|\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\b")
+    suspect = body.rlike(r"@|AKIA|[0-9]{3}|[0-9]\.[0-9]|[=:]|\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\b")
     found = F.when(suspect, F.regexp_extract_all(body, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
     entities = docs.select(F.explode(found).alias("e")).distinct().checkpoint()
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_private"]

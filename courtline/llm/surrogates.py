@@ -3,7 +3,8 @@
 All work is in Spark's own functions.  An entity's surrogate follows from a secret key and the
 entity alone, so one person keeps one surrogate in all texts.  Digits become digits and letters
 letters of the same case, card numbers keep their check sum, and names keep their script and the
-gender of their title.  Surrogates that two entities would share are found and drawn again.
+gender of their title.  Surrogates that two entities would share are found and drawn again, from a
+larger choice each time: names get a syllable more, addresses and passwords now and then a letter.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ PATTERNS = {
     "man": r"\b(?:Mr|Herr|Monsieur|Señor|Господин)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
     "woman": r"\b(?:Mrs|Ms|Frau|Madame|Señora|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
-MOST_DRAWS = 12
+#: Forms of fixed length that a corpus can use up, and how many surrogates each has.  Card numbers and
+#: access keys have over 10**12.
+ROOM = {"social": 10**9, "address": 254**4, "phone": 10**10}
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Two-letter syllables of surrogate names by script, and endings that tell a man's from a woman's.
 LATIN = "babebibodadedidofafegagokakekikolalelilomamemimonaneninorarerirosasesisotatetito"
@@ -77,11 +80,15 @@ def surrogate(key: str, entity: str = "e", attempt: str = "n") -> str:
     card = named(f"concat(left(plain, 1), right({drawn}, 14))", "d", f"concat(d, cast(pmod({luhn('plain')} - {luhn("concat(d, '0')")}, 10) as string))")
     syllables = f"if(e rlike '\\\\p{{IsCyrillic}}', '{CYRILLIC}', '{LATIN}')"
     ending = "case when e rlike '\\\\p{IsCyrillic}' then if(kind = 'man', 'ов', 'ова') else if(kind = 'man', 'ton', 'na') end"
-    part = f"array_join(transform(sequence(1, 3), k -> substr(syllables, 1 + 2 * pmod({number('3 * j + k')}, 40), 2)), '')"
+    part = f"array_join(transform(sequence(1, 3 + n), k -> substr(syllables, 1 + 2 * pmod({number('(3 + n) * j + k')}, 40), 2)), '')"
     person = named(syllables, "syllables", f"array_join(transform(split(e, ' '), (w, j) -> if(j = 0, w, initcap(concat({part}, {ending})))), ' ')")
-    value = f"""case when kind in ('email', 'key', 'password') then {same_form(
-            "case kind when 'email' then 1 when 'key' then 5 else regexp_instr(e, '[=:]') end",
-            "if(kind = 'email', length(e) - length(substring_index(e, '.', -1)), length(e))")}
+    formed = same_form(
+        "case kind when 'email' then 1 when 'key' then 5 else regexp_instr(e, '[=:]') end",
+        "if(kind = 'email', length(e) - length(substring_index(e, '.', -1)), length(e))",
+    )
+    letters = f"array_join(transform(sequence(1, n div 4), i -> chr(97 + pmod({number('31 - i')}, 26))), '')"
+    value = f"""case when kind in ('email', 'password') and n >= 4 then regexp_replace({formed}, {quoted(r'^([^=:]*[=:]\s?"?)?')}, concat('$1', {letters}))
+        when kind in ('email', 'key', 'password') then {formed}
         when kind in ('card', 'phone', 'social') then {refill(f"case kind when 'card' then {card} when 'phone' then left({drawn}, 10) else left({drawn}, 9) end")}
         when kind = 'address' then array_join(transform(sequence(1, 4), i -> cast(1 + pmod({number('i')}, 254) as string)), '.')
         else {person} end"""
@@ -91,27 +98,37 @@ def surrogate(key: str, entity: str = "e", attempt: str = "n") -> str:
     return named(entity, "e", named(attempt, "n", whole))
 
 
+def used_up(entities: DataFrame) -> DataFrame:
+    """Entities of forms that have too few surrogates for each to get one that is no entity."""
+    # A phone number keeps its layout and country; all others of a kind share their surrogates.
+    form = "if(kind = 'phone', regexp_replace(e, '[0-9](?=([^0-9]*[0-9]){0,9}$)', '0'), kind)"
+    formed = entities.withColumn("kind", F.expr(kind_of("e"))).where(F.col("kind").isin(*ROOM)).withColumn("form", F.expr(form))
+    room = "case kind " + " ".join(f"when '{k}' then {n}" for k, n in ROOM.items()) + " end"
+    full = formed.groupBy("kind", "form").count().where(f"2 * count > {room}")
+    return formed.join(full, ["kind", "form"], "left_semi").select("e")
+
+
 def redraws(entities: DataFrame, key: str) -> DataFrame | None:
     """Entities whose first surrogate is taken, with the number of the draw that is free.
 
     A surrogate is taken if an entity of the corpus looks like it or if it is also that of another
-    entity, of which the smallest keeps it.  None if all are free, as nearly always.  Forms so
-    short that most of their surrogates are entities may use those after a few draws, and share
-    one if even ``MOST_DRAWS`` draws find none free.
+    entity, of which the smallest keeps it.  None if all are free, as nearly always.  Only the
+    entities that are ``used_up`` may share a surrogate or get one that is an entity.
     """
     drawn = entities.select("e", F.lit(0).alias("n"), F.expr(surrogate(key, "e", "0")).alias("s")).checkpoint()
+    if 2 * entities.count() > min(ROOM.values()):
+        drawn = drawn.join(used_up(entities), "e", "left_anti").checkpoint()
     again = None
-    for turn in range(MOST_DRAWS):
+    while True:
         shared = drawn.groupBy("s").agg(F.min("e").alias("first"), F.count("*").alias("of")).where("of > 1").select("s", "first")
         clash = drawn.join(shared, "s").where("e <> first").select("e", "n").union(
-            drawn.join(entities.where(F.lit(turn < MOST_DRAWS // 2)).select(F.col("e").alias("s")), "s", "left_semi").select("e", "n")
+            drawn.join(entities.select(F.col("e").alias("s")), "s", "left_semi").select("e", "n")
         ).distinct().checkpoint()
         if clash.isEmpty():
             return again
         next_draw = clash.select("e", (F.col("n") + 1).alias("n")).withColumn("s", F.expr(surrogate(key, "e", "n")))
         drawn = drawn.join(clash.select("e"), "e", "left_anti").union(next_draw).checkpoint()
         again = drawn.where("n > 0").select("e", "n")
-    return again
 
 
 def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -31,7 +31,7 @@ TASK_TOKENS = 1_500_000
 START, END = np.uint64(1), np.uint64(2)
 #: The parent restaurant's strength and discount, and the strength of the contexts'.
 PARENT_STRENGTH, PARENT_DISCOUNT, STRENGTH = 1.0, 0.6, 1.0
-#: Customers that are seated one by one at a word's tables; of more, only the number of tables is drawn.
+#: Customers that are seated one by one at a word's tables; more come in parties of a twentieth of those seated.
 ONE_BY_ONE = 40
 
 
@@ -101,10 +101,14 @@ def draw_tables(count: np.ndarray, weight: np.ndarray, discount: float, draw: np
         if not some:
             break
         tables[:some] += draw.random(some) * (w[:some] + seated - discount * tables[:some]) < w[:some]
-    some = int(np.searchsorted(-n, -ONE_BY_ONE))
-    if some:
-        mean = w[:some] * np.log((w[:some] + n[:some]) / (w[:some] + ONE_BY_ONE))
-        tables[:some] = np.minimum(n[:some], tables[:some] + draw.poisson(mean))
+    seated = ONE_BY_ONE
+    while some := int(np.searchsorted(-n, -seated)):
+        party = np.minimum(n[:some] - seated, seated // 20)
+        half, others = (party - 1) / 2, w[:some] + seated - discount * tables[:some]
+        # The chance halfway through the party, when some of it have opened tables.
+        chance = w[:some] / (others + half * (1 - discount * w[:some] / others))
+        tables[:some] += draw.binomial(party.astype(np.int64), chance)
+        seated += seated // 20
     out = np.empty(len(count))
     out[order] = tables
     return out
@@ -157,13 +161,14 @@ class Shard:
             yield tables, parent, (np.maximum(self.count - d * tables, 0) + weight) / (STRENGTH + totals.customers[self.context])
 
 
-def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str = "doc_id", sweeps: int = 1, draws: int = 4, seed: int = 0) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str = "doc_id", settled: float = 0.01, draws: int = 4, seed: int = 0) -> DataFrame:
     """Log10 probabilities of all texts under a model of those that are not held out.
 
     Returns ``id, held_out, n_tokens, n_known, train_tokens, base_score, score, perplexity``.  A
     text's tokens are its words (lower-cased A-Z, separated by white space) and an end; a null text
     has only the end.  ``n_known`` counts tokens seen in training, ``base_score`` is the score of
-    single words with half a count added to each.  All unseen words are one outcome.
+    single words with half a count added to each.  All unseen words are one outcome.  Seatings are
+    swept until the numbers of tables change by no more than the share ``settled`` or turn back.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -258,9 +263,14 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
         out.parent_tables += seen
         return out
 
-    totals = sums(None, 0)
-    for turn in range(sweeps):
-        totals = sums(totals, turn + 1)
+    totals, turn, moved, moving = sums(None, 0), 0, np.zeros(2), True
+    while moving:
+        turn += 1
+        new = sums(totals, turn)
+        # Numbers that keep their direction are bounded by those of words and tokens, so this ends.
+        move = np.array([new.tables.sum() - totals.tables.sum(), new.parent_tables - totals.parent_tables])
+        moving = bool(np.any((np.abs(move) > settled * np.array([totals.tables.sum(), totals.parent_tables])) & (move * moved >= 0)))
+        totals, moved = new, move
     shared = spark.sparkContext.broadcast(totals)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

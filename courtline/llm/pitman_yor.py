@@ -1,13 +1,13 @@
 """Score texts with a hierarchical Pitman-Yor model of words in context.
 
 Every context is a restaurant: its customers are the words seen there, and each of its tables sends
-one customer to the parent restaurant, which all contexts share.  A context is the class of the word
-before, by hash, so the restaurants' totals are a table of fixed size while the counts in them grow
-with the corpus.  Seatings are drawn by Gibbs sampling and predictions are averaged over draws.
+one customer to the parent restaurant, which all contexts share.  A context is the word before.
+Seatings are drawn by Gibbs sampling and predictions are averaged over draws.
 
 Tokens are dealt to tasks by word, so a task holds all counts of its words.  Tasks seat their words
-at the same time, with the totals of the sweep before.  Very frequent words are dealt by word and
-context; their totals, of which there are few, travel with those of the contexts.
+at the same time, with the totals of the sweep before.  The restaurants' totals are added up by
+context in other tasks, and each task gets back those of the contexts that it holds.  Very frequent
+words are dealt by word and context; their totals, of which there are few, go to all tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from courtline.llm.text import TEXT, add_columns, chunks, find_words, mix, space_separated
 
-CONTEXTS = 1 << 16
+#: Texts that are dealt together at most.
+MOST_TEXTS = 1 << 16
 #: A word with more than this share of all tokens is dealt to many tasks; there are at most 1,000.
 FREQUENT = 0.001
 SLICES = 64
@@ -37,7 +38,7 @@ ONE_BY_ONE = 40
 
 def pack(values: np.ndarray, kind: type) -> bytes:
     """Compressed bytes of an array; equal places of all values lie together."""
-    return zstandard.compress(values.astype(kind).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    return zstandard.compress(values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes(), 1)
 
 
 def unpack(packed: list[bytes], kind: type) -> list[np.ndarray]:
@@ -67,17 +68,16 @@ def read_tokens(column: pa.Array) -> Tokens:
     before = np.concatenate([[START], word[:-1]])
     before[last - size + 1] = START
     name = words.span_hash(words.bounds[:-1], words.bounds[1:])
-    return Tokens(word, (mix(before) % np.uint64(CONTEXTS)).astype(np.int64), np.repeat(np.arange(len(size)), size), name, size)
+    return Tokens(word, mix(before), np.repeat(np.arange(len(size)), size), name, size)
 
 
 @dataclass
 class Totals:
-    """What all tasks know of the whole corpus."""
+    """What all tasks know of the whole corpus; contexts' own totals are not here."""
 
     tokens: float = 0
     words: float = 0
-    customers: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
-    tables: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
+    tables: float = 0
     parent_tables: float = 0
     once: float = 0
     twice: float = 0
@@ -114,23 +114,49 @@ def draw_tables(count: np.ndarray, weight: np.ndarray, discount: float, draw: np
     return out
 
 
+def add_up(pieces: pa.Table) -> pa.Table:
+    """Totals of a group of contexts, for each shard in the order in which it sent its contexts."""
+    own = pieces.filter(pa.compute.greater_equal(pieces["shard"], 0))
+    contexts, customers, tables = (unpack(own[c].to_pylist(), np.uint64) for c in ("names", "x", "y"))
+    if not contexts:
+        return pieces
+    _, at = np.unique(np.concatenate(contexts), return_inverse=True)
+    cuts = np.cumsum([len(c) for c in contexts])[:-1]
+    sums = ([pack(v, np.uint64) for v in np.split(np.bincount(at, np.concatenate(values))[at], cuts)] for values in (customers, tables))
+    new = pa.table([own["shard"], own["part"], pa.nulls(len(own), pa.binary()), *(pa.array(v, pa.binary()) for v in sums)], names=own.column_names)
+    return pa.concat_tables([new, pieces.filter(pa.compute.less(pieces["shard"], 0))])
+
+
 class Shard:
     """All tokens of some words: their counts by context, and the texts they are in."""
 
-    def __init__(self, batches: Iterator[pa.RecordBatch]):
-        rows = [r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)]
+    def __init__(self, pieces: pa.Table, known: pa.Table, shards: int):
+        rows = list(zip(*(pieces.column(c).to_pylist() for c in "abcdefg"), strict=True))
         part = lambda k, kind: unpack([r[k] for r in rows], kind)
         join = lambda found, kind: np.concatenate([np.empty(0, kind), *found])
-        texts, names = part(3, np.uint16), part(4, np.uint64)
+        texts, names = part(4, np.uint16), part(5, np.uint64)
         base = np.cumsum([0, *map(len, names)])
         self.text = join([t + b for t, b in zip(texts, base, strict=False)], np.int64)
-        self.name, trained = join(names, np.uint64), join(part(5, np.uint32), np.uint32)
-        word, repeat, context = join(part(0, np.uint64), np.uint64), join(part(1, np.uint32), np.uint32), join(part(2, np.uint16), np.uint16).astype(np.int64)
+        self.name, trained = join(names, np.uint64), join(part(6, np.uint32), np.uint32)
+        word, repeat = join(part(0, np.uint64), np.uint64), join(part(1, np.uint32), np.uint32)
+        context = join([c[at] for c, at in zip(part(2, np.uint64), part(3, np.uint32), strict=True)], np.uint64)
         del rows
         self.word, number = np.unique(word, return_inverse=True)
-        cell, self.cell = np.unique(np.repeat(number, repeat) * CONTEXTS + context, return_inverse=True)
-        self.of, self.context = cell // CONTEXTS, cell % CONTEXTS
+        self.contexts, context = np.unique(context, return_inverse=True)
+        cell, self.cell = np.unique(np.repeat(number, repeat) * len(self.contexts) + context, return_inverse=True)
+        self.of, self.context = np.divmod(cell, max(1, len(self.contexts)))
         self.count = np.bincount(self.cell, trained[self.text], len(cell))
+        # Totals are added up in as many groups of contexts as there are shards.
+        group = (self.contexts % np.uint64(shards)).astype(np.int64)
+        self.grouped = np.argsort(group, kind="stable")
+        self.cuts = np.searchsorted(group[self.grouped], np.arange(shards + 1))
+        self.customers, self.tables = np.zeros(len(group)), np.zeros(len(group))
+        for g, customers, tables in zip(*(known.column(c).to_pylist() for c in ("part", "x", "y")), strict=True):
+            places = self.grouped[self.cuts[g] : self.cuts[g + 1]]
+            self.customers[places], self.tables[places] = unpack([customers, tables], np.uint64)
+
+    def by_context(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.context, values, len(self.contexts))
 
     def per_word(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.of, values, len(self.word))
@@ -148,17 +174,16 @@ class Shard:
         """Tables of each word in each context, tables in the parent, and chances of the next word."""
         draw = np.random.default_rng([seed, int(self.word[0]) if len(self.word) else 0])
         d, base = totals.discount, 1 / (totals.words + 1)
-        sent = totals.tables.sum()  # customers of the parent
         fresh = (PARENT_STRENGTH + PARENT_DISCOUNT * totals.parent_tables) * base
-        open_new = (STRENGTH + d * totals.tables)[self.context]
+        open_new = (STRENGTH + d * self.tables)[self.context]
         tables = np.minimum(self.count, 1)
         for _ in range(draws):
             customers = self.shared_with_others(tables, totals, 1)
             parent = draw_tables(customers, np.full(len(customers), fresh), PARENT_DISCOUNT, draw)
-            chance = (np.maximum(customers - PARENT_DISCOUNT * parent, 0) + fresh) / (PARENT_STRENGTH + sent)
+            chance = (np.maximum(customers - PARENT_DISCOUNT * parent, 0) + fresh) / (PARENT_STRENGTH + totals.tables)
             weight = open_new * chance[self.of]
             tables = draw_tables(self.count, weight, d, draw)
-            yield tables, parent, (np.maximum(self.count - d * tables, 0) + weight) / (STRENGTH + totals.customers[self.context])
+            yield tables, parent, (np.maximum(self.count - d * tables, 0) + weight) / (STRENGTH + self.customers[self.context])
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str = "doc_id", settled: float = 0.01, draws: int = 4, seed: int = 0) -> DataFrame:
@@ -192,8 +217,8 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, CONTEXTS):
-                for part in chunks(batch.slice(begin, CONTEXTS), TEXT):
+            for begin in range(0, batch.num_rows, MOST_TEXTS):
+                for part in chunks(batch.slice(begin, MOST_TEXTS), TEXT):
                     tokens = read_tokens(part.column(0))
                     trains = ~part.column(1).to_numpy(zero_copy_only=False)
                     # Copies of a text score the same: one stands for all that are here.
@@ -205,7 +230,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
                     word, context, text = tokens.word[here], tokens.context[here], copy[tokens.text[here]]
                     shard = word.copy()
                     many = np.isin(word, frequent)
-                    shard[many] = mix(word[many] + (context[many] % SLICES).astype(np.uint64))
+                    shard[many] = mix(word[many] + context[many] % np.uint64(SLICES))
                     shard = (shard % np.uint64(shards)).astype(np.int64)
                     order = np.lexsort((context, word, shard))
                     shard, word, context, text = shard[order], word[order], context[order], text[order]
@@ -215,68 +240,68 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
                         span = slice(cuts[s], cuts[s + 1])
                         new = np.flatnonzero(np.concatenate([[True], word[span][1:] != word[span][:-1]]))
                         used, at = np.unique(text[span], return_inverse=True)
+                        contexts, place = np.unique(context[span], return_inverse=True)
                         repeats = np.diff([*new, cuts[s + 1] - cuts[s]])
-                        arrays = (word[span][new], np.uint64), (repeats, np.uint32), (context[span], np.uint16), (at, np.uint16), (names[used], np.uint64), (trained[used], np.uint32)
+                        arrays = (word[span][new], np.uint64), (repeats, np.uint32), (contexts, np.uint64), (place, np.uint32), (at, np.uint16), (names[used], np.uint64), (trained[used], np.uint32)
                         out.append((int(s), *(pack(*a) for a in arrays)))
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), [pa.int32(), *[pa.binary()] * 6], strict=True)], ["shard", *"abcdef"])
-
-    dealt = texts.mapInArrow(deal, "shard int, a binary, b binary, c binary, d binary, e binary, f binary").repartition(shards, "shard").checkpoint()
-
-    def sums(totals: Totals | None, turn: int) -> Totals:
-        """One sweep over all restaurants; without totals every word starts with one table."""
-        shared = spark.sparkContext.broadcast(totals)
-
-        def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard, totals = Shard(batches), shared.value
-            if totals is None:
-                tables, parent = np.minimum(shard.count, 1), None
-            else:
-                for tables, parent, _ in shard.seatings(totals, 2, seed + turn):
-                    pass
-            many, count, sent = np.isin(shard.word, frequent), shard.per_word(shard.count), shard.per_word(tables)
-            once = (shard.count == 1).sum(), (shard.count == 2).sum()
-            alone = ~many & (count > 0)
-            parents = alone.sum() if parent is None else parent[alone].sum()
-            customers, at_tables = (np.bincount(shard.context, v, CONTEXTS) for v in (shard.count, tables))
-            full = np.flatnonzero(customers)
-            values = [("all", 0, count.sum(), alone.sum()), ("parent", 0, parents, 0), ("few", 0, *once)]
-            values += [("word", w, n, s) for w, n, s in zip(shard.word[many].view(np.int64).tolist(), count[many], sent[many], strict=True)]
-            kinds = [v[0] for v in values] + ["context"] * len(full)
-            columns = [np.concatenate([[v[k] for v in values], more]) for k, more in ((2, customers[full]), (3, at_tables[full]))]
-            keys = np.concatenate([np.array([v[1] for v in values], np.int64), full])
-            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys), *(pa.array(c.astype(float)) for c in columns)], ["kind", "key", "x", "y"])
-
-        out = Totals()
-        for r in dealt.mapInArrow(seat, "kind string, key long, x double, y double").groupBy("kind", "key").agg(F.sum("x").alias("x"), F.sum("y").alias("y")).collect():
-            if r["kind"] == "context":
-                out.customers[r["key"]], out.tables[r["key"]] = r["x"], r["y"]
-            elif r["kind"] == "word":
-                out.frequent[int(np.int64(r["key"]).view(np.uint64))] = (r["x"], r["y"])
-            elif r["kind"] == "all":
-                out.tokens, out.words = r["x"], r["y"]
-            elif r["kind"] == "parent":
-                out.parent_tables = r["x"]
-            else:
-                out.once, out.twice = r["x"], r["y"]
-        seen = sum(n > 0 for n, _ in out.frequent.values())
-        out.words += seen
-        out.parent_tables += seen
-        return out
-
-    totals, turn, moved, moving = sums(None, 0), 0, np.zeros(2), True
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), [pa.int32(), *[pa.binary()] * 7], strict=True)], ["shard", *"abcdefg"])
+
+    dealt = texts.mapInArrow(deal, "shard int, a binary, b binary, c binary, d binary, e binary, f binary, g binary").checkpoint()
+
+    summed = "shard int, part int, names binary, x binary, y binary"
+
+    def with_totals(known: DataFrame):
+        return dealt.groupBy("shard").cogroup(known.where("shard >= 0").groupBy("shard"))
+
+    def seat(pieces: pa.Table, known: pa.Table, totals: Totals | None, turn: int) -> pa.Table:
+        """One sweep over a shard; without totals every word starts with one table."""
+        shard = Shard(pieces, known, shards)
+        if totals is None:
+            tables, parent = np.minimum(shard.count, 1), None
+        else:
+            for tables, parent, _ in shard.seatings(totals, 2, seed + turn):
+                pass
+        many, count, sent = np.isin(shard.word, frequent), shard.per_word(shard.count), shard.per_word(tables)
+        alone = ~many & (count > 0)
+        parents = alone.sum() if parent is None else parent[alone].sum()
+        few = [count.sum(), alone.sum(), tables.sum(), parents, (shard.count == 1).sum(), (shard.count == 2).sum()]
+        number = pieces["shard"][0].as_py()
+        # A row of no shard has what all tasks must know.
+        rows = [(-1, number, pack(shard.word[many], np.uint64), pack(np.array(few), float), pack(np.concatenate([count[many], sent[many]]), float))]
+        customers, at_tables = shard.by_context(shard.count), shard.by_context(tables)
+        for g in np.flatnonzero(np.diff(shard.cuts)).tolist():
+            places = shard.grouped[shard.cuts[g] : shard.cuts[g + 1]]
+            rows.append((number, g, *(pack(v[places], np.uint64) for v in (shard.contexts, customers, at_tables))))
+        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 3]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["shard", "part", "names", "x", "y"])
+
+    def sweep(known: DataFrame, totals: Totals | None, turn: int) -> tuple[DataFrame, Totals]:
+        """The contexts' totals for each shard, and those of the corpus, after one more sweep."""
+        seated = with_totals(known).applyInArrow(lambda pieces, known: seat(pieces, known, totals, turn), summed)
+        known = seated.groupBy("part").applyInArrow(add_up, summed).checkpoint()
+        few, words = np.zeros(6), {}
+        for r in known.where("shard < 0").collect():
+            few += unpack([r["x"]], float)[0]
+            names, values = unpack([r["names"]], np.uint64)[0], unpack([r["y"]], float)[0].reshape(2, -1)
+            for w, n, t in zip(names.tolist(), *values.tolist(), strict=True):
+                words[w] = (words.get(w, (0, 0))[0] + n, words.get(w, (0, 0))[1] + t)
+        seen = sum(n > 0 for n, _ in words.values())
+        tokens, alone, tables, parents, once, twice = few.tolist()
+        return known, Totals(tokens, alone + seen, tables, parents + seen, once, twice, words)
+
+    known, totals = sweep(spark.createDataFrame([], summed), None, 0)
+    turn, moved, moving = 0, np.zeros(2), True
     while moving:
         turn += 1
-        new = sums(totals, turn)
+        known, new = sweep(known, totals, turn)
         # Numbers that keep their direction are bounded by those of words and tokens, so this ends.
-        move = np.array([new.tables.sum() - totals.tables.sum(), new.parent_tables - totals.parent_tables])
-        moving = bool(np.any((np.abs(move) > settled * np.array([totals.tables.sum(), totals.parent_tables])) & (move * moved >= 0)))
+        old = np.array([totals.tables, totals.parent_tables])
+        move = np.array([new.tables, new.parent_tables]) - old
+        moving = bool(np.any((np.abs(move) > settled * old) & (move * moved >= 0)))
         totals, moved = new, move
-    shared = spark.sparkContext.broadcast(totals)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, totals = Shard(batches), shared.value
-        if not len(shard.cell):
-            return
+    def score(pieces: pa.Table, known: pa.Table) -> pa.Table:
+        shard = Shard(pieces, known, shards)
         chance = sum(p for _, _, p in shard.seatings(totals, draws, seed)) / draws
         count = shard.shared_with_others(shard.count, totals, 0)
         base = np.log10((count + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
@@ -284,12 +309,10 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
         at = at[shard.text]
         word = shard.of[shard.cell]
         values = [np.log10(chance)[shard.cell], base[word], (count > 0)[word], (shard.word == END)[word]]
-        sums = [np.bincount(at, v, len(name)) for v in values]
-        for a in range(0, len(name), 50_000):
-            yield pa.RecordBatch.from_arrays([pa.array(name[a : a + 50_000].view(np.int64)), *(pa.array(s[a : a + 50_000]) for s in sums)], ["name", "score", "base", "known", "ends"])
+        return pa.table([pa.array(name.view(np.int64)), *(pa.array(np.bincount(at, v, len(name))) for v in values)], names=["name", "score", "base", "known", "ends"])
 
     # A text that came in several pieces of the input was scored as often as its end was seen.
-    scores = dealt.mapInArrow(score, "name long, score double, base double, known double, ends double").groupBy("name").agg(*(F.sum(c).alias(c) for c in ("score", "base", "known", "ends")))
+    scores = with_totals(known).applyInArrow(score, "name long, score double, base double, known double, ends double").groupBy("name").agg(*(F.sum(c).alias(c) for c in ("score", "base", "known", "ends")))
     named = add_columns(rows, "text", name, {"name": "long", "n_tokens": "long"}, keep=["id", "held_out"])
     return named.join(scores, "name").select(
         F.col("id").alias(id), "held_out", "n_tokens", F.round(F.col("known") / F.col("ends")).cast("long").alias("n_known"), F.lit(int(totals.tokens)).cast("long").alias("train_tokens"),

@@ -142,7 +142,7 @@ def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str
     ``text`` joins the lines that remain by blanks and is empty for a null or empty page;
     ``n_shared_lines`` counts lines shared with the neighbour and deleted.  If a page marks an
     article, its text is the main text.  Pages without a URL are each other's neighbours.  Repeated
-    pages are no help to each other: a neighbour with the same lines throughout is passed over.
+    pages are no help to each other: neighbours with the same lines throughout are passed over.
     """
     rows = pages.select(F.col(f"`{id}`").alias("id"), F.col(f"`{url}`").alias("url"), F.col(f"`{html}`").alias("html"))
 
@@ -157,17 +157,23 @@ def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str
     large = rows.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / NEIGHBOURS).alias("groups")).where("groups > 1").checkpoint()
     large = F.broadcast(large) if large.count() <= MOST_LARGE_HOSTS else large
     keyed = lines.withColumns({"host": host, "path": path, "names": F.expr("transform(lines, x -> xxhash64(x))")}).join(large, "host", "left")
-    near = Window.partitionBy("host", F.pmod(F.xxhash64("path", "id"), F.coalesce("groups", F.lit(1)))).orderBy("path", "id")
-    before, after = F.lag("names").over(near), F.lead("names").over(near)
-    paired = keyed.select("id", "url", "lines", "roles", "names", before.alias("before"), after.alias("after")).select(
-        "id", "url", "lines", "roles", "names", F.when(F.col("before").isNull() | (F.col("before") == F.col("names")), F.col("after")).otherwise(F.col("before")).alias("near")
-    )
+    group = ["host", F.pmod(F.xxhash64("path", "id"), F.coalesce("groups", F.lit(1)))]
+    up, down = Window.partitionBy(*group).orderBy("path", "id"), Window.partitionBy(*group).orderBy(F.desc("path"), F.desc("id"))
+
+    def nearest(df: DataFrame, order: Window, name: str) -> DataFrame:
+        """The last list of lines before each row that differs from the row's own."""
+        last = F.lag("names").over(order)
+        other = df.withColumn(name, F.when(last != F.col("names"), last))
+        return other.withColumn(name, F.last(name, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    both = nearest(nearest(keyed, up, "before"), down, "after")
+    paired = both.select("id", "url", "lines", "roles", "names", F.coalesce("before", "after").alias("near"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, shared = [], []
             for texts_of, roles, names, other in zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True):
-                common = common_lines(names, other) if other and other != names else set()
+                common = common_lines(names, other) if other else set()
                 main = ARTICLE if ARTICLE in roles else PAGE
                 gone = {i for i in common if roles[i] != ARTICLE}
                 texts.append(" ".join(t for i, t in enumerate(texts_of) if i not in gone and roles[i] == main))

@@ -89,13 +89,23 @@ def repeated_words(words: Words) -> np.ndarray:
     return np.cumsum(edge)[: len(words.hash)] > 0
 
 
-def fit_lines(texts: list[str], good: list[int]) -> LinearChain | None:
+def line_features(column: pa.Array) -> list[pa.Array]:
+    """Each text's line features, row by row, as bytes."""
+    lines = Lines(column)
+    values = lines.features().values
+    cuts = np.searchsorted(lines.text, np.arange(lines.texts + 1))
+    return [pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())]
+
+
+def fit_lines(features: list[bytes], good: list[int]) -> LinearChain | None:
     """Learn line labels from whole texts that people rated; None without texts of both kinds."""
-    lines = Lines(pa.array(texts, pa.large_string()))
-    label = np.array(good, np.int64)[lines.text]
+    width = Lines(pa.array([], pa.large_string())).features().values.shape[1]
+    values = np.frombuffer(b"".join(features)).reshape(-1, width)
+    size = np.array([len(f) for f in features], np.int64) // (8 * width)
+    label = np.repeat(np.array(good, np.int64), size)
     if len(np.unique(label)) < 2:
         return None
-    return fit(lines.features(), np.arange(len(label)), label, lines.limits, 2, passes=150)
+    return fit(Dense(values), np.arange(len(label)), label, np.concatenate([[0], np.cumsum(size[size > 0])]), 2, passes=150)
 
 
 def text_judge(model: LinearChain | None, least_words: int = 20, most_repeated: int = 30, content: float = 0.5):
@@ -113,7 +123,7 @@ def text_judge(model: LinearChain | None, least_words: int = 20, most_repeated:
     return judge
 
 
-def judge_texts(docs: DataFrame, ratings: DataFrame, text: str = "text", id: str = "doc_id", keep: list[str] | None = None, sample: int = 800) -> DataFrame:
+def judge_texts(docs: DataFrame, ratings: DataFrame, text: str = "text", id: str = "doc_id", keep: list[str] | None = None, sample: int = 3000) -> DataFrame:
     """Rows of ``docs`` (columns ``keep``, all by default) with counts and a verdict on their text.
 
     New columns: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept``
@@ -130,7 +140,9 @@ def judge_texts(docs: DataFrame, ratings: DataFrame, text: str = "text", id: str
     )
     # At most ``sample`` ids, so they fit any executor.
     rated = docs.select(name.alias("rated"), F.col(f"`{text}`").alias("text")).join(F.broadcast(chosen), "rated").where("text is not null")
-    rows = rated.select("text", "quality").orderBy(F.xxhash64("rated"), "text").limit(sample).collect()
-    model = fit_lines([r["text"] for r in rows], [r["quality"] for r in rows]) if rows else None
+    # Only the numbers that describe the lines leave the tasks, not the texts.
+    sampled = add_columns(rated, "text", line_features, {"lines": "binary"}, keep=["rated", "quality"])
+    rows = sampled.orderBy(F.xxhash64("rated"), "lines", "quality").limit(sample).select("lines", "quality").collect()
+    model = fit_lines([r["lines"] for r in rows], [r["quality"] for r in rows]) if rows else None
     fields = COUNTS | {"base_failed": "boolean", "kept": "boolean", "content_share": "double"}
     return add_columns(docs, text, text_judge(model), fields, keep)

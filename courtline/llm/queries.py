@@ -17,11 +17,14 @@ from courtline.llm.pitman_yor import score_texts
 from courtline.llm.similar_texts import similar_groups
 from courtline.llm.surrogates import replace_private
 from courtline.llm.token_count import count_tokens
+from courtline.llm.url_filter import filter_urls
 from courtline.session import ensure_checkpoint_dir, new_run_dir
 
 #: Weights of the mix: short texts, which the tables hold most of, get a fifth of the tokens.
 MIX_LEVELS = ["domain", "lang", "source"]
 MIX_WEIGHTS = {("short",): 1, ("long",): 4}
+#: Host, path and verdict of the rules for URLs.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 #: Environment variable with the key from which surrogates are derived; without it a fixed one is used.
 SURROGATE_KEY = "COURTLINE_SURROGATE_KEY"
 
@@ -108,3 +111,9 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def private_data_replaced(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text with surrogates for its private data."""
     return replace_private(table(spark, sf_dir, "documents"), surrogate_key()).select("doc_id", "text", "n_private")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which pages the rules for URLs allow."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return filter_urls(table(spark, sf_dir, "pages").select("page_id", "url"), rules).drop("url")

@@ -24,18 +24,20 @@ def scan_season_games(pages: DataFrame) -> DataFrame:
     )
 
 
-# Text accepted as a number: an optional sign and digits, with an optional
-# fraction for decimal columns, once surrounding blanks are trimmed.
-_WHOLE = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Text accepted as a number once surrounding blanks are trimmed: an optional
+# sign and digits; for decimal columns also a fraction and an exponent.
+_WHOLE = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _typed(value, dtype: str):
     if dtype == "string":
         return value
     text = F.trim(value)
-    pattern = _DECIMAL if dtype == "double" else _WHOLE
-    return F.when(text.rlike(pattern), text.try_cast(dtype))
+    if dtype != "double":
+        return F.when(text.rlike(_WHOLE), text.try_cast(dtype))
+    number = text.try_cast(dtype)
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def decode_team_games(rows: DataFrame) -> DataFrame:

@@ -13,11 +13,19 @@ from courtline.schemas import CLUTCH_COLUMNS
 from courtline.sources.landed import (
     read_box_scores, read_game_documents, read_live_snapshots, read_season_pages,
 )
-from courtline.storage import child, output_dir, write_table
+from courtline.storage import PartTable, child, output_dir, write_table
 from courtline.plans.shared_sql import (
     CLUTCH, LISTING_CTES, ARCHIVE_CTES, POSSESSION_SIDE, RATING, SCORE_SEASON, TRAIN_SEASON, with_ctes,
 )
 
+
+# The stored clutch table of all seasons.
+CLUTCH_TABLE = (
+    "season_label string, game_id string, action_pos int, season string, event_team int, possession_team int, "
+    "home_win int, team_id bigint, player_id bigint, player_name string, period int, pc_time int, event_num int, "
+    "event_msg_type string, event_msg_action_type string, away_score int, home_score int, total_score int, score_margin int")
+
+
 def build_clutch_events(spark: SparkSession, data_dir: str, season_label: str = DEFAULT_SEASON,
                         docs: DataFrame | None = None, **thresholds) -> DataFrame:
     """The clutch table of one season, as a lazy plan.
@@ -33,7 +41,7 @@ def build_clutch_events(spark: SparkSession, data_dir: str, season_label: str =
 
 
 def build_clutch_events_by_season(spark: SparkSession, data_dir: str, season_labels=None,
-                                  with_rule: bool = False, **thresholds) -> DataFrame:
+                                  with_rule: bool = False, docs: DataFrame | None = None, **thresholds) -> DataFrame:
     """The clutch tables of many seasons in one plan, keyed by ``season_label``.
 
     The documents are scanned, de-duplicated and windowed once; each play
@@ -41,8 +49,8 @@ def build_clutch_events_by_season(spark: SparkSession, data_dir: str, season_lab
     """
     listing = all_listings(spark, data_dir, season_labels)
     outcomes = list_ops.team_game_outcomes(listing)
-    docs = ops.listed_documents(read_game_documents(spark, data_dir), listing)
-    actions = ops.scan_game_actions(docs, fields=ops.CLUTCH_FIELDS)
+    docs = docs if docs is not None else read_game_documents(spark, data_dir)
+    actions = ops.scan_game_actions(ops.listed_documents(docs, listing), fields=ops.CLUTCH_FIELDS)
     return ops.clutch_plays(actions, outcomes, carry=("season_label",), with_rule=with_rule, **thresholds)
 
 
@@ -296,41 +304,43 @@ SELECT season_label, player_id, player_name, games, 2 * field_goals_made + three
   * EXCLUDE (season_label, player_id, player_name, games) FROM counted"""
 
 
-def refresh_clutch_events(spark: SparkSession, data_dir: str, stored: DataFrame, since,
-                          season_label: str = DEFAULT_SEASON, out_dir: str | None = None) -> DataFrame:
-    """Bring a stored clutch table up to date with documents landed after ``since``.
+def stored_clutch_table(spark: SparkSession, path: str) -> PartTable:
+    """The clutch plays of all seasons under ``path``, in parts by season label."""
+    return PartTable(spark, path, CLUTCH_TABLE)
 
-    ``stored`` is the clutch table as last built (columns of
-    ``build_clutch_events``) and ``since`` the landing time it covers.  The
-    games that any later document touches are rebuilt from all their
-    documents (the latest wins) and replace those games' rows as a whole;
-    other games keep their stored rows.  The merge is idempotent: applying
-    the same documents again changes nothing.  The result is written once
-    and read back, so the next refresh starts from files, not lineage.
-    """
-    out = output_dir(spark, out_dir, "refresh_clutch_events")
-    changes = read_game_documents(spark, data_dir).where(F.col("fetched_at") > F.lit(since))
-    merged = merge_relanded_games(spark, data_dir, season_label, stored, changes)
-    return write_table(merged, child(out, "merged"), ["season"])
 
+def load_clutch_table(spark: SparkSession, data_dir: str, path: str, docs: DataFrame | None = None) -> PartTable:
+    """Store the clutch plays of all listed seasons, from ``docs`` or all landed documents."""
+    stored, clutch = stored_clutch_table(spark, path), build_clutch_events_by_season(spark, data_dir, docs=docs)
+    labels = [r[0] for r in read_season_pages(spark, data_dir).select("season_label").distinct().collect()]
+    stored.replace(clutch.select(*stored.read([]).columns), F.col("season_label"), labels)
+    return stored
 
-def merge_relanded_games(spark: SparkSession, data_dir: str, season_label: str,
-                         stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored clutch rows with every game touched by ``changes`` rebuilt.
 
-    Rebuilt games use all landed documents of those games, so the result
-    equals a full rebuild; the untouched games keep their stored rows.
+def refresh_clutch_events(spark: SparkSession, data_dir: str, path: str, since) -> DataFrame:
+    """Bring the stored clutch table under ``path`` up to date with documents landed after ``since``.
+
+    The games that any later document touches are rebuilt from all their
+    documents (the latest wins) and replace those games' rows as a whole.
+    Only the seasons that list such a game are read and written again; the
+    files of other seasons stay as they are.  Applying the same documents
+    again changes no row.  Returns the plays of all seasons.
     """
-    touched = changes.where(F.col("game.gameId").isNotNull()).select("game_id").distinct()
-    docs = read_game_documents(spark, data_dir).join(touched, "game_id", "left_semi")
-    rebuilt = build_clutch_events(spark, data_dir, season_label, docs=docs)
-    kept = stored.join(touched, "game_id", "left_anti")
-    return kept.unionByName(rebuilt.select(*stored.columns))
+    stored = stored_clutch_table(spark, path)
+    docs = read_game_documents(spark, data_dir)
+    touched = docs.where((F.col("fetched_at") > F.lit(since)) & F.col("game.gameId").isNotNull()).select("game_id").distinct()
+    listed = all_listings(spark, data_dir).join(touched, "game_id", "left_semi")
+    labels = [r[0] for r in listed.select("season_label").distinct().collect()]
+    if labels:
+        rebuilt = build_clutch_events_by_season(spark, data_dir, labels, docs=docs.join(touched, "game_id", "left_semi"))
+        kept = stored.read(labels).join(touched, "game_id", "left_anti")
+        stored.replace(kept.unionByName(rebuilt), F.col("season_label"), labels)
+    return stored.read()
 
 
 __all__ = [
     "CLUTCH_COLUMNS", "append_plays", "build_clutch_events", "build_clutch_events_by_season",
     "clutch_event_mix", "clutch_events", "clutch_events_all_seasons", "game_timeline",
-    "merge_relanded_games", "player_games_approx", "possession_rule_coverage", "refresh_clutch_events",
-    "season_clutch_summary", "season_game_coverage",
+    "load_clutch_table", "player_games_approx", "possession_rule_coverage", "refresh_clutch_events",
+    "season_clutch_summary", "season_game_coverage", "stored_clutch_table",
 ]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from courtline.operators import live as ops
 from courtline.session import new_run_dir
 from courtline.sources.landed import read_box_scores, read_live_snapshots
-from courtline.sources.messages import MESSAGE_SCHEMA, decode_events
 from courtline.storage import write_table
 from courtline.plans.shared_sql import LIVE, LIVE_EVENT_COLUMNS, whole_number
 
@@ -143,16 +142,18 @@ GROUP BY game_id, action_number"""
 def live_events(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming job over the landed snapshots until they are used up,
-    then return the published events decoded from the message files."""
-    from courtline.streaming.live_events import published_messages, start_live_events
+    then return the valid events decoded from the message files.
+
+    The rows are the same whatever order the polls landed in.
+    """
+    from courtline.streaming.live_events import published_events, start_live_events
 
     out = out_dir or new_run_dir(spark, "live_events")
     query = start_live_events(spark, data_dir, os.path.join(out, "messages"),
                               os.path.join(out, "checkpoint"), available_now=True,
                               max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    messages = published_messages(spark, os.path.join(out, "messages"), MESSAGE_SCHEMA)
-    return decode_events(messages).drop("topic", "is_bad")
+    return published_events(spark, os.path.join(out, "messages"))
 
 
 LIVE_EVENTS_SQL = f"""{LIVE}

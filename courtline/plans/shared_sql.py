@@ -22,8 +22,9 @@ def whole_number(x: str, dtype: str = "INTEGER") -> str:
 
 
 def decimal_number(x: str) -> str:
-    return (f"(CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
-            f"THEN TRY_CAST(trim({x}) AS DOUBLE) END)")
+    """Text read as a decimal number: optional sign, digits, fraction and exponent; null if infinite."""
+    return (f"(CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+            f"AND isfinite(TRY_CAST(trim({x}) AS DOUBLE)) THEN TRY_CAST(trim({x}) AS DOUBLE) END)")
 
 
 def clock_seconds(x: str) -> str:

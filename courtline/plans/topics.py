@@ -1,22 +1,39 @@
-"""Live event topics landed as tables: current events, rejects and scoring by time.
-
-A checkpointed stream decodes every message once and appends it to the table of
-landed messages.  The other tables are worked out from that table, so they are the
-same however messages were split into micro-batches or in what order they arrived.
-Run the stream again, or leave it running, and read the tables anew to keep them current.
+"""Live event topics landed as tables that are kept current while games run.
+
+A checkpointed stream decodes every message once.  What matters of a game's messages is
+stored per action: the first and the last one sent, and the offsets of all.  Each
+micro-batch merges its messages into these rows and works out the scoring windows and
+message counts anew, but only in the parts of the tables that hold its games; all other
+files stay as they are and aren't read.  First and last go by offset, so the tables are the
+same however messages were split into micro-batches, in what order they arrived, and how
+often they were delivered.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.live import TOPIC_SUFFIX
 from courtline.schemas import LIVE_EVENT, LIVE_EVENT_COLUMNS, TOPIC_MESSAGES
 from courtline.sources.landed import stream_path
-from courtline.storage import child, output_dir, write_table
+from courtline.storage import PartTable, child, hashed_part, output_dir, write_once
+
+_EVENT = LIVE_EVENT.simpleString()
+# The tables under the output folder, all in parts by topic.
+TABLES = {
+    "actions": f"topic string, action_number int, first struct<offset:bigint,published_at:timestamp,event:{_EVENT}>, "
+               f"last struct<offset:bigint,event:{_EVENT}>, offsets array<bigint>",
+    "quarantine": "topic string, offset bigint, value string",
+    "message_counts": "topic string, messages bigint, bad_messages bigint",
+    "windows": "topic string, game_id string, window_start timestamp, events bigint, score_home int, score_away int, "
+               "home_points int, away_points int",
+}
+DECODED = f"topic string, offset bigint, published_at timestamp, event {_EVENT}, bad_value string"
+
+
+def topic_tables(spark: SparkSession, out: str) -> dict[str, PartTable]:
+    return {name: PartTable(spark, child(out, name), schema) for name, schema in TABLES.items()}
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -40,72 +57,99 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def land_messages(spark: SparkSession, data_dir: str, out: str, available_now: bool = True) -> DataFrame:
-    """Append new messages to the table of landed messages under ``out`` and return it.
-
-    The checkpoint beside the table holds what was read, so a stopped run goes on where it
-    was.  A message that a topic delivered twice counts once.
-    """
-    messages = spark.readStream.schema(TOPIC_MESSAGES).parquet(stream_path(data_dir, "topic_messages"))
-    writer = decode_messages(messages).writeStream.format("parquet").option("checkpointLocation", child(out, "checkpoint"))
-    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")) \
-        .start(child(out, "messages"))
-    query.awaitTermination()
-    return landed_messages(spark, out)
-
-
-def landed_messages(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(child(out, "messages")).dropDuplicates(["topic", "offset"])
+def merge_actions(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """Stored actions with new good messages merged in; repeated ones change nothing."""
+    new = messages.where("event is not null").select(
+        "topic", "event.action_number", F.struct("offset", "published_at", "event").alias("first"),
+        F.struct("offset", "event").alias("last"), F.array("offset").alias("offsets"))
+    return stored.unionByName(new).groupBy("topic", "action_number").agg(
+        F.min_by("first", "first.offset").alias("first"), F.max_by("last", "last.offset").alias("last"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("offsets")))).alias("offsets"))
 
 
-def current_events(landed: DataFrame) -> DataFrame:
-    """One row per game and action, as last sent, with its first publishing time and its sends."""
-    good = landed.where("event is not null")
-    return good.groupBy("event.game_id", "event.action_number").agg(
-        F.max_by("event", "offset").alias("last"),
-        F.min_by("published_at", "offset").alias("first_published_at"),
-        F.count(F.lit(1)).alias("sends"),
-    ).select(*[f"last.{c}" for c in LIVE_EVENT_COLUMNS], "first_published_at", "sends")
+def count_messages(actions: DataFrame, quarantine: DataFrame) -> DataFrame:
+    good = actions.select("topic", F.size("offsets").alias("messages"), F.lit(0).alias("bad"))
+    bad = quarantine.select("topic", F.lit(1).alias("messages"), F.lit(1).alias("bad"))
+    return good.unionByName(bad).groupBy("topic").agg(F.sum("messages").alias("messages"), F.sum("bad").alias("bad_messages"))
 
 
-def land_live_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land all live topics as one table of current events.
-
-    Writes the messages that could not be decoded to ``quarantine`` and their number per
-    topic to ``message_counts``.  Give the same ``out_dir`` to go on from an earlier run;
-    each run writes its tables to a new folder in it.
-    """
-    out = output_dir(spark, out_dir, "land_live_topics")
-    landed = land_messages(spark, data_dir, out)
-    run = child(out, f"tables-{uuid.uuid4().hex}")
-    write_table(landed.where("event is null").select("topic", "offset", F.col("bad_value").alias("value")), child(run, "quarantine"))
-    counts = landed.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("event").isNull()).alias("bad_messages"))
-    write_table(counts, child(run, "message_counts"))
-    return write_table(current_events(landed), child(run, "events"))
-
-
-def scoring_windows(landed: DataFrame, length: str = "5 minutes") -> DataFrame:
+def scoring_windows(actions: DataFrame, length: str = "5 minutes") -> DataFrame:
     """Events, scores and points of both sides per game and window of publishing time.
 
     An event counts once, when it was first sent.  Only a game's windows, not its events,
     are put in order in one task.
     """
-    first = landed.where("event is not null").groupBy("event.game_id", "event.action_number").agg(
-        F.min_by(F.struct("published_at", "event.score_home", "event.score_away"), "offset").alias("e"))
-    scored = F.col("e.score_home").isNotNull() & F.col("e.score_away").isNotNull()
-    windows = first.groupBy("game_id", F.window("e.published_at", length).alias("w")).agg(
+    home, away = F.col("first.event.score_home"), F.col("first.event.score_away")
+    windows = actions.groupBy("topic", F.col("first.event.game_id").alias("game_id"), F.window("first.published_at", length).alias("w")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.max_by("e", F.when(scored, F.col("action_number"))).alias("last"),
-    ).select("game_id", F.col("w.start").alias("window_start"), "events", "last.score_home", "last.score_away")
+        F.max_by(F.struct(home.alias("score_home"), away.alias("score_away")), F.when(home.isNotNull() & away.isNotNull(), F.col("action_number"))).alias("last"),
+    ).select("topic", "game_id", F.col("w.start").alias("window_start"), "events", "last.score_home", "last.score_away")
     earlier = Window.partitionBy("game_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
     points = [(F.col(f"score_{side}") - F.coalesce(F.last(f"score_{side}", ignorenulls=True).over(earlier), F.lit(0))).alias(f"{side}_points")
               for side in ("home", "away")]
     return windows.select("*", *points)
 
 
+def update_tables(tables: dict[str, PartTable], messages: DataFrame, version: int) -> None:
+    """Merge decoded messages into the tables' parts that hold their topics.
+
+    A version that was written to its end stays, so a repeated micro-batch changes nothing.
+    """
+    part = hashed_part("topic")
+    parts = [r[0] for r in messages.select(part).distinct().collect()]
+
+    def replace(name: str, rows: DataFrame) -> DataFrame:
+        tables[name].replace(rows, part, parts, version)
+        return tables[name].read(parts, before=version + 1)
+
+    bad = messages.where("event is null").select("topic", "offset", F.col("bad_value").alias("value"))
+    actions = replace("actions", merge_actions(tables["actions"].read(parts, before=version), messages))
+    quarantine = replace("quarantine", tables["quarantine"].read(parts, before=version).unionByName(bad).dropDuplicates(["topic", "offset"]))
+    replace("message_counts", count_messages(actions, quarantine))
+    replace("windows", scoring_windows(actions))
+
+
+def start_topic_tables(spark: SparkSession, data_dir: str, out: str, available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the query that keeps the tables under ``out`` current; returns the ``StreamingQuery``.
+
+    The checkpoint beside them holds what was read, so a stopped query goes on where it was.
+    """
+    reader = spark.readStream.schema(TOPIC_MESSAGES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    tables = topic_tables(spark, out)
+
+    def update(messages: DataFrame, batch_id: int) -> None:
+        decoded = write_once(decode_messages(messages), child(out, f"decoded/batch_id={batch_id}"))
+        update_tables(tables, spark.read.schema(DECODED).parquet(decoded), batch_id)
+
+    writer = reader.parquet(stream_path(data_dir, "topic_messages")).writeStream.foreachBatch(update).option("checkpointLocation", child(out, "checkpoint"))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def land_live_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land all live topics as one table of current events.
+
+    Messages that could not be decoded are in ``quarantine`` and their number per topic in
+    ``message_counts`` beside it.  Give the same ``out_dir`` to go on from an earlier run, which
+    then reads new messages and the stored rows of their games only.
+    """
+    out = output_dir(spark, out_dir, "live_topics")
+    start_topic_tables(spark, data_dir, out).awaitTermination()
+    return topic_tables(spark, out)["actions"].read().select(
+        *[f"last.event.{c}" for c in LIVE_EVENT_COLUMNS], F.col("first.published_at").alias("first_published_at"),
+        F.size("offsets").cast("bigint").alias("sends"))
+
+
 def live_scoring_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The flow of each live game in windows of five minutes, from the messages landed so far."""
-    return scoring_windows(land_messages(spark, data_dir, output_dir(spark, out_dir, "live_scoring_windows")))
+    """The flow of each live game in windows of five minutes.
+
+    Shares its tables with ``land_live_topics``; while ``start_topic_tables`` runs, the stored
+    windows can be read at any time and are as current as its last micro-batch.
+    """
+    out = output_dir(spark, out_dir, "live_topics")
+    start_topic_tables(spark, data_dir, out).awaitTermination()
+    return topic_tables(spark, out)["windows"].read().drop("topic")
 
 
 _GOOD_MESSAGES = """

@@ -3,44 +3,49 @@ stream of new, normalised events out, published per game.
 
 One streaming query serves every polled game.  Snapshots are read as a
 file stream with an explicit schema, and each micro-batch is handled by
-``foreachBatch`` with the same distributed operators as the batch job:
-
-1. the per-poll maximum action number is read from the pruned
-   ``actionNumber`` leaf, and a two-level running maximum over polls gives
-   each poll the largest number shown before it, so no task ever holds a
-   whole game's rows, however many polls one game has;
-2. each game's high-water mark from earlier micro-batches comes from a
-   marks table (one row per game) and raises that prior;
-3. actions above both their poll's prior and the earlier actions of their
-   poll are kept, get their game's home team from the static box scores
-   (a game without a usable box score emits nothing) and become the
-   16-column event and its message envelope;
-4. the new marks are written as the next version of the marks table.
-
-Every write of a micro-batch is keyed by its batch id and skipped when a
-replay finds it finished, so a restarted query never republishes a
-batch and nothing already written is removed.  Results do not depend on
-how polls are split into micro-batches as long as a game's polls arrive in
-order.
+``foreachBatch`` with the same distributed operators as the batch job.
+
+Polls may land in any order.  The job keeps, per game, the actions it has
+emitted and the poll each came from.  These are all that matters of a
+game's past: an action that was dropped because of an earlier one stays
+dropped whatever lands later, and the emitted numbers are the steps of the
+running maximum over polls.  So the high-water mark over the emitted
+actions and the new polls together gives what a batch run over all polls
+would give, and the difference from what was emitted is published:
+
+* a new action, or one that an earlier poll now shows first, is sent as an
+  event; the last event sent for an action is the valid one;
+* an action that no longer counts, as an earlier poll held a higher
+  number, is withdrawn by a message that says so.
+
+Polls that land in order never withdraw anything.
+
+The emitted actions are stored in parts by game; a micro-batch reads and
+replaces the parts of its own games only.  Every write of a micro-batch is
+keyed by its batch id and skipped when a replay finds it finished, so a
+restarted query never republishes a batch and removes nothing.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.live import (
-    POLL_BLOCK, attach_home_team, contributing_polls, event_envelope, game_teams, keep_new_actions, normalize_live_actions,
-    poll_maxima, prior_poll_maxima, scan_live_actions,
+    POLL_BLOCK, TOPIC_SUFFIX, attach_home_team, contributing_polls, event_envelope, game_teams, keep_new_actions,
+    normalize_live_actions, poll_maxima, prior_poll_maxima, scan_live_actions,
 )
-from courtline.schemas import LIVE_SNAPSHOTS
+from courtline.schemas import LIVE_EVENT, LIVE_SNAPSHOTS
 from courtline.sources.landed import BOX_SCORES, LIVE_SNAPSHOTS as SNAPSHOTS_TABLE
 from courtline.sources.landed import read_table, stream_path
+from courtline.sources.messages import decode_events
+from courtline.storage import PartTable, finished_write, found_paths, hashed_part, write_once
 
 BATCH = "batch_id"
+EMITTED = "game_id string, poll_seq bigint, action_pos int, action_number int"
+SENT = f"{EMITTED}, withdrawn boolean, topic string, key string, value string, {BATCH} bigint"
 
 
 def live_snapshot_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,108 +55,78 @@ def live_snapshot_stream(spark: SparkSession, data_dir: str, max_files_per_trigg
     return reader.parquet(stream_path(data_dir, SNAPSHOTS_TABLE))
 
 
-def _version(path: str, batch_id: int) -> str:
-    return os.path.join(path, f"{BATCH}={batch_id}")
+def event_changes(snapshots: DataFrame, teams: DataFrame, emitted: DataFrame, block: int = POLL_BLOCK) -> DataFrame:
+    """Messages that bring the emitted actions up to date with new polls.
 
-
-def finished_write(spark: SparkSession, folder: str) -> str | None:
-    """The attempt below ``folder`` that was written to its end, if any.
-
-    Spark marks a finished write by ``_SUCCESS``; an attempt that a crash
-    cut off has none and is passed over, never removed.
+    ``emitted`` (``game_id``, ``poll_seq``, ``action_pos``, ``action_number``)
+    holds the actions emitted so far for at least the games in
+    ``snapshots``.  Games without a usable box score emit nothing and leave
+    no trace.  Polls that were seen before, and polls with nothing above the
+    earlier ones, are never exploded.
     """
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/attempt=*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return found[0].getPath().getParent().toString() if found else None
-
-
-def write_once(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
-    """Write a micro-batch's rows unless an earlier attempt finished."""
-    if finished_write(df.sparkSession, folder) is None:
-        df.write.format(fmt).save(f"{folder}/attempt={uuid.uuid4().hex}")
-
-
-def published_messages(spark: SparkSession, sink_path: str, schema) -> DataFrame:
-    """The messages of all finished micro-batches of a file sink."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{sink_path}/{BATCH}=*")
-    batches = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    done = [finished_write(spark, b.getPath().toString()) for b in batches]
-    done = [d for d in done if d]
-    return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
-
-
-def previous_marks(spark: SparkSession, marks_path: str, batch_id: int) -> DataFrame | None:
-    """Per-game marks as written by the micro-batch before ``batch_id``.
+    poll = ["game_id", "poll_seq"]
+    snapshots = snapshots.join(teams.select("game_id"), "game_id", "left_semi").join(emitted.select(*poll).distinct(), poll, "left_anti")
+    maxima = poll_maxima(snapshots)
+    known = emitted.groupBy(*poll).agg(F.max("action_number").alias("poll_max"))
+    prior = prior_poll_maxima(maxima.unionByName(known), block)
+    new = attach_home_team(scan_live_actions(contributing_polls(snapshots, maxima, prior)), teams)
+    kept = keep_new_actions(emitted.withColumn("old", F.lit(True)).unionByName(new.withColumn("old", F.lit(False)), allowMissingColumns=True), prior)
+    events = event_envelope(normalize_live_actions(kept.where("not old")), keep=(*poll, "action_pos", "action_number"))
+    withdrawn = emitted.join(kept.select("game_id", "action_number"), ["game_id", "action_number"], "left_anti")
+    notice = F.to_json(F.struct("game_id", "action_number", F.lit(True).alias("withdrawn")))
+    withdrawn = withdrawn.select("*", F.concat("game_id", F.lit(TOPIC_SUFFIX)).alias("topic"), F.col("game_id").alias("key"), notice.alias("value"))
+    return events.withColumn("withdrawn", F.lit(False)).unionByName(withdrawn.withColumn("withdrawn", F.lit(True)))
+
+
+def micro_batch_publisher(spark: SparkSession, teams: DataFrame, sink_path: str, emitted_path: str,
+                          sink_format: str = "parquet", sink_options: dict | None = None, block: int = POLL_BLOCK):
+    """The ``foreachBatch`` function: one micro-batch of snapshots to
+    published messages and the next version of the emitted actions.
 
-    Executed micro-batches have consecutive ids and each commits before the
-    next starts, so the previous version is read directly by its folder
-    (no listing of older versions).  A missing version is an error: going
-    on without it would publish whole games again.
+    The messages are always written to ``sink_path`` first; a message bus is
+    sent what lies there, so a repeated batch sends the same messages.
     """
-    if batch_id == 0:
-        return None
-    folder = finished_write(spark, _version(marks_path, batch_id - 1))
-    if folder is None:
-        raise RuntimeError(f"no finished marks of micro-batch {batch_id - 1} under {marks_path}")
-    return spark.read.schema("game_id string, mark int").parquet(folder)
-
+    table = PartTable(spark, emitted_path, EMITTED)
 
-def new_events_of_batch(snapshots: DataFrame, teams: DataFrame, marks: DataFrame | None,
-                        block: int = POLL_BLOCK) -> tuple[DataFrame, DataFrame]:
-    """Kept, normalised events of one micro-batch and the games' new marks.
-
-    ``marks`` (``game_id``, ``mark``) holds each game's largest action
-    number of earlier micro-batches, or is ``None`` before the first.
-    """
-    # Games without a usable box score neither emit nor advance their mark.
-    snapshots = snapshots.join(teams.select("game_id"), "game_id", "left_semi")
-    maxima = poll_maxima(snapshots)
-    prior = prior_poll_maxima(maxima, block)
-    batch_marks = maxima.groupBy("game_id").agg(F.max("poll_max").alias("mark"))
-    if marks is not None:
-        # One row per game on both sides: the join and the union stay as
-        # small as the number of games.
-        prior = prior.join(marks, "game_id", "left").select(
-            "game_id", "poll_seq", F.greatest("prior_polls_max", "mark").alias("prior_polls_max"))
-        batch_marks = batch_marks.unionByName(marks).groupBy("game_id").agg(F.max("mark").alias("mark"))
-    kept = keep_new_actions(scan_live_actions(contributing_polls(snapshots, maxima, prior)), prior)
-    events = normalize_live_actions(attach_home_team(kept, teams), keep=())
-    return events, batch_marks
-
-
-def micro_batch_publisher(spark: SparkSession, teams: DataFrame, sink_path: str | None, marks_path: str,
-                          sink_format: str, sink_options: dict, block: int):
-    """The ``foreachBatch`` function: one micro-batch of snapshots to
-    published events and the next version of the marks."""
     def publish(snapshots: DataFrame, batch_id: int) -> None:
-        marks = previous_marks(spark, marks_path, batch_id)
-        events, new_marks = new_events_of_batch(snapshots, teams, marks, block)
-        if sink_format == "kafka":
-            writer = event_envelope(events, keep=()).write.format("kafka")
-            for k, v in sink_options.items():
-                writer = writer.option(k, v)
-            writer.save()
-        else:
-            write_once(event_envelope(events), _version(sink_path, batch_id), sink_format)
-        write_once(new_marks, _version(marks_path, batch_id))
+        if batch_id and batch_id - 1 not in table.versions():
+            raise RuntimeError(f"no emitted actions of micro-batch {batch_id - 1} under {emitted_path}")
+        parts = [r[0] for r in snapshots.select(hashed_part("game_id")).distinct().collect()]
+        emitted = table.read(parts, before=batch_id)
+        changes = event_changes(snapshots, teams, emitted, block).withColumn(BATCH, F.lit(batch_id))
+        sent = spark.read.schema(SENT).parquet(write_once(changes, os.path.join(sink_path, f"{BATCH}={batch_id}")))
+        if sink_format != "parquet":
+            sent.select("topic", "key", "value").write.format(sink_format).options(**(sink_options or {})).save()
+        changed = emitted.join(sent, ["game_id", "action_number"], "left_anti")
+        now = changed.unionByName(sent.where("not withdrawn").select(*emitted.columns))
+        table.replace(now, hashed_part("game_id"), parts, version=batch_id)
     return publish
 
 
-def start_live_events(spark: SparkSession, data_dir: str, sink_path: str | None, checkpoint: str,
+def published_events(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The valid events of all finished micro-batches: the last one sent for
+    each action, unless it was withdrawn."""
+    done = [d for batch in found_paths(spark, f"{sink_path}/{BATCH}=*") if (d := finished_write(spark, batch))]
+    if not done:
+        return spark.createDataFrame([], LIVE_EVENT)
+    sent = spark.read.schema(SENT).parquet(*done)
+    last = sent.groupBy("game_id", "action_number").agg(F.max_by(F.struct("topic", "value", "withdrawn"), BATCH).alias("m"))
+    return decode_events(last.where("not m.withdrawn").select("m.topic", "m.value")).drop("topic", "is_bad")
+
+
+def start_live_events(spark: SparkSession, data_dir: str, sink_path: str, checkpoint: str,
                       sink_format: str = "parquet", available_now: bool = True,
                       max_files_per_trigger: int | None = None, sink_options: dict | None = None,
                       block: int = POLL_BLOCK):
     """Start the live-event query; returns the ``StreamingQuery``.
 
-    The sink receives ``topic``, ``key`` and ``value`` (plus ``game_id``,
-    ``action_number`` and the batch id for file sinks, partitioned by batch
-    id).  ``sink_format="kafka"`` publishes to the per-game topics
-    (at-least-once); the file sink is written once per batch.  The marks
-    table lives beside the checkpoint.
+    ``sink_path`` receives the messages (``topic``, ``key`` and ``value``, with
+    the action each is about), one folder per micro-batch.
+    ``sink_format="kafka"`` also publishes them to the per-game topics
+    (at-least-once).  The emitted actions lie beside the checkpoint.
     """
     teams = game_teams(read_table(spark, data_dir, BOX_SCORES))
-    marks_path = os.path.join(checkpoint, "marks")
-    publish = micro_batch_publisher(spark, teams, sink_path, marks_path, sink_format, sink_options or {}, block)
+    publish = micro_batch_publisher(spark, teams, sink_path, os.path.join(checkpoint, "emitted"), sink_format, sink_options, block)
     writer = live_snapshot_stream(spark, data_dir, max_files_per_trigger).writeStream \
         .option("checkpointLocation", os.path.join(checkpoint, "stream")).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")

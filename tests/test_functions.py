@@ -7,6 +7,7 @@ from courtline.functions import (
 )
 from courtline.functions.events import is_assist, is_block, is_steal
 from courtline.operators import listings, live, plays
+from courtline.schemas import TEAM_GAME_COLUMNS
 
 
 def _one(spark, values, dtype, expr):
@@ -28,6 +29,22 @@ def test_clock_seconds_overflow_is_null(spark):
 def test_parse_score(spark):
     assert _one(spark, ["0", " 7 ", "7.0", "abc", "", None, "+3", "-2", "1_0", "104.0"], "string",
                 parse_score) == [0, 7, None, None, None, None, 3, -2, None, None]
+    assert _one(spark, ["7\n", "\n7", "99999999999"], "string", parse_score) == [None] * 3
+
+
+def test_listing_numbers(spark):
+    """Decimal columns take numbers as JSON writes them; whole columns only a sign and digits."""
+    texts = {"1.5e-1": (0.15, None), "2E2": (200.0, None), " +0.5 ": (0.5, None), "7": (7.0, 7), "-3": (-3.0, -3), "12345678901": (12345678901.0, None)}
+    texts |= dict.fromkeys([".5", "5.", "1e", "e5", "1e999", "NaN", "Infinity", "1_0", "7\n", "", None], (None, None))
+    at = [name for name, _ in TEAM_GAME_COLUMNS].index
+    rows = []
+    for i, text in enumerate(texts):
+        row = [None] * len(TEAM_GAME_COLUMNS)
+        row[at("fg_pct")] = row[at("points")] = text
+        rows.append((i, row))
+    rows.append((99, ["short"]))
+    decoded = listings.decode_team_games(spark.createDataFrame(rows, "i int, row array<string>")).orderBy("i").collect()
+    assert [(r.fg_pct, r.points) for r in decoded] == list(texts.values())
 
 
 def test_season_code(spark):

@@ -14,7 +14,8 @@ from courtline import schemas
 from courtline.operators import live
 from courtline.plans import live as live_jobs
 from courtline.sources.messages import decode_events
-from courtline.streaming.live_events import start_live_events
+from courtline.storage import finished_write
+from courtline.streaming.live_events import EMITTED, event_changes, micro_batch_publisher, published_events, start_live_events
 
 
 def _snapshots(spark, polls):
@@ -79,33 +80,46 @@ def split_feed(spark, data_root, scratch_dir):
 
 
 def _stream_rows(spark, out):
-    from courtline.sources.messages import MESSAGE_SCHEMA
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(out)
-    return sorted(tuple(r) for r in decode_events(messages).drop("topic", "is_bad").collect())
+    return sorted(tuple(r) for r in published_events(spark, out).collect())
 
 
-def test_stream_equals_batch_across_restart(spark, split_feed, scratch_dir):
+def test_stream_equals_batch_in_any_landing_order(spark, split_feed, scratch_dir):
+    """The last polls land first, the first ones after a restart."""
     src, feed, staged = split_feed
     batch = sorted(tuple(r) for r in live_jobs.batch_live_events(spark, src).collect())
     out, ck = os.path.join(scratch_dir, "messages"), os.path.join(scratch_dir, "checkpoint")
     target = os.path.join(feed, "live_snapshots.parquet")
-    shutil.copy(staged[0], os.path.join(target, "a.parquet"))
+    shutil.copy(staged[2], os.path.join(target, "a.parquet"))
     start_live_events(spark, feed, out, ck, max_files_per_trigger=1).awaitTermination()
-    first = _stream_rows(spark, out)
-    assert 0 < len(first) < len(batch)
-    # Restart from the checkpoint with the later polls landed; one file per
-    # micro-batch.
-    # The file source takes new files in modification-time order, so the
-    # later polls are landed with a later time.
-    landed = os.path.getmtime(os.path.join(target, "a.parquet"))
-    for i, name in enumerate(("b.parquet", "c.parquet"), start=1):
+    assert 0 < len(_stream_rows(spark, out)) and _stream_rows(spark, out) != batch
+    for i, name in enumerate(("b.parquet", "c.parquet")):
         shutil.copy(staged[i], os.path.join(target, name))
-        os.utime(os.path.join(target, name), (landed + 10 * i, landed + 10 * i))
     start_live_events(spark, feed, out, ck, max_files_per_trigger=1).awaitTermination()
     assert _stream_rows(spark, out) == batch
     # Running again over the same files publishes nothing new.
+    sent = len(glob.glob(os.path.join(out, "*")))
     start_live_events(spark, feed, out, ck).awaitTermination()
-    assert _stream_rows(spark, out) == batch
+    assert _stream_rows(spark, out) == batch and len(glob.glob(os.path.join(out, "*"))) == sent
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 5),
+                          st.lists(st.one_of(st.none(), st.integers(0, 9)), max_size=6)), min_size=3, max_size=9),
+       st.randoms(use_true_random=False))
+def test_late_polls_correct_what_was_emitted(spark, polls, draw):
+    """Made-up polls land one after another in random order, some twice."""
+    polls = list({(g, s): (g, s, n) for g, s, n in polls}.values())
+    landing = polls + draw.choices(polls, k=2)
+    draw.shuffle(landing)
+    teams = spark.createDataFrame([("a", 1, 2), ("b", 1, 2)], "game_id string, home_team_id bigint, away_team_id bigint")
+    emitted = spark.createDataFrame([], EMITTED)
+    for at in range(0, len(landing), 3):
+        changes = event_changes(_snapshots(spark, landing[at:at + 3]), teams, emitted, block=2).collect()
+        gone = {(c.game_id, c.action_number) for c in changes}
+        now = [tuple(r) for r in emitted.collect() if (r.game_id, r.action_number) not in gone]
+        now += [(c.game_id, c.poll_seq, c.action_pos, c.action_number) for c in changes if not c.withdrawn]
+        emitted = spark.createDataFrame(now, EMITTED)
+    assert sorted((r.game_id, r.poll_seq, r.action_number) for r in emitted.collect()) == sorted(_brute_force(polls))
 
 
 def test_message_round_trip(spark, data_root):
@@ -131,15 +145,13 @@ def test_replayed_micro_batch_publishes_once(spark, data_root, scratch_dir):
     from the stored marks."""
     from courtline.operators.live import game_teams
     from courtline.sources.landed import BOX_SCORES, read_table
-    from courtline.streaming.live_events import POLL_BLOCK, micro_batch_publisher
-
     src = os.path.join(data_root, "sf0.001")
     snaps = spark.read.schema(schemas.LIVE_SNAPSHOTS).parquet(os.path.join(src, "live_snapshots.parquet"))
     middle = snaps.selectExpr("percentile_approx(poll_seq, 0.5)").first()[0]
     first, second = snaps.where(F.col("poll_seq") <= middle), snaps.where(F.col("poll_seq") > middle)
     out, marks = os.path.join(scratch_dir, "messages"), os.path.join(scratch_dir, "marks")
     teams = game_teams(read_table(spark, src, BOX_SCORES))
-    publish = micro_batch_publisher(spark, teams, out, marks, "parquet", {}, POLL_BLOCK)
+    publish = micro_batch_publisher(spark, teams, out, marks)
     publish(first, 0)
     once = _stream_rows(spark, out)
     publish(first, 0)
@@ -151,9 +163,6 @@ def test_replayed_micro_batch_publishes_once(spark, data_root, scratch_dir):
 
 def test_late_box_score_loses_no_events(spark, scratch_dir):
     """Polls before a game's box score neither emit nor advance its mark."""
-    from courtline.streaming.live_events import POLL_BLOCK, finished_write, micro_batch_publisher, published_messages
-    from courtline.sources.messages import MESSAGE_SCHEMA
-
     def polls(upto, seq):
         # Invented polls: each shows all actions so far.
         actions = [{"actionNumber": n} for n in range(1, upto + 1)]
@@ -162,14 +171,13 @@ def test_late_box_score_loses_no_events(spark, scratch_dir):
     out, marks = os.path.join(scratch_dir, "late"), os.path.join(scratch_dir, "late-marks")
     none = spark.createDataFrame([], "game_id string, home_team_id bigint, away_team_id bigint")
     teams = spark.createDataFrame([("0022200001", 1, 2)], none.schema)
-    micro_batch_publisher(spark, none, out, marks, "parquet", {}, POLL_BLOCK)(polls(3, 1), 0)
+    micro_batch_publisher(spark, none, out, marks)(polls(3, 1), 0)
     # A crash left a write of the next batch unfinished.
     os.makedirs(os.path.join(out, "batch_id=1", "attempt=0"))
-    publish = micro_batch_publisher(spark, teams, out, marks, "parquet", {}, POLL_BLOCK)
+    publish = micro_batch_publisher(spark, teams, out, marks)
     publish(polls(4, 2), 1)
     assert finished_write(spark, os.path.join(out, "batch_id=1")) is not None
-    numbers = decode_events(published_messages(spark, out, MESSAGE_SCHEMA)).select("action_number").collect()
-    assert sorted(r[0] for r in numbers) == [1, 2, 3, 4]
+    assert [r[2] for r in _stream_rows(spark, out)] == [1, 2, 3, 4]
     with pytest.raises(RuntimeError):
         publish(polls(5, 3), 7)
 

@@ -123,7 +123,7 @@ def _rate(model, rows: DataFrame) -> DataFrame:
     return ops.event_impact(ops.win_probability_changes(model.score(rows)))
 
 
-def _fit_season(spark, data_dir, train_season, score_season, out):
+def fit_season(spark, data_dir, train_season, score_season, out):
     """The fitted model with the plays of both seasons; None if there is nothing to fit or rate."""
     clutch = season_tables(spark, data_dir, [train_season, score_season], out)
     present = {r["season_label"]: r["n"] for r in
@@ -149,7 +149,7 @@ def season_ratings(spark: SparkSession, data_dir: str, train_season: str = DEFAU
     (no two-class model can be fitted), the job stops cleanly with no rows.
     """
     out = output_dir(spark, out_dir, "season_ratings")
-    fitted = _fit_season(spark, data_dir, train_season, score_season, out)
+    fitted = fit_season(spark, data_dir, train_season, score_season, out)
     if fitted is None:
         return spark.createDataFrame([], PLAYER_SCHEMA)
     model, train, rows = fitted
@@ -170,7 +170,7 @@ def game_turning_points(spark: SparkSession, data_dir: str, train_season: str =
     A game's first scored play has no play to compare with and is left out.
     Without a model, as in ``season_ratings``, there are no rows.
     """
-    fitted = _fit_season(spark, data_dir, train_season, score_season, output_dir(spark, None, "game_turning_points"))
+    fitted = fit_season(spark, data_dir, train_season, score_season, output_dir(spark, None, "game_turning_points"))
     if fitted is None:
         return spark.createDataFrame([], TURNING_POINT_SCHEMA)
     model, _, rows = fitted

@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from courtline.plans import archive, clutch, listings, live, model, quality, ratings, results, topics
+from courtline.plans import archive, clutch, lineups, listings, live, model, quality, ratings, results, topics
 
 from tests.comparison import compare, duckdb_rows
 
-MODULES = (listings, quality, archive, clutch, model, ratings, live, results, topics)
+MODULES = (lineups, listings, quality, archive, clutch, model, ratings, live, results, topics)
 
 
 def _statements():

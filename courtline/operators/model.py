@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -514,3 +515,17 @@ def fit_win_model(plays: DataFrame, solver: str = "newton", **options) -> WinPro
     if isinstance(model, Exception):
         raise model
     return model
+
+
+def fit_correction(scored: DataFrame):
+    """The never-falling function of the home win probability that is closest to the outcomes.
+
+    Plays of equal probability count as one with their share of home wins.
+    Returns a model that adds ``calibrated_probability``, or None without plays.
+    """
+    points = scored.groupBy("home_win_probability").agg(
+        F.avg((F.col(LABEL) == 1).cast("double")).alias("share"), F.count(F.lit(1)).cast("double").alias("plays"))
+    if points.isEmpty():
+        return None
+    return IsotonicRegression(featuresCol="home_win_probability", labelCol="share", weightCol="plays",
+                              predictionCol="calibrated_probability").fit(points)

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import listings as list_ops
+from courtline.functions import parse_score
+from courtline.operators import listings as list_ops, momentum
 from courtline.operators import plays as ops
 from courtline.plans.listings import DEFAULT_SEASON, season_listing
 from courtline.sources.landed import read_game_documents
-from courtline.plans.shared_sql import ARCHIVE, CLUTCH, EVENT_TYPES, SCORE_SEASON, clock_seconds
+from courtline.plans.shared_sql import ARCHIVE, CLUTCH, EVENT_TYPES, SCORE_SEASON, clock_seconds, whole_number
 
 
 def actions_in_range(spark: SparkSession, data_dir: str, min_period: int = ops.MIN_PERIOD,
@@ -187,3 +188,33 @@ def infer_possession(spark: SparkSession, data_dir: str, season_label: str = DEF
 
 INFER_POSSESSION_SQL = f"""{CLUTCH}
 SELECT game_id, action_pos, event_team, possession_team FROM clutch_all WHERE season_label = '{SCORE_SEASON}'"""
+
+
+def scoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of unanswered points of every archived game, to see who had the momentum."""
+    actions = ops.scan_game_actions(read_game_documents(spark, data_dir), 1, fields=("period", "scoreHome", "scoreAway"))
+    scores = actions.select("game_id", "action_pos", parse_score(F.col("score_home")).alias("home_score"),
+                            parse_score(F.col("score_away")).alias("away_score"), F.lit(None).cast("int").alias("total_score"))
+    return momentum.scoring_runs(ops.fill_scores(scores))
+
+
+SCORING_RUNS_SQL = f"""{ARCHIVE},
+known AS (
+  SELECT game_id, action_pos,
+    coalesce(last_value({whole_number('score_home')} IGNORE NULLS) OVER game, 0) AS home,
+    coalesce(last_value({whole_number('score_away')} IGNORE NULLS) OVER game, 0) AS away
+  FROM actions WHERE period BETWEEN 1 AND 10 WINDOW game AS (PARTITION BY game_id ORDER BY action_pos)),
+highest AS (
+  SELECT game_id, action_pos, greatest(0, max(home) OVER game) AS home, greatest(0, max(away) OVER game) AS away
+  FROM known WINDOW game AS (PARTITION BY game_id ORDER BY action_pos)),
+gains AS (
+  SELECT game_id, action_pos, home - lag(home, 1, 0) OVER game AS home, away - lag(away, 1, 0) OVER game AS away
+  FROM highest WINDOW game AS (PARTITION BY game_id ORDER BY action_pos)),
+sided AS (
+  SELECT *, CASE WHEN away = 0 THEN 'home' WHEN home = 0 THEN 'away' ELSE 'both' END AS side FROM gains WHERE home > 0 OR away > 0),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY action_pos) - row_number() OVER (PARTITION BY game_id, side ORDER BY action_pos) AS island
+  FROM sided)
+SELECT game_id, min(action_pos) AS start_pos, max(action_pos) AS end_pos, side, CAST(sum(home) AS INTEGER) AS home_points,
+  CAST(sum(away) AS INTEGER) AS away_points
+FROM numbered GROUP BY game_id, side, island"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtline.operators import listings as list_ops
 from courtline.operators import plays as ops
 from courtline.operators.model import prepare_rows
+from courtline.operators.network import assisted_shots, rank_passers
 from courtline.plans.listings import DEFAULT_SEASON, DEFAULT_TRAIN_SEASON, all_listings, season_listing
 from courtline.schemas import CLUTCH_COLUMNS
 from courtline.sources.landed import (
@@ -304,6 +305,18 @@ SELECT season_label, player_id, player_name, games, 2 * field_goals_made + three
   * EXCLUDE (season_label, player_id, player_name, games) FROM counted"""
 
 
+def assist_network(spark: SparkSession, data_dir: str, season_labels=None) -> DataFrame:
+    """Passers and scorers of clutch time, ranked by whom they feed.
+
+    A pass counts for more if its scorer is an important passer too.
+    """
+    listing = all_listings(spark, data_dir, season_labels)
+    docs = ops.listed_documents(read_game_documents(spark, data_dir), listing)
+    plays = ops.clutch_plays(ops.scan_game_actions(docs), list_ops.team_game_outcomes(listing),
+                             carry=("season_label",), extra=("description",))
+    return rank_passers(assisted_shots(plays.where("event_msg_type = 'Made Shot'")))
+
+
 def stored_clutch_table(spark: SparkSession, path: str) -> PartTable:
     """The clutch plays of all seasons under ``path``, in parts by season label."""
     return PartTable(spark, path, CLUTCH_TABLE)

@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions import clock_seconds
 from courtline.operators import live as ops
+from courtline.operators.matching import match_feeds
+from courtline.operators.plays import scan_game_actions
 from courtline.session import new_run_dir
-from courtline.sources.landed import read_box_scores, read_live_snapshots
+from courtline.sources.landed import read_box_scores, read_game_documents, read_live_snapshots
 from courtline.storage import write_table
 from courtline.plans.shared_sql import LIVE, LIVE_EVENT_COLUMNS, whole_number
 
@@ -192,6 +195,12 @@ SELECT game_id, action_number, period, pc_time, score_home, score_away, score_ho
 FROM kept WHERE period >= 4 AND pc_time <= 300 AND score_home - score_away BETWEEN -5 AND 5"""
 
 
+def match_live_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live event beside the archived action it became, to see what live readers missed."""
+    actions = scan_game_actions(read_game_documents(spark, data_dir), 1, fields=("period", "clock", "personId"))
+    return match_feeds(batch_live_events(spark, data_dir), actions.withColumn("pc_time", clock_seconds(F.col("clock"))))
+
+
 def publish_live_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Envelopes of every live event, written once to message files."""
     messages = ops.event_envelope(batch_live_events(spark, data_dir))

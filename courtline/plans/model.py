@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtline.operators import model as ops
 from courtline.plans.clutch import stored_clutch_by_season
 from courtline.plans.listings import DEFAULT_SEASON, DEFAULT_TRAIN_SEASON
-from courtline.storage import child, output_dir
+from courtline.storage import child, output_dir, write_table
 from courtline.plans.shared_sql import CLUTCH, RATING, SCORE_SEASON, TRAIN_SEASON
 
 log = logging.getLogger(__name__)
@@ -191,3 +191,39 @@ def win_model_calibration(spark: SparkSession, data_dir: str, train_season: str
         F.avg("home_win_probability").alias("mean_predicted"),
         F.avg((F.col(ops.LABEL) == 1).cast("double")).alias("home_win_share"),
     )
+
+
+def log_loss(outcome: str, probability: str):
+    """Mean logarithmic loss of a predicted probability; certain ones are taken as nearly certain."""
+    p = F.least(F.greatest(F.col(probability), F.lit(1e-6)), F.lit(1 - 1e-6))
+    return -F.avg(F.when(F.col(outcome) == 1, F.log(p)).otherwise(F.log(1 - p)))
+
+
+def calibrated_win_probability(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON,
+                               correct_season: str = DEFAULT_SEASON, apply_season: str = "2023-24",
+                               out_dir: str | None = None) -> DataFrame:
+    """Win probabilities of one season corrected by how often they came true in the one before.
+
+    The model is trained on a third, earlier season.  The correction is the
+    never-falling curve that fits the outcomes best.  ``log_loss`` beside the
+    result says what it gained.  Without plays of both outcomes to train on,
+    or plays to correct with, there are no rows.
+    """
+    out = output_dir(spark, out_dir, "calibrated_win_probability")
+    clutch = season_tables(spark, data_dir, [train_season, correct_season, apply_season], out)
+    columns = ["game_id", "action_pos", "home_win_probability", "calibrated_probability"]
+    nothing = spark.createDataFrame([], "game_id string, action_pos int, home_win_probability double, calibrated_probability double")
+    try:
+        model = ops.fit_win_model(_season(clutch, train_season))
+    except ops.TrainingDataError as err:
+        log.warning("cannot train on %s (%s); nothing to correct", train_season, err)
+        return nothing
+    curve = ops.fit_correction(model.score(_season(clutch, correct_season)))
+    if curve is None:
+        log.warning("no plays of %s to correct with", correct_season)
+        return nothing
+    scored = curve.transform(model.score(_season(clutch, apply_season)))
+    stored = write_table(scored.select(*columns, ops.LABEL), child(out, "calibrated"))
+    losses = write_table(stored.agg(*(log_loss(ops.LABEL, c).alias(name) for name, c in (("before", columns[2]), ("after", columns[3])))), child(out, "log_loss")).first()
+    log.info("log loss on %s: %s before the correction, %s after", apply_season, losses.before, losses.after)
+    return stored.select(*columns)

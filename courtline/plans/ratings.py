@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import impact as ops
+from courtline.operators import impact as ops, momentum
+from courtline.operators.bootstrap import rating_intervals
 from courtline.operators.model import (
     TrainingDataError, WinProbabilityModel, fit_win_model, fit_win_models, model_accuracy, model_table,
     score_with_models,
@@ -177,6 +178,32 @@ def game_turning_points(spark: SparkSession, data_dir: str, train_season: str =
     return ops.turning_points(ops.win_probability_changes(model.score(rows)))
 
 
+def player_rating_intervals(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON,
+                            score_season: str = DEFAULT_SEASON) -> DataFrame:
+    """The season ratings with the interval that they could lie in by the chance of the schedule.
+
+    The games are redrawn, the model isn't fitted again.  An interval that
+    holds 0 says that a player's rating is no sign of anything.
+    """
+    out = output_dir(spark, None, "player_rating_intervals")
+    fitted = fit_season(spark, data_dir, train_season, score_season, out)
+    if fitted is None:
+        return spark.createDataFrame([], f"{PLAYER_SCHEMA}, low double, high double")
+    model, _, rows = fitted
+    impact = write_table(_rate(model, rows), child(out, "scored_plays"), ["season"])
+    return ops.player_impact(impact).join(rating_intervals(impact), ["season", "player_name"])
+
+
+def swing_patterns(spark: SparkSession, data_dir: str, train_season: str = DEFAULT_TRAIN_SEASON,
+                   score_season: str = DEFAULT_SEASON) -> DataFrame:
+    """Sequences of events that come before large swings more often than before other clutch plays."""
+    fitted = fit_season(spark, data_dir, train_season, score_season, output_dir(spark, None, "swing_patterns"))
+    if fitted is None:
+        return spark.createDataFrame([], "pattern string, swings bigint, ordinary bigint, lift double")
+    model, _, rows = fitted
+    return momentum.swing_patterns(ops.win_probability_changes(model.score(rows)))
+
+
 def next_season(label: str) -> str:
     """``2021-22`` gives ``2022-23``."""
     start = int(label[:4]) + 1

@@ -10,6 +10,8 @@ import gzip
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 
 END = "\r\n\r\n"
 LEAST_BYTES = 100
-HEADER = re.compile(rb"([A-Za-z-]+): ?([^\r\n]*)\r\n")
 INDEX = {"url_key": "string", "captured_at": "string", "id": "string", "archive": "string", "position": "long", "record_type": "string", "payload_bytes": "long", "payload_digest": "string", "refers_to": "string"}
 
 
@@ -52,15 +53,19 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.lower().split("."))) + ")" + (path.partition("#")[0] or "/")
 
 
-def read_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Position, header fields and block of each record."""
+def read_records(archive: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """Position, header fields and block of each record; one record is in memory at a time."""
     at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at) + 4
-        fields = {k.decode(): v.decode() for k, v in HEADER.findall(archive, archive.index(b"\r\n", at) + 2, end - 2)}
-        stop = end + int(fields["Content-Length"])
-        yield at, fields, archive[end:stop]
-        at = stop + 4
+    while version := archive.readline():
+        size, fields = len(version), {}
+        while line := archive.readline().rstrip(b"\r\n"):
+            name, _, value = line.partition(b":")
+            fields[name.decode()] = value.strip().decode()
+            size += len(line) + 2
+        block = archive.read(int(fields["Content-Length"]))
+        archive.read(len(END))
+        yield at, fields, block
+        at += size + 2 + len(block) + len(END)
 
 
 def merge_runs(runs: list[Iterator], key: Callable) -> Iterator:
@@ -91,7 +96,7 @@ def merge_runs(runs: list[Iterator], key: Callable) -> Iterator:
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each record of the archives in ``folder``, ordered by URL key and capture time.
 
-    Payload sizes and digests come from the payloads read; a revisit's are those that it states.
+    Empty archives give no rows.  Payload sizes and digests come from the payloads read; a revisit's are those that it states.
     """
     names = list(INDEX)
 
@@ -99,7 +104,7 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(*batch.columns, strict=True):
                 run = []
-                for at, fields, block in read_records(gzip.decompress(content.as_py())):
+                for at, fields, block in read_records(gzip.open(BytesIO(content.as_py()))):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     revisit = fields["WARC-Type"] == "revisit"
                     size = int(re.search(rb"Content-Length: (\d+)", head)[1]) if revisit else len(payload)
@@ -107,6 +112,8 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
                     of = [fields.get(k, "")[len("<urn:page:") : -1] or None for k in ("WARC-Record-ID", "WARC-Refers-To")]
                     run.append((url_key(fields["WARC-Target-URI"]), fields["WARC-Date"], of[0], path.as_py(), at, fields["WARC-Type"], size, digest, of[1]))
                 run.sort(key=lambda r: (r[0], r[1], r[4]))
+                if not run:  # a task without pages writes an empty archive
+                    continue
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*run, strict=True), TYPES, strict=True)], names)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,11 +83,11 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def capture_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page written to web archives and read back in the order of its URL's captures.
 
-    The table has no capture times; pages are taken to be captured a second apart, by id.
+    The table has no capture times; pages are taken to be captured a second apart, by id, over some 30 years.
     """
     pages = table(spark, sf_dir, "pages")
     folder = new_run_dir(spark, "archives")
-    write_archives(pages, folder, F.timestamp_seconds(F.lit(1_700_000_000) + F.col("page_id")))
+    write_archives(pages, folder, F.timestamp_seconds(F.lit(1_700_000_000) + F.pmod("page_id", F.lit(1_000_000_000))))
     kind = dict(pages.dtypes)["page_id"]
     return read_history(spark, folder).select(
         F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"), "url_key", "captured_at"

@@ -105,6 +105,16 @@ def take(hashed: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np
     return hashed[np.repeat(mask, np.diff(bounds))], np.concatenate([[0], np.cumsum(np.diff(bounds)[chosen])])
 
 
+def spare_parts(differ: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+    """Parts beyond those that can differ: a little more than a set of ``smallest`` n-grams leaves empty."""
+    spare = np.zeros(len(differ), np.int64)
+    for _ in range(20):
+        parts = differ + 1 + spare
+        empty = parts * np.exp(-smallest / parts)
+        spare = np.ceil(empty + 1.5 * np.sqrt(empty)).astype(np.int64)
+    return spare
+
+
 def signatures(hashed: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of all sets, and the set that each belongs to."""
     size = np.diff(bounds)
@@ -116,9 +126,10 @@ def signatures(hashed: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
         within = np.flatnonzero((size > 0) & ((ahead == 0) | (100 * size >= percent * edges[np.minimum(band, len(edges) - 2)])))
         differ = (100 - percent) * 2 * (edges[band[within] + 1] - 1) // (100 + percent)
         within, differ = within[differ > 0], differ[differ > 0]  # else only equal sets are similar
+        spares = spare_parts(differ, percent * edges[band[within]] / 100)
         seed = 0
         while len(within):
-            spare = 3 + differ // 25
+            spare = spares
             some, limits = take(hashed, bounds, within)
             value, owner, sparse = deal(some, limits, band[within], differ + 1 + spare, spare, seed)
             found.append(value)
@@ -128,7 +139,7 @@ def signatures(hashed: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
                 found.append(mix(band[within[sparse]].astype(np.uint64)))
                 owners.append(within[sparse])
                 break
-            within, differ = within[sparse], differ[sparse]
+            within, differ, spares = within[sparse], differ[sparse], spares[sparse]
     return np.concatenate([np.empty(0, np.uint64), *found]), np.concatenate([np.empty(0, np.int64), *owners]).astype(np.int64)
 
 
@@ -189,7 +200,7 @@ def linked(hashed: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
         has = np.zeros((n, int(column[b - 1]) - low + 1), np.float32)
         has[owner[a:b], column[a:b] - low] = 1
         both += has @ has.T
-    link = both * (100 + percent) >= percent * (size[:, None] + size[None, :]).astype(np.float32)
+    link = both.astype(np.int64) * (100 + percent) >= percent * (size[:, None] + size[None, :])
     np.fill_diagonal(link, True)
     root = np.arange(n)
     start, end = np.nonzero(link)

@@ -11,18 +11,21 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Sequence
+from dataclasses import dataclass, field
 from html import unescape
+from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from courtline.llm.text import add_columns
-
+# A tag, comment or quoted value that is never closed takes the rest of the page, as in browsers.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!\[CDATA\[|<[!?][^>]*>"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|([^<]+|<)""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|canvas)\b[^>]*+>.*?(?:</\1\s*>|\Z)|<!\[CDATA\[|<[!?][^>]*+(?:>|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+(?:"|\Z)|=\s*+'[^']*+(?:'|\Z)|[^>])*+)(?:>|\Z)|([^<]+|<)""",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|itemprop)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
@@ -38,10 +41,6 @@ ASIDE_NAMES = frozenset(
 MAIN_NAMES = re.compile(r"\b(?:articleBody|article-body|article-content|post-content|entry-content|post-body|main-content)\b")
 #: Whether a line is in a marked article, elsewhere on the page, or in something that isn't text of its own.
 ARTICLE, PAGE, OTHER = 2, 1, 0
-#: Pages that are put in order together; a larger host is dealt into groups of about this size.
-NEIGHBOURS = 4000
-#: Large hosts whose names are sent to all tasks at most.
-MOST_LARGE_HOSTS = 50_000
 
 
 def role_of(tag: str, attributes: str, in_article: bool) -> int | None:
@@ -110,7 +109,7 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
     return lines, roles
 
 
-def common_lines(a: Sequence[int], b: Sequence[int]) -> set[int]:
+def common_lines(a: Sequence[Hashable], b: Sequence[Hashable]) -> set[int]:
     """Positions in ``a`` of a longest common subsequence with ``b``.
 
     Works on the pairs of equal lines only (Hunt and Szymanski), which are few for two pages.
@@ -136,6 +135,31 @@ def common_lines(a: Sequence[int], b: Sequence[int]) -> set[int]:
     return found
 
 
+@dataclass
+class Page:
+    """A distinct list of lines of a host, and the rows that have it one after another."""
+
+    host: str
+    path: str
+    lines: list[str]
+    roles: list[int]
+    rows: list[tuple] = field(default_factory=list)
+
+
+def nearest(page: Page, before: Page | None, after: Page | None) -> list[str]:
+    """The lines of the neighbour on the same host whose path begins most like the page's."""
+    shared = lambda other: len(commonprefix([page.path, other.path]))
+    near = [other for other in (before, after) if other and other.host == page.host]
+    return max(near, key=shared).lines if near else []
+
+
+def main_lines(page: Page, other: list[str]) -> tuple[str, int]:
+    """The page's main text, and how many lines it shares with the other page and loses."""
+    gone = {i for i in common_lines(page.lines, other) if page.roles[i] != ARTICLE}
+    main = ARTICLE if ARTICLE in page.roles else PAGE
+    return " ".join(line for i, line in enumerate(page.lines) if i not in gone and page.roles[i] == main), len(gone)
+
+
 def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``id, url, text, n_chars, n_shared_lines`` for every row of ``pages``.
 
@@ -143,43 +167,42 @@ def main_text(pages: DataFrame, id: str = "page_id", url: str = "url", html: str
     ``n_shared_lines`` counts lines shared with the neighbour and deleted.  If a page marks an
     article, its text is the main text.  Pages without a URL are each other's neighbours.  Repeated
     pages are no help to each other: neighbours with the same lines throughout are passed over.
+
+    All pages are sorted by host and path once, over as many tasks as it takes; each task then holds
+    three pages at a time.  Where a large host is cut between tasks, the pages on both sides of the
+    cut have a neighbour on their own side only.
     """
-    rows = pages.select(F.col(f"`{id}`").alias("id"), F.col(f"`{url}`").alias("url"), F.col(f"`{html}`").alias("html"))
-
-    def read(column: pa.Array) -> list[pa.Array]:
-        found = [page_lines(h) if h else ([], []) for h in column.to_pylist()]
-        return [pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found], pa.list_(pa.int32()))]
-
-    lines = add_columns(rows, "html", read, {"lines": "array<string>", "roles": "array<int>"}, keep=["id", "url"])
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
-    path = F.coalesce(F.regexp_replace("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/?#]*", ""), F.lit(""))
-    # Only large hosts are dealt into groups.  They are few; should they not be, the join shuffles.
-    large = rows.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / NEIGHBOURS).alias("groups")).where("groups > 1").checkpoint()
-    large = F.broadcast(large) if large.count() <= MOST_LARGE_HOSTS else large
-    keyed = lines.withColumns({"host": host, "path": path, "names": F.expr("transform(lines, x -> xxhash64(x))")}).join(large, "host", "left")
-    group = ["host", F.pmod(F.xxhash64("path", "id"), F.coalesce("groups", F.lit(1)))]
-    up, down = Window.partitionBy(*group).orderBy("path", "id"), Window.partitionBy(*group).orderBy(F.desc("path"), F.desc("id"))
-
-    def nearest(df: DataFrame, order: Window, name: str) -> DataFrame:
-        """The last list of lines before each row that differs from the row's own."""
-        last = F.lag("names").over(order)
-        other = df.withColumn(name, F.when(last != F.col("names"), last))
-        return other.withColumn(name, F.last(name, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    both = nearest(nearest(keyed, up, "before"), down, "after")
-    paired = both.select("id", "url", "lines", "roles", "names", F.coalesce("before", "after").alias("near"))
+    host = F.coalesce(F.lower(F.regexp_extract(f"`{url}`", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
+    path = F.coalesce(F.regexp_replace(f"`{url}`", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/?#]*", ""), F.lit(""))
+    rows = pages.select(F.col(f"`{id}`").alias("id"), F.col(f"`{url}`").alias("url"), F.col(f"`{html}`").alias("html"), host.alias("host"), path.alias("path"))
+    schema = StructType([*rows.schema.fields[:2], *StructType.fromDDL("text string, n_shared_lines long")])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Page | None]:
+        """Pages in order, those with the same lines together; None at the end."""
+        page = None
+        for batch in batches:
+            for row in zip(*batch.columns):
+                key, url, html, host, path = (x.as_py() for x in row)
+                lines, roles = page_lines(html or "")
+                if page is None or (page.host, page.lines, page.roles) != (host, lines, roles):
+                    if page:
+                        yield page
+                    page = Page(host, path, lines, roles)
+                page.rows.append((key, url))
+        if page:
+            yield page
+            yield None
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, shared = [], []
-            for texts_of, roles, names, other in zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True):
-                common = common_lines(names, other) if other else set()
-                main = ARTICLE if ARTICLE in roles else PAGE
-                gone = {i for i in common if roles[i] != ARTICLE}
-                texts.append(" ".join(t for i, t in enumerate(texts_of) if i not in gone and roles[i] == main))
-                shared.append(len(gone))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(shared, pa.int64())], ["id", "url", "text", "n_shared_lines"])
-
-    kind = dict(rows.dtypes)["id"]
-    out = paired.mapInArrow(compare, f"id {kind}, url string, text string, n_shared_lines long")
+        before = page = None
+        for after in runs(batches):
+            if page:
+                text, shared = main_lines(page, nearest(page, before, after))
+                for a in range(0, len(page.rows), 1000):
+                    some = zip(*((*row, text, shared) for row in page.rows[a : a + 1000]))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(some, kinds)], schema.names)
+            before, page = page, after
+
+    kinds = [to_arrow_type(f.dataType) for f in schema.fields]
+    out = rows.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id").mapInArrow(compare, schema)
     return out.select(F.col("id").alias(id), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"), "n_shared_lines")

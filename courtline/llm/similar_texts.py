@@ -9,9 +9,11 @@ An equal part may be empty, and empty parts say nothing.  k + 1 + s parts leave
 they can all be empty only if both sets have more than s empty parts.  Such rare sets are dealt
 again with another seed, until they have no more than s empty parts, so no link is lost.
 
-Texts with one and the same set are one class from the start.  Classes that share a signature are
-compared exactly, in groups of bounded size, and only a spanning forest of their links leaves a
-task: the output grows with the number of classes, not with the number of pairs.
+Texts with one and the same set are one class from the start.  Classes that share a signature often
+share no more than a passage.  They are first told apart by small counts of their n-grams per bucket,
+which can't differ by more than the sets do.  Those that remain together are compared exactly, in
+groups of bounded size, and only a spanning forest of their links leaves a task: the output grows
+with the number of classes, not with the number of pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ FILTER_BITS = 1 << 24
 #: Signatures for one task to sort.
 TASK_SIGNATURES = 2_000_000
 SEEDS = 32
+#: Buckets of n-grams that are counted for each set.
+BUCKETS = 256
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +74,39 @@ def set_hashes(hashed: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums(mix(hashed), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def bucket_counts(hashed: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """N-grams of each set per bucket, as a byte each; more than 255 count as 255."""
+    sets = len(bounds) - 1
+    at = np.repeat(np.arange(sets) * BUCKETS, np.diff(bounds)) + (hashed >> np.uint64(56)).astype(np.int64)
+    counts = np.minimum(np.bincount(at, minlength=sets * BUCKETS), 255).astype(np.uint8)
+    ends = np.arange(sets + 1, dtype=np.int32) * BUCKETS
+    return pa.Array.from_buffers(pa.binary(), sets, [None, pa.py_buffer(ends), pa.py_buffer(counts)])
+
+
+def maybe_linked(counts: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one of its group: sets that could be linked, directly or through others.
+
+    Sets whose counts differ by more than linked sets can are apart.  A group is followed from set to
+    set, and each is compared only with those that have no group yet.
+    """
+    counts, size = counts.astype(np.int16), size.astype(np.int64)
+    root = np.full(len(size), -1)
+    left = np.arange(len(size))
+    for first in range(len(size)):
+        if root[first] >= 0:
+            continue
+        root[first] = first
+        left, ahead = left[left != first], [first]
+        while ahead and len(left):
+            at = ahead.pop()
+            differ = np.abs(counts[left] - counts[at]).sum(1, dtype=np.int64)
+            near = differ * (100 + percent) <= (100 - percent) * (size[left] + size[at])
+            root[left[near]] = first
+            ahead += left[near].tolist()
+            left = left[~near]
+    return root
+
+
 def band_edges(largest: int) -> np.ndarray:
     edges = [1]
     while edges[-1] <= largest * 2:
@@ -227,9 +264,9 @@ def similar_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", widt
     def describe(column: pa.Array) -> list[pa.Array]:
         hashed, bounds = shingle_sets(column, width)
         size = np.diff(bounds)
-        return [pa.array(size), pa.array(set_hashes(hashed, bounds), mask=size == 0)]
+        return [pa.array(size), pa.array(set_hashes(hashed, bounds), mask=size == 0), bucket_counts(hashed, bounds)]
 
-    sets = add_columns(docs, "text", describe, {"n_shingles": "long", "class": "long"}, keep=["id"]).checkpoint()
+    sets = add_columns(docs, "text", describe, {"n_shingles": "long", "class": "long", "counts": "binary"}, keep=["id"]).checkpoint()
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     shards = max(parts, int(total * 0.3 / TASK_SIGNATURES) + 1)
 
@@ -267,6 +304,36 @@ def similar_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", widt
             for a in range(0, len(pairs), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[a : a + 100_000, 0].copy()), pa.array(pairs[a : a + 100_000, 1].copy())], ["hub", "class"])
 
+    def merged(members: DataFrame) -> DataFrame:
+        """Near copies meet at several hubs, which mostly meet each other too.  Their groups become one,
+        so that each class is sent to fewer tasks; classes that were together stay together."""
+        for _ in range(2):
+            above = members.groupBy(F.col("class").alias("hub")).agg(F.min("hub").alias("above"))
+            members = members.join(above, "hub").select(F.col("above").alias("hub"), "class").distinct().checkpoint()
+        return members
+
+    def together(members: DataFrame, described: DataFrame) -> DataFrame:
+        """The described classes of each hub in one task; large groups go through pairs of blocks."""
+        blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / (GROUP_ROWS // 2)).cast("int").alias("blocks"))
+        blocks = blocks.select("hub", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1).alias("blocks"))
+        tasks = (
+            members.join(blocks, "hub")
+            .withColumn("block", F.pmod("class", "blocks").cast("int"))
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .where("blocks = 1 or block <> other")
+            .select("hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "class")
+        )
+        return tasks.join(described, "class").select("hub", "i", "j", *described.columns).repartition(shards, "hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Smaller groups of classes that may be linked; what is alone is gone."""
+        for group in consecutive(batches, 3):
+            name, first = np.unique(group.column("class").to_numpy(), return_index=True)
+            counts = np.frombuffer(b"".join(group.column("counts").take(pa.array(first)).to_pylist()), np.uint8).reshape(-1, BUCKETS)
+            root = maybe_linked(counts, group.column("n_shingles").to_numpy()[first], percent)
+            kept = np.bincount(root, minlength=len(root))[root] > 1
+            yield pa.RecordBatch.from_arrays([pa.array(name[root[kept]]), pa.array(name[kept])], ["hub", "class"])
+
     members = (
         docs.select(F.col("text").alias(TEXT))
         .mapInArrow(sign, "shard int, signatures binary, classes binary")
@@ -275,11 +342,8 @@ def similar_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", widt
         .distinct()
         .checkpoint()
     )
-    # Near copies meet at several hubs, which mostly meet each other too.  Their groups become one,
-    # so that each class is sent to fewer tasks; classes that were together stay together.
-    for _ in range(2):
-        above = members.groupBy(F.col("class").alias("hub")).agg(F.min("hub").alias("above"))
-        members = members.join(above, "hub").select(F.col("above").alias("hub"), "class").distinct().checkpoint()
+    counted = sets.select("class", "n_shingles", "counts").dropDuplicates(["class"])
+    members = merged(together(merged(members), counted).mapInArrow(sift, "hub long, class long").distinct().checkpoint())
     # The texts of these classes are read again.  A bit map of fixed size says which; a text that
     # it lets through by chance finds no partner in the join.
     bit = F.col("class").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
@@ -311,24 +375,8 @@ def similar_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", widt
             other = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(name[root[other]]), pa.array(name[other])], ["a", "b"])
 
-    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / (GROUP_ROWS // 2)).cast("int").alias("blocks"))
-    blocks = blocks.select("hub", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1).alias("blocks"))
-    block = F.pmod("class", "blocks").cast("int")
-    tasks = (
-        members.join(blocks, "hub")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .where("blocks = 1 or block <> other")
-        .select("hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "class")
-    )
     shingles = docs.select(F.col("text").alias(TEXT)).mapInArrow(again, "class long, shingles binary").dropDuplicates(["class"])
-    edges = (
-        tasks.join(shingles, "class")
-        .select("hub", "i", "j", "class", "shingles")
-        .repartition(shards, "hub", "i", "j")
-        .sortWithinPartitions("hub", "i", "j")
-        .mapInArrow(compare, "a long, b long")
-    )
+    edges = together(members, shingles).mapInArrow(compare, "a long, b long")
     component = connected_components(edges).withColumnRenamed("node", "class")
     firsts = sets.where("class is not null").groupBy("class").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     firsts = firsts.join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))

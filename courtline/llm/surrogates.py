@@ -3,7 +3,8 @@
 All work is in Spark's own functions.  An entity's surrogate follows from a secret key and the
 entity alone, so one person keeps one surrogate in all texts.  Digits become digits and letters
 letters of the same case, card numbers keep their check sum, and names keep their script and the
-gender of their title.  Surrogates that two entities would share are found and drawn again, from a
+gender of their title.  Each word of a name has a surrogate of its own, so a person who is named in
+full once and by surname later remains one person, whatever the title and its spelling.  Surrogates that two entities would share are found and drawn again, from a
 larger choice each time: names get a syllable more, addresses and passwords now and then a letter.
 """
 
@@ -33,6 +34,10 @@ LATIN = "babebibodadedidofafegagokakekikolalelilomamemimonaneninorarerirosasesis
 CYRILLIC = "бабебибодадедидофафегагокакекиколалелиломамемимонаненинорарерирососасеситатетито"
 
 
+#: The title under which every man's and woman's names are looked up.
+TITLES = {"man": "Mr", "woman": "Mrs"}
+
+
 def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -98,6 +103,20 @@ def surrogate(key: str, entity: str = "e", attempt: str = "n") -> str:
     return named(entity, "e", named(attempt, "n", whole))
 
 
+def parts(entity: str) -> str:
+    """SQL for what an entity consists of: itself, or each word of a name after the common title."""
+    names = f"slice(split({entity}, ' '), 2, 2)"
+    person = " ".join(f"when {entity} rlike {quoted('^' + PATTERNS[kind])} then transform({names}, w -> concat('{title} ', w))" for kind, title in TITLES.items())
+    return f"case {person} else array({entity}) end"
+
+
+def joined(entity: str, surrogates: str) -> str:
+    """SQL for the surrogate of an entity from those of its ``parts``; a name keeps its own title."""
+    titles = "|".join(PATTERNS[kind] for kind in TITLES)
+    names = f"transform({surrogates}, s -> substring_index(s, ' ', -1))"
+    return f"if({entity} rlike {quoted('^(?:' + titles + ')')}, concat_ws(' ', substring_index({entity}, ' ', 1), {names}), {surrogates}[0])"
+
+
 def used_up(entities: DataFrame) -> DataFrame:
     """Entities of forms that have too few surrogates for each to get one that is no entity."""
     # A phone number keeps its layout and country; all others of a kind share their surrogates.
@@ -142,19 +161,21 @@ def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     # Most texts hold no private data; a plain test spares them the long pattern.
     suspect = body.rlike(r"@|AKIA|[0-9]{3}|[0-9]\.[0-9]|[=:]|\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\b")
     found = F.when(suspect, F.regexp_extract_all(body, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    entities = docs.select(F.explode(found).alias("e")).distinct().checkpoint()
+    every = F.expr(f"flatten(transform(found, e -> {parts('e')}))")
+    entities = docs.select(found.alias("found")).where("size(found) > 0").select(F.explode(every).alias("e")).distinct().checkpoint()
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_private"]
     rows = docs.select(F.struct(*kept).alias("row"), body.alias("body"), found.alias("found"))
     again = redraws(entities, key)
     draw = "0"
     if again is not None:
         plain, other = rows.where("size(found) = 0"), rows.where("size(found) > 0")
-        lists = other.select("found").distinct().select("found", F.explode("found").alias("e")).join(again, "e")
+        lists = other.select("found").distinct().select("found", F.explode(every).alias("e")).join(again, "e")
         lists = lists.groupBy("found").agg(F.map_from_entries(F.collect_set(F.struct("e", "n"))).alias("draws"))
         rows = other.join(lists, "found", "left").select("row", "body", "found", "draws").union(plain.withColumn("draws", F.lit(None).cast("map<string,int>")))
-        draw = "coalesce(draws[e], 0)"
+        draw = "coalesce(draws[p], 0)"
+    drawn = f"transform({parts('e')}, p -> {surrogate(key, 'p', draw)})"
     filled = f"""case when size(found) > 0 then array_join(zip_with(split(body, {quoted(ANY)}, -1),
-        transform(found, e -> {surrogate(key, 'e', draw)}), (t, s) -> concat(t, coalesce(s, ''))), '') else body end"""
+        transform(found, e -> {named(drawn, 'drawn', joined('e', 'drawn'))}), (t, s) -> concat(t, coalesce(s, ''))), '') else body end"""
     n = F.when(F.size("found") > 0, F.size("found")).otherwise(0).cast("long")
     return rows.select("row", F.expr(filled).alias("filled"), n.alias("n_private")).select(
         *(F.col("filled").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "n_private"), "n_private"

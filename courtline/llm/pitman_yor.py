@@ -2,7 +2,9 @@
 
 Every context is a restaurant: its customers are the words seen there, and each of its tables sends
 one customer to the parent restaurant, which all contexts share.  A context is the word before.
-Seatings are drawn by Gibbs sampling and predictions are averaged over draws.
+Seatings are drawn by Gibbs sampling and predictions are averaged over draws.  A step of the sampler
+takes all customers of one word out of one restaurant and seats them again, given everybody else.
+Only the number of their tables matters to others, so that number is what is drawn and kept.
 
 Tokens are dealt to tasks by word, so a task holds all counts of its words.  Tasks seat their words
 at the same time, with the totals of the sweep before.  The restaurants' totals are added up by
@@ -12,8 +14,9 @@ words are dealt by word and context; their totals, of which there are few, go to
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,8 @@ TASK_TOKENS = 1_500_000
 START, END = np.uint64(1), np.uint64(2)
 #: The parent restaurant's strength and discount, and the strength of the contexts'.
 PARENT_STRENGTH, PARENT_DISCOUNT, STRENGTH = 1.0, 0.6, 1.0
-#: Customers that are seated one by one at a word's tables; more come in parties of a twentieth of those seated.
-ONE_BY_ONE = 40
+#: Up to so many customers of a word, the number of their tables is drawn from its exact distribution.
+EXACT = 200
 
 
 def pack(values: np.ndarray, kind: type) -> bytes:
@@ -88,35 +91,69 @@ class Totals:
         return min(0.95, max(0.05, self.once / max(1.0, self.once + 2 * self.twice)))
 
 
-def draw_tables(count: np.ndarray, weight: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
-    """Number of tables at which ``count`` customers of one dish sit down, one after another.
+@lru_cache(4)
+def log_seatings(discount: float) -> np.ndarray:
+    """Logarithm of the summed weights of all ways to seat n customers at t tables, at [n, t].
 
-    A customer opens a table with chance weight / (weight + seated - discount * tables).
+    A table of k customers weighs (1 - discount) (2 - discount) .. (k - 1 - discount).
     """
-    order = np.argsort(-count, kind="stable")
-    n, w = count[order], weight[order]
-    tables = (n > 0).astype(float)
-    for seated in range(1, ONE_BY_ONE):
-        some = int(np.searchsorted(-n, -seated))  # those with more customers than are seated
-        if not some:
+    ways = np.full((EXACT + 1, EXACT + 1), -np.inf)
+    ways[1, 1] = 0
+    tables = np.arange(EXACT + 1)
+    for n in range(1, EXACT):
+        joined = ways[n, 1:] + np.log(np.maximum(n - discount * tables[1:], 1e-300))
+        ways[n + 1, 1:] = np.logaddexp(ways[n, :-1], joined)
+    return ways
+
+
+def many_tables(count: np.ndarray, weight: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
+    """Tables of many customers, from a distribution with nearly the mean and variance of the exact one.
+
+    Given their number, tables are a Poisson number of independent sizes whose sum is ``count``.  The
+    rate at which this sum is expected gives both moments.
+    """
+    ratio = count / weight
+    rate = np.log1p(ratio) / np.where(ratio > 1, 1 - discount, 1)
+    for _ in range(50):  # Newton's method for ratio = (1 - exp(-rate)) exp(rate (1 - discount))
+        grown = np.expm1(rate)
+        rate = np.maximum(rate - (np.log(grown) - discount * rate - np.log(ratio)) / ((grown + 1) / grown - discount), rate / 8)
+    tables = weight / discount * -np.expm1(-discount * rate)
+    spread = count + weight * (1 - discount) * np.expm1(-rate) ** 2 * np.exp(rate * (2 - discount))
+    variance = np.maximum(tables - count * (count / spread), 0)
+    # The first table is always there; the others follow a binomial distribution.
+    more = np.clip(tables - tables / count, 1e-12, count - 1)
+    trials = np.maximum(np.rint(more / np.clip(1 - variance / more, 1e-6, 1)), np.ceil(more))
+    return np.minimum(1 + draw.binomial(trials.astype(np.int64), more / trials), count)
+
+
+def draw_tables(count: np.ndarray, now: np.ndarray, weight: Callable[[np.ndarray, np.ndarray], np.ndarray], discount: float, draw: np.random.Generator) -> np.ndarray:
+    """New numbers of tables for the ``count`` customers of each word, who sit at ``now`` tables.
+
+    ``weight(i, k)`` is the weight of a further table for word i when its customers have k tables.
+    """
+    tables = np.minimum(count, 1).astype(float)
+    order = np.argsort(count, kind="stable")
+    sizes, begins = np.unique(count[order], return_index=True)
+    for n, begin, end in zip(sizes.astype(np.int64), begins, [*begins[1:], len(order)], strict=True):
+        if n > EXACT:
+            rest = order[begin:]
+            tables[rest] = many_tables(count[rest].astype(float), weight(rest, now[rest]), discount, draw)
             break
-        tables[:some] += draw.random(some) * (w[:some] + seated - discount * tables[:some]) < w[:some]
-    seated = ONE_BY_ONE
-    while some := int(np.searchsorted(-n, -seated)):
-        party = np.minimum(n[:some] - seated, seated // 20)
-        half, others = (party - 1) / 2, w[:some] + seated - discount * tables[:some]
-        # The chance halfway through the party, when some of it have opened tables.
-        chance = w[:some] / (others + half * (1 - discount * w[:some] / others))
-        tables[:some] += draw.binomial(party.astype(np.int64), chance)
-        seated += seated // 20
-    out = np.empty(len(count))
-    out[order] = tables
-    return out
+        if n > 1:
+            these = order[begin:end]
+            chance = np.cumsum(np.log(weight(these[:, None], np.arange(n))), axis=1) + log_seatings(discount)[n, 1 : n + 1]
+            chance = np.cumsum(np.exp(chance - chance.max(axis=1, keepdims=True)), axis=1)
+            tables[these] = 1 + (chance < draw.random((len(these), 1)) * chance[:, -1:]).sum(axis=1)
+    return tables
 
 
 def add_up(pieces: pa.Table) -> pa.Table:
-    """Totals of a group of contexts, for each shard in the order in which it sent its contexts."""
-    own = pieces.filter(pa.compute.greater_equal(pieces["shard"], 0))
+    """Totals of a group of contexts, for each shard in the order in which it sent its contexts.
+
+    Rows without names of contexts stay as they are.
+    """
+    sent = pa.compute.and_(pa.compute.greater_equal(pieces["shard"], 0), pa.compute.greater(pa.compute.binary_length(pieces["names"]), 0))
+    own = pieces.filter(sent)
     contexts, customers, tables = (unpack(own[c].to_pylist(), np.uint64) for c in ("names", "x", "y"))
     if not contexts:
         return pieces
@@ -124,7 +161,7 @@ def add_up(pieces: pa.Table) -> pa.Table:
     cuts = np.cumsum([len(c) for c in contexts])[:-1]
     sums = ([pack(v, np.uint64) for v in np.split(np.bincount(at, np.concatenate(values))[at], cuts)] for values in (customers, tables))
     new = pa.table([own["shard"], own["part"], pa.nulls(len(own), pa.binary()), *(pa.array(v, pa.binary()) for v in sums)], names=own.column_names)
-    return pa.concat_tables([new, pieces.filter(pa.compute.less(pieces["shard"], 0))])
+    return pa.concat_tables([new, pieces.filter(pa.compute.invert(sent))])
 
 
 class Shard:
@@ -151,7 +188,13 @@ class Shard:
         self.grouped = np.argsort(group, kind="stable")
         self.cuts = np.searchsorted(group[self.grouped], np.arange(shards + 1))
         self.customers, self.tables = np.zeros(len(group)), np.zeros(len(group))
-        for g, customers, tables in zip(*(known.column(c).to_pylist() for c in ("part", "x", "y")), strict=True):
+        # Before the first sweep all customers of a word share a table.
+        self.seated = np.minimum(self.count, 1)
+        self.parent = np.minimum(self.per_word(self.count), 1)
+        for g, names, customers, tables in zip(*(known.column(c).to_pylist() for c in ("part", "names", "x", "y")), strict=True):
+            if names is not None:  # this shard's own seating
+                self.seated, self.parent = (v.astype(float) for v in unpack([customers, tables], np.uint64))
+                continue
             places = self.grouped[self.cuts[g] : self.cuts[g + 1]]
             self.customers[places], self.tables[places] = unpack([customers, tables], np.uint64)
 
@@ -173,17 +216,21 @@ class Shard:
     def seatings(self, totals: Totals, draws: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Tables of each word in each context, tables in the parent, and chances of the next word."""
         draw = np.random.default_rng([seed, int(self.word[0]) if len(self.word) else 0])
-        d, base = totals.discount, 1 / (totals.words + 1)
+        d, base, guests = totals.discount, 1 / (totals.words + 1), PARENT_STRENGTH + totals.tables
         fresh = (PARENT_STRENGTH + PARENT_DISCOUNT * totals.parent_tables) * base
         open_new = (STRENGTH + d * self.tables)[self.context]
-        tables = np.minimum(self.count, 1)
+        tables, parent = self.seated, self.parent
         for _ in range(draws):
             customers = self.shared_with_others(tables, totals, 1)
-            parent = draw_tables(customers, np.full(len(customers), fresh), PARENT_DISCOUNT, draw)
-            chance = (np.maximum(customers - PARENT_DISCOUNT * parent, 0) + fresh) / (PARENT_STRENGTH + totals.tables)
-            weight = open_new * chance[self.of]
-            tables = draw_tables(self.count, weight, d, draw)
-            yield tables, parent, (np.maximum(self.count - d * tables, 0) + weight) / (STRENGTH + self.customers[self.context])
+            others = totals.parent_tables - parent
+            parent = draw_tables(customers, parent, lambda i, k: (PARENT_STRENGTH + PARENT_DISCOUNT * np.maximum(others[i] + k, 0)) * base, PARENT_DISCOUNT, draw)
+            chance = (np.maximum(customers - PARENT_DISCOUNT * parent, 0) + fresh) / guests
+            # Without this word's tables, and without the customers that they sent to the parent.
+            elsewhere = np.maximum(self.tables[self.context] - self.seated, 0)
+            sent = customers[self.of] - tables
+            known = np.maximum(sent - PARENT_DISCOUNT * np.minimum(parent[self.of], sent), 0) + fresh
+            tables = draw_tables(self.count, tables, lambda i, k: (STRENGTH + d * (elsewhere[i] + k)) * (known[i] + k) / guests, d, draw)
+            yield tables, parent, (np.maximum(self.count - d * tables, 0) + open_new * chance[self.of]) / (STRENGTH + self.customers[self.context])
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str = "doc_id", settled: float = 0.01, draws: int = 4, seed: int = 0) -> DataFrame:
@@ -254,20 +301,20 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
         return dealt.groupBy("shard").cogroup(known.where("shard >= 0").groupBy("shard"))
 
     def seat(pieces: pa.Table, known: pa.Table, totals: Totals | None, turn: int) -> pa.Table:
-        """One sweep over a shard; without totals every word starts with one table."""
+        """One sweep over a shard; without totals nobody moves yet."""
         shard = Shard(pieces, known, shards)
-        if totals is None:
-            tables, parent = np.minimum(shard.count, 1), None
-        else:
+        tables, parent = shard.seated, shard.parent
+        if totals is not None:
             for tables, parent, _ in shard.seatings(totals, 2, seed + turn):
                 pass
         many, count, sent = np.isin(shard.word, frequent), shard.per_word(shard.count), shard.per_word(tables)
         alone = ~many & (count > 0)
-        parents = alone.sum() if parent is None else parent[alone].sum()
-        few = [count.sum(), alone.sum(), tables.sum(), parents, (shard.count == 1).sum(), (shard.count == 2).sum()]
+        few = [count.sum(), alone.sum(), tables.sum(), parent[alone].sum(), (shard.count == 1).sum(), (shard.count == 2).sum()]
         number = pieces["shard"][0].as_py()
         # A row of no shard has what all tasks must know.
         rows = [(-1, number, pack(shard.word[many], np.uint64), pack(np.array(few), float), pack(np.concatenate([count[many], sent[many]]), float))]
+        # Its own seating comes back to the shard; rows of contexts' totals have names.
+        rows.append((number, number, b"", pack(tables, np.uint64), pack(parent, np.uint64)))
         customers, at_tables = shard.by_context(shard.count), shard.by_context(tables)
         for g in np.flatnonzero(np.diff(shard.cuts)).tolist():
             places = shard.grouped[shard.cuts[g] : shard.cuts[g + 1]]

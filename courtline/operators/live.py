@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions import classify_live_event, clock_seconds, parse_score, season_code
+from courtline.functions import classify_live_event, clock_seconds, margin, parse_score, season_code
+from courtline.operators.plays import filter_clutch_plays, filter_valid_plays, infer_possession
 from courtline.schemas import LIVE_EVENT_COLUMNS
 
 TOPIC_SUFFIX = "-pbp-live"
@@ -114,6 +115,27 @@ def normalize_live_actions(actions: DataFrame, keep=("poll_seq", "action_pos"))
     return actions.select(*kept, *[cols[c].alias(c) for c in LIVE_EVENT_COLUMNS])
 
 
+def live_clutch_plays(actions: DataFrame) -> DataFrame:
+    """Kept live actions with ``home_team_id`` as clutch plays in the archive's terms.
+
+    They carry what the win model reads.  Types that the archive has no event
+    class for, such as timeouts, are left out, but count as the action before
+    a rebound.  Without either score there is no margin, so no clutch play.
+    """
+    kind = F.lower("action_type")
+    same_word = [t.lower() for t in ("Rebound", "Foul", "Turnover", "Steal", "Block", "Violation")]
+    event = F.when(kind.isin("2pt", "3pt"), classify_live_event(F.col("action_type"), F.col("shot_result"))) \
+        .when(kind == "freethrow", F.lit("Free Throw")).when(kind.isin(same_word), F.initcap(kind))
+    home, away = parse_score(F.col("score_home")), parse_score(F.col("score_away"))
+    before = Window.partitionBy("game_id").orderBy("action_number")
+    plays = actions.select(
+        "game_id", "action_number", "period", "team_id", F.col("person_id").alias("player_id"), clock_seconds(F.col("clock")).alias("pc_time"),
+        event.alias("event_msg_type"), F.col("sub_type").alias("event_msg_action_type"), live_event_team(F.col("team_id"), F.col("home_team_id")).alias("event_team"),
+        home.alias("home_score"), away.alias("away_score"), margin(home, away).alias("score_margin"),
+        F.lag("team_id").over(before).alias("prev_team_id"), F.lag(F.lit(1), 1, 0).over(before).alias("has_prev"))
+    return infer_possession(filter_clutch_plays(filter_valid_plays(plays)))
+
+
 def poll_maxima(snapshots: DataFrame) -> DataFrame:
     """Largest action number of each distinct non-empty poll.
 

@@ -55,14 +55,14 @@ def live_snapshot_stream(spark: SparkSession, data_dir: str, max_files_per_trigg
     return reader.parquet(stream_path(data_dir, SNAPSHOTS_TABLE))
 
 
-def event_changes(snapshots: DataFrame, teams: DataFrame, emitted: DataFrame, block: int = POLL_BLOCK) -> DataFrame:
-    """Messages that bring the emitted actions up to date with new polls.
-
-    ``emitted`` (``game_id``, ``poll_seq``, ``action_pos``, ``action_number``)
-    holds the actions emitted so far for at least the games in
-    ``snapshots``.  Games without a usable box score emit nothing and leave
-    no trace.  Polls that were seen before, and polls with nothing above the
-    earlier ones, are never exploded.
+def current_actions(snapshots: DataFrame, teams: DataFrame, emitted: DataFrame, block: int = POLL_BLOCK) -> DataFrame:
+    """The actions that count once new polls have landed; ``old`` marks those of ``emitted``.
+
+    ``emitted`` (``game_id``, ``poll_seq``, ``action_pos``, ``action_number``
+    and any fields of live actions) holds the actions that counted so far for
+    at least the games in ``snapshots``.  Games without a usable box score
+    emit nothing and leave no trace.  Polls that were seen before, and polls
+    with nothing above the earlier ones, are never exploded.
     """
     poll = ["game_id", "poll_seq"]
     snapshots = snapshots.join(teams.select("game_id"), "game_id", "left_semi").join(emitted.select(*poll).distinct(), poll, "left_anti")
@@ -70,7 +70,13 @@ def event_changes(snapshots: DataFrame, teams: DataFrame, emitted: DataFrame, bl
     known = emitted.groupBy(*poll).agg(F.max("action_number").alias("poll_max"))
     prior = prior_poll_maxima(maxima.unionByName(known), block)
     new = attach_home_team(scan_live_actions(contributing_polls(snapshots, maxima, prior)), teams)
-    kept = keep_new_actions(emitted.withColumn("old", F.lit(True)).unionByName(new.withColumn("old", F.lit(False)), allowMissingColumns=True), prior)
+    return keep_new_actions(emitted.withColumn("old", F.lit(True)).unionByName(new.withColumn("old", F.lit(False)), allowMissingColumns=True), prior)
+
+
+def event_changes(snapshots: DataFrame, teams: DataFrame, emitted: DataFrame, block: int = POLL_BLOCK) -> DataFrame:
+    """Messages that bring the emitted actions up to date with new polls."""
+    poll = ["game_id", "poll_seq"]
+    kept = current_actions(snapshots, teams, emitted, block)
     events = event_envelope(normalize_live_actions(kept.where("not old")), keep=(*poll, "action_pos", "action_number"))
     withdrawn = emitted.join(kept.select("game_id", "action_number"), ["game_id", "action_number"], "left_anti")
     notice = F.to_json(F.struct("game_id", "action_number", F.lit(True).alias("withdrawn")))

@@ -8,6 +8,7 @@ import pytest
 from courtline import schemas
 from courtline.operators.model import FEATURES, WinProbabilityModel
 from courtline.plans import live as live_jobs
+from courtline.plans import live_odds as odds_jobs
 from courtline.streaming.live_odds import live_odds, score_live_actions, start_live_odds
 
 MODEL = WinProbabilityModel(["Foul - Personal", "Free Throw", "Made Shot", "Rebound"], {f: (0.0, 1.0) for f in FEATURES}, 0.5,
@@ -55,3 +56,10 @@ def test_scored_while_polls_land_in_any_order(spark, feed):
     expected = score_live_actions(live_jobs.kept_live_actions(spark, feed), MODEL)
     assert sorted(map(tuple, live_odds(spark, checkpoint).collect())) == sorted(map(tuple, expected.collect()))
     assert expected.count() > 6
+
+
+def test_a_second_run_uses_the_saved_model(spark, data_root, scratch_dir, monkeypatch):
+    data = os.path.join(data_root, "sf0.01")
+    first = sorted(map(tuple, odds_jobs.live_win_probability(spark, data, out_dir=scratch_dir).collect()))
+    monkeypatch.setattr(odds_jobs, "fit_win_model", None)
+    assert first and sorted(map(tuple, odds_jobs.live_win_probability(spark, data, out_dir=scratch_dir).collect())) == first

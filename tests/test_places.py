@@ -60,6 +60,7 @@ def test_high_water_mark_over_files(spark, scratch_dir):
     live.live_score_margin,
     live.live_team_sides,
     live.normalize_live_actions,
+    live.scan_live_actions,
 ])
 def test_polls_are_not_shuffled(spark, data_root, job):
     """Every poll repeats its game's past, so shuffled polls are many times the size of the files."""

@@ -29,6 +29,8 @@ restarted query never republishes a batch and removes nothing.
 from __future__ import annotations
 
 import os
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +51,21 @@ SENT = f"{EMITTED}, withdrawn boolean, topic string, key string, value string, {
 
 
 def live_snapshot_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of snapshots as they land, by name.  A micro-batch reads from them only the columns that each step needs."""
     reader = spark.readStream.schema(LIVE_SNAPSHOTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(data_dir, SNAPSHOTS_TABLE))
+    return reader.parquet(stream_path(data_dir, SNAPSHOTS_TABLE)).select("_metadata.file_path")
+
+
+def landed_snapshots(files: DataFrame) -> DataFrame:
+    """The snapshots in a micro-batch of files."""
+    spark = files.sparkSession
+    names = [unquote(r[0]) for r in files.distinct().collect()]
+    if not names:
+        return spark.createDataFrame([], LIVE_SNAPSHOTS)
+    # A name may hold characters that would be read as a pattern.
+    return spark.read.schema(LIVE_SNAPSHOTS).parquet(*(re.sub(r"([\\{}\[\]*?])", r"\\\1", n) for n in names))
 
 
 def current_actions(snapshots: DataFrame, teams: DataFrame, emitted: DataFrame, block: int = POLL_BLOCK) -> DataFrame:
@@ -65,8 +78,7 @@ def current_actions(snapshots: DataFrame, teams: DataFrame, emitted: DataFrame,
     with nothing above the earlier ones, are never exploded.
     """
     poll = ["game_id", "poll_seq"]
-    snapshots = snapshots.join(teams.select("game_id"), "game_id", "left_semi").join(emitted.select(*poll).distinct(), poll, "left_anti")
-    maxima = poll_maxima(snapshots)
+    maxima = poll_maxima(snapshots).join(teams.select("game_id"), "game_id", "left_semi").join(emitted.select(*poll).distinct(), poll, "left_anti")
     known = emitted.groupBy(*poll).agg(F.max("action_number").alias("poll_max"))
     prior = prior_poll_maxima(maxima.unionByName(known), block)
     new = attach_home_team(scan_live_actions(contributing_polls(snapshots, maxima, prior)), teams)
@@ -134,6 +146,6 @@ def start_live_events(spark: SparkSession, data_dir: str, sink_path: str, checkp
     teams = game_teams(read_table(spark, data_dir, BOX_SCORES))
     publish = micro_batch_publisher(spark, teams, sink_path, os.path.join(checkpoint, "emitted"), sink_format, sink_options, block)
     writer = live_snapshot_stream(spark, data_dir, max_files_per_trigger).writeStream \
-        .option("checkpointLocation", os.path.join(checkpoint, "stream")).foreachBatch(publish)
+        .option("checkpointLocation", os.path.join(checkpoint, "stream")).foreachBatch(lambda files, batch_id: publish(landed_snapshots(files), batch_id))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()

@@ -18,7 +18,7 @@ from courtline.operators.live import POLL_BLOCK, game_teams, live_clutch_plays
 from courtline.operators.model import WinProbabilityModel
 from courtline.sources.landed import BOX_SCORES, read_table
 from courtline.storage import PartTable, hashed_part
-from courtline.streaming.live_events import EMITTED, current_actions, live_snapshot_stream
+from courtline.streaming.live_events import EMITTED, current_actions, landed_snapshots, live_snapshot_stream
 
 KEPT = (f"{EMITTED}, clock string, period int, team_id bigint, action_type string, shot_result string, sub_type string, "
         "person_id bigint, score_home string, score_away string, home_team_id bigint")
@@ -42,7 +42,8 @@ def start_live_odds(spark: SparkSession, data_dir: str, model: WinProbabilityMod
     teams = game_teams(read_table(spark, data_dir, BOX_SCORES))
     kept, odds = (PartTable(spark, os.path.join(checkpoint, name), schema) for name, schema in (("kept", KEPT), ("odds", ODDS)))
 
-    def update(snapshots: DataFrame, batch_id: int) -> None:
+    def update(files: DataFrame, batch_id: int) -> None:
+        snapshots = landed_snapshots(files)
         if batch_id and batch_id - 1 not in odds.versions():
             raise RuntimeError(f"no scored plays of micro-batch {batch_id - 1} under {checkpoint}")
         part = hashed_part("game_id")

@@ -1,6 +1,7 @@
 """Wide rows stay where they are read: the right ones are found by place, and none is shuffled or sorted."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from courtline.operators import live as ops
 from courtline.plans import live
 from courtline.schemas import LIVE_SNAPSHOTS
 from courtline.sources.places import has_places, one_of_copies, with_number
+from courtline.streaming.live_events import EMITTED, event_changes, landed_snapshots
 from tests.test_live import _brute_force, _snapshots
 
 
@@ -53,6 +55,13 @@ def test_high_water_mark_over_files(spark, scratch_dir):
     assert all(lists[r.game_id, r.poll_seq][r.action_pos] == r.action_number for r in kept.collect())
 
 
+def test_file_names_are_no_patterns(spark, scratch_dir):
+    folder = Path(scratch_dir) / "a b{1}[2]"
+    _snapshots(spark, [("g", 1, [1])]).write.parquet(str(folder))
+    files = spark.createDataFrame([(f.as_uri(),) for f in folder.glob("*.parquet")], "file_path string")
+    assert landed_snapshots(files).count() == 1
+
+
 @pytest.mark.parametrize("job", [
     live.live_lost_actions,
     live.attach_home_team,
@@ -65,3 +74,9 @@ def test_high_water_mark_over_files(spark, scratch_dir):
 def test_polls_are_not_shuffled(spark, data_root, job):
     """Every poll repeats its game's past, so shuffled polls are many times the size of the files."""
     assert not [s for s in moved(job(spark, f"{data_root}/sf0.001"), "Exchange", "Sort") if "shotResult" in s]
+
+
+def test_new_polls_are_not_shuffled(spark, data_root):
+    polls, teams = live.read_live_snapshots(spark, f"{data_root}/sf0.001"), live._teams(spark, f"{data_root}/sf0.001")
+    changes = event_changes(polls, teams, spark.createDataFrame([], EMITTED))
+    assert not [s for s in moved(changes, "Exchange", "Sort") if "shotResult" in s]

@@ -11,6 +11,7 @@ from courtline.plans import live
 from courtline.schemas import LIVE_SNAPSHOTS
 from courtline.sources.places import has_places, one_of_copies, with_number
 from courtline.streaming.live_events import EMITTED, event_changes, landed_snapshots
+from courtline.streaming.live_odds import KEPT, current_actions
 from tests.test_live import _brute_force, _snapshots
 
 
@@ -80,3 +81,9 @@ def test_new_polls_are_not_shuffled(spark, data_root):
     polls, teams = live.read_live_snapshots(spark, f"{data_root}/sf0.001"), live._teams(spark, f"{data_root}/sf0.001")
     changes = event_changes(polls, teams, spark.createDataFrame([], EMITTED))
     assert not [s for s in moved(changes, "Exchange", "Sort") if "shotResult" in s]
+
+
+def test_new_polls_are_not_shuffled_to_be_scored(spark, data_root):
+    polls, teams = live.read_live_snapshots(spark, f"{data_root}/sf0.001"), live._teams(spark, f"{data_root}/sf0.001")
+    kept = current_actions(polls, teams, spark.createDataFrame([], KEPT))
+    assert not [s for s in moved(kept, "Exchange", "Sort") if "shotResult" in s]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtline.functions import classify_event, clock_seconds, margin, parse_score, season_code
 from courtline.functions.events import relabel_untyped, is_assist, is_block, is_steal
 from courtline.schemas import CLUTCH_COLUMNS
+from courtline.sources.places import one_of_copies
 
 # Output name of each archived action field.
 ACTION_FIELDS = {
@@ -44,18 +45,13 @@ def latest_documents(docs: DataFrame, fields=tuple(ACTION_FIELDS)) -> DataFrame:
     A document is usable when both ``game`` and ``game.gameId`` are present.
     Only the named action fields are read: each is taken as its own array,
     which Parquet reads as a separate leaf column, and the arrays are zipped
-    back into one action list.  ``max_by`` runs as a partial aggregate, so
-    identical re-landed copies collapse before the shuffle on ``game_id``;
-    that shuffle then also serves the per-game windows downstream.
+    back into one action list.  Older documents are left out by their place,
+    so whole documents are never sorted; the shuffle on ``game_id`` serves
+    the per-game windows downstream.
     """
     actions = F.arrays_zip(*[F.col(f"game.actions.{f}").alias(f) for f in fields])
-    return (
-        docs.where(F.col("game.gameId").isNotNull())
-        .select("game_id", "fetched_at", actions.alias("actions"))
-        .groupBy("game_id")
-        .agg(F.max_by(F.struct("fetched_at", "actions"), "fetched_at").alias("doc"))
-        .select("game_id", "doc.fetched_at", "doc.actions")
-    )
+    usable = docs.where(F.col("game.gameId").isNotNull()).select("game_id", "fetched_at", actions.alias("actions"))
+    return one_of_copies(usable, ["game_id"], newest="fetched_at").repartition("game_id")
 
 
 def explode_actions(latest: DataFrame, min_period: int = MIN_PERIOD,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.operators import live as ops
-from courtline.plans import live
+from courtline.plans import live, lineups
 from courtline.schemas import LIVE_SNAPSHOTS
 from courtline.sources.places import has_places, one_of_copies, with_number
 from courtline.streaming.live_events import EMITTED, event_changes, landed_snapshots
@@ -87,3 +87,8 @@ def test_new_polls_are_not_shuffled_to_be_scored(spark, data_root):
     polls, teams = live.read_live_snapshots(spark, f"{data_root}/sf0.001"), live._teams(spark, f"{data_root}/sf0.001")
     kept = current_actions(polls, teams, spark.createDataFrame([], KEPT))
     assert not [s for s in moved(kept, "Exchange", "Sort") if "shotResult" in s]
+
+
+def test_documents_are_not_sorted(spark, data_root):
+    """A task would hold the action lists of all documents that it reads."""
+    assert not [s for s in moved(lineups.player_stints(spark, f"{data_root}/sf0.001"), "Sort") if "array<struct" in s]

@@ -11,9 +11,10 @@ again with another seed, until they have no more than s empty parts, so no link
 
 Texts with one and the same set are one class from the start.  Classes that share a signature often
 share no more than a passage.  They are first told apart by small counts of their n-grams per bucket,
-which can't differ by more than the sets do.  Those that remain together are compared exactly, in
-groups of bounded size, and only a spanning forest of their links leaves a task: the output grows
-with the number of classes, not with the number of pairs.
+which can't differ by more than the sets do, and most of them by a few bits of each count, so that
+large groups are soon told apart too.  Those that remain together are compared exactly, in groups of
+bounded size, and only a spanning forest of their links leaves a task: the output grows with the
+number of classes, not with the number of pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from courtline.llm.text import TEXT, add_columns, chunks, find_words, mix, space
 BAND = 1.5
 #: Classes that one task compares with each other; larger groups go through pairs of blocks.
 GROUP_ROWS = 3000
+#: The same for classes of which only the counts are compared.
+COUNTED_ROWS = 24_000
 #: Bits of the filter that tells which texts must be read again.
 FILTER_BITS = 1 << 24
 #: Signatures for one task to sort.
@@ -83,27 +86,42 @@ def bucket_counts(hashed: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), sets, [None, pa.py_buffer(ends), pa.py_buffer(counts)])
 
 
+def count_bits(counts: np.ndarray, differ: int) -> np.ndarray:
+    """A column of bits for each set, of which no more differ between two sets than their counts do.
+
+    Counting on by one flips one bit.  There are enough bits to tell sets apart that differ by more than ``differ``.
+    """
+    each = min(16, 1 << (differ // 64).bit_length())
+    flags = [np.packbits((counts - np.uint8(i + 1)) % (2 * each) < each, axis=1) for i in range(each)]
+    return np.ascontiguousarray(np.concatenate(flags, axis=1).view(np.uint64).T)
+
+
 def maybe_linked(counts: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
     """For each set the first one of its group: sets that could be linked, directly or through others.
 
-    Sets whose counts differ by more than linked sets can are apart.  A group is followed from set to
-    set, and each is compared only with those that have no group yet.
+    Sets whose counts differ by more than linked sets can are apart; most are told apart by bits of the
+    counts alone.  A group is followed from set to set, and each is compared only with those that have
+    no group yet.
     """
-    counts, size = counts.astype(np.int16), size.astype(np.int64)
+    size = size.astype(np.int64)
+    all_bits = count_bits(counts, int((100 - percent) * 2 * size.max(initial=0) // (100 + percent)))
     root = np.full(len(size), -1)
-    left = np.arange(len(size))
-    for first in range(len(size)):
-        if root[first] >= 0:
-            continue
+    left, bits, sizes = np.arange(len(size)), all_bits, size
+    while len(left):
+        first = left[0]
         root[first] = first
-        left, ahead = left[left != first], [first]
+        left, bits, sizes, ahead = left[1:], bits[:, 1:], sizes[1:], [first]
         while ahead and len(left):
             at = ahead.pop()
-            differ = np.abs(counts[left] - counts[at]).sum(1, dtype=np.int64)
-            near = differ * (100 + percent) <= (100 - percent) * (size[left] + size[at])
-            root[left[near]] = first
-            ahead += left[near].tolist()
-            left = left[~near]
+            most = (100 - percent) * (sizes + size[at]) // (100 + percent)
+            near = np.flatnonzero(np.bitwise_count(bits ^ all_bits[:, at, None]).sum(0, dtype=np.int64) <= most)
+            near = near[np.abs(counts[left[near]].astype(np.int16) - counts[at]).sum(1, dtype=np.int64) <= most[near]]
+            if len(near):
+                root[left[near]] = first
+                ahead += left[near].tolist()
+                rest = np.ones(len(left), bool)
+                rest[near] = False
+                left, bits, sizes = left[rest], bits[:, rest], sizes[rest]
     return root
 
 
@@ -312,9 +330,9 @@ def similar_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", widt
             members = members.join(above, "hub").select(F.col("above").alias("hub"), "class").distinct().checkpoint()
         return members
 
-    def together(members: DataFrame, described: DataFrame) -> DataFrame:
+    def together(members: DataFrame, described: DataFrame, most: int) -> DataFrame:
         """The described classes of each hub in one task; large groups go through pairs of blocks."""
-        blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / (GROUP_ROWS // 2)).cast("int").alias("blocks"))
+        blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / (most // 2)).cast("int").alias("blocks"))
         blocks = blocks.select("hub", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1).alias("blocks"))
         tasks = (
             members.join(blocks, "hub")
@@ -343,7 +361,8 @@ def similar_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", widt
         .checkpoint()
     )
     counted = sets.select("class", "n_shingles", "counts").dropDuplicates(["class"])
-    members = merged(together(merged(members), counted).mapInArrow(sift, "hub long, class long").distinct().checkpoint())
+    # Groups become one only after this: before, they would grow much faster than the input, as most share a class.
+    members = merged(together(members, counted, COUNTED_ROWS).mapInArrow(sift, "hub long, class long").distinct().checkpoint())
     # The texts of these classes are read again.  A bit map of fixed size says which; a text that
     # it lets through by chance finds no partner in the join.
     bit = F.col("class").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
@@ -376,7 +395,7 @@ def similar_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", widt
             yield pa.RecordBatch.from_arrays([pa.array(name[root[other]]), pa.array(name[other])], ["a", "b"])
 
     shingles = docs.select(F.col("text").alias(TEXT)).mapInArrow(again, "class long, shingles binary").dropDuplicates(["class"])
-    edges = together(members, shingles).mapInArrow(compare, "a long, b long")
+    edges = together(members, shingles, GROUP_ROWS).mapInArrow(compare, "a long, b long")
     component = connected_components(edges).withColumnRenamed("node", "class")
     firsts = sets.where("class is not null").groupBy("class").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     firsts = firsts.join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))

@@ -10,24 +10,33 @@ Tokens are dealt to tasks by word, so a task holds all counts of its words.  Tas
 at the same time, with the totals of the sweep before.  The restaurants' totals are added up by
 context in other tasks, and each task gets back those of the contexts that it holds.  Very frequent
 words are dealt by word and context; their totals, of which there are few, go to all tasks.
+
+Tokens and names of contexts are shuffled once.  All steps split their rows alike, so later ones read
+those same shuffle files in place.  A sweep moves only numbers of tables that can change: a word seen
+once in a context always has one table there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import RDD, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from courtline.llm.text import TEXT, add_columns, chunks, find_words, mix, space_separated
+from courtline.llm.text import TEXT, chunks, find_words, mix, space_separated
 
-#: Texts that are dealt together at most.
-MOST_TEXTS = 1 << 16
+#: Texts that are dealt together at most, and about how many bytes of them.
+MOST_TEXTS, DEALT_BYTES = 1 << 16, 12_000_000
+#: Bytes of text whose words are looked for at once, which takes some 40 times as much memory.
+READ_BYTES = 1_000_000
 #: A word with more than this share of all tokens is dealt to many tasks; there are at most 1,000.
 FREQUENT = 0.001
 SLICES = 64
@@ -35,6 +44,8 @@ TASK_TOKENS = 1_500_000
 START, END = np.uint64(1), np.uint64(2)
 #: The parent restaurant's strength and discount, and the strength of the contexts'.
 PARENT_STRENGTH, PARENT_DISCOUNT, STRENGTH = 1.0, 0.6, 1.0
+#: Parts of a text's score are sent as multiples of this.
+UNIT = 2.0**-32
 #: Up to so many customers of a word, the number of their tables is drawn from its exact distribution.
 EXACT = 200
 
@@ -49,6 +60,17 @@ def unpack(packed: list[bytes], kind: type) -> list[np.ndarray]:
     return [np.ascontiguousarray(np.frombuffer(zstandard.decompress(p), np.uint8).reshape(size, -1).T).view(kind).ravel() for p in packed]
 
 
+def to_bytes(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def from_bytes(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
+
+
 @dataclass
 class Tokens:
     """Words of some texts with an end after each text, and the contexts they stand in."""
@@ -61,6 +83,13 @@ class Tokens:
 
 
 def read_tokens(column: pa.Array) -> Tokens:
+    found = [read_some(p.column(0)) for p in chunks(pa.RecordBatch.from_arrays([column], [TEXT]), TEXT, READ_BYTES)]
+    begins = np.cumsum([0, *(len(t.size) for t in found)])
+    text = [t.text + begin for t, begin in zip(found, begins, strict=False)]
+    return Tokens(*map(np.concatenate, ([t.word for t in found], [t.context for t in found], text, [t.name for t in found], [t.size for t in found])))
+
+
+def read_some(column: pa.Array) -> Tokens:
     words = find_words(column, space_separated())
     size = words.per_text() + 1
     last = np.cumsum(size) - 1
@@ -167,70 +196,123 @@ def add_up(pieces: pa.Table) -> pa.Table:
 class Shard:
     """All tokens of some words: their counts by context, and the texts they are in."""
 
-    def __init__(self, pieces: pa.Table, known: pa.Table, shards: int):
-        rows = list(zip(*(pieces.column(c).to_pylist() for c in "abcdefg"), strict=True))
-        part = lambda k, kind: unpack([r[k] for r in rows], kind)
-        join = lambda found, kind: np.concatenate([np.empty(0, kind), *found])
-        texts, names = part(4, np.uint16), part(5, np.uint64)
-        base = np.cumsum([0, *map(len, names)])
-        self.text = join([t + b for t, b in zip(texts, base, strict=False)], np.int64)
-        self.name, trained = join(names, np.uint64), join(part(6, np.uint32), np.uint32)
-        word, repeat = join(part(0, np.uint64), np.uint64), join(part(1, np.uint32), np.uint32)
-        context = join([c[at] for c, at in zip(part(2, np.uint64), part(3, np.uint32), strict=True)], np.uint64)
-        del rows
+    def __init__(self, pieces: list[tuple], shards: int):
+        part = lambda k, kind: unpack([p[k] for p in pieces], kind)
+        self.texts = np.cumsum([0, *map(len, part(5, np.uint16))])
+        self.text = np.concatenate([t + b for t, b in zip(part(4, np.uint16), self.texts, strict=False)])
+        trained = np.concatenate(part(6, np.uint32))
+        word, repeat = np.concatenate(part(0, np.uint64)), np.concatenate(part(1, np.uint32))
+        names = part(2, np.uint64)
         self.word, number = np.unique(word, return_inverse=True)
-        self.contexts, context = np.unique(context, return_inverse=True)
-        cell, self.cell = np.unique(np.repeat(number, repeat) * len(self.contexts) + context, return_inverse=True)
-        self.of, self.context = np.divmod(cell, max(1, len(self.contexts)))
+        contexts, place = np.unique(np.concatenate(names), return_inverse=True)
+        context = np.concatenate([p[at] for p, at in zip(np.split(place, np.cumsum([len(c) for c in names])[:-1]), part(3, np.uint32), strict=True)])
+        cell, self.cell = np.unique(np.repeat(number, repeat) * len(contexts) + context, return_inverse=True)
+        self.of, context = np.divmod(cell, len(contexts))
         self.count = np.bincount(self.cell, trained[self.text], len(cell))
-        # Totals are added up in as many groups of contexts as there are shards.
-        group = (self.contexts % np.uint64(shards)).astype(np.int64)
-        self.grouped = np.argsort(group, kind="stable")
-        self.cuts = np.searchsorted(group[self.grouped], np.arange(shards + 1))
-        self.customers, self.tables = np.zeros(len(group)), np.zeros(len(group))
-        # Before the first sweep all customers of a word share a table.
-        self.seated = np.minimum(self.count, 1)
-        self.parent = np.minimum(self.per_word(self.count), 1)
-        for g, names, customers, tables in zip(*(known.column(c).to_pylist() for c in ("part", "names", "x", "y")), strict=True):
-            if names is not None:  # this shard's own seating
-                self.seated, self.parent = (v.astype(float) for v in unpack([customers, tables], np.uint64))
-                continue
-            places = self.grouped[self.cuts[g] : self.cuts[g + 1]]
-            self.customers[places], self.tables[places] = unpack([customers, tables], np.uint64)
-
-    def by_context(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.context, values, len(self.contexts))
+        # Totals are added up in as many groups of contexts as there are shards; a group's contexts lie together.
+        group = (contexts % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        self.contexts, self.cuts = contexts[order], np.searchsorted(group[order], np.arange(shards + 1))
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.context = place[context]
 
     def per_word(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.of, values, len(self.word))
 
-    def shared_with_others(self, values: np.ndarray, totals: Totals, k: int) -> np.ndarray:
-        """Sums by word; those of frequent words, which are in many tasks, come from the totals."""
-        out = self.per_word(values)
-        for word, known in totals.frequent.items():
-            i = int(np.searchsorted(self.word, np.uint64(word)))
-            if i < len(self.word) and self.word[i] == word:
-                out[i] = known[k]
-        return out
-
-    def seatings(self, totals: Totals, draws: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Tables of each word in each context, tables in the parent, and chances of the next word."""
-        draw = np.random.default_rng([seed, int(self.word[0]) if len(self.word) else 0])
+    def seats(self, frequent: np.ndarray) -> Seats:
+        moving, count = self.count > 1, self.per_word(self.count)
+        many = np.flatnonzero(np.isin(self.word, frequent))
+        known = [self.count.sum(), (count > 0).sum() - (count[many] > 0).sum(), (self.count == 1).sum(), (self.count == 2).sum()]
+        return Seats(np.array(known, float), self.word[:1], many, self.word[many], count[many], self.per_word(self.count == 1), self.of[moving], self.context[moving], self.count[moving], self.cuts)
+
+
+@dataclass
+class Seats:
+    """What a sweep needs of a shard: the cells (a word in a context) with several customers."""
+
+    known: np.ndarray  # tokens, words that aren't frequent, cells with one customer and with two
+    first: np.ndarray  # the smallest word
+    many: np.ndarray  # places of frequent words, the words, and their customers
+    names: np.ndarray
+    many_count: np.ndarray
+    alone: np.ndarray  # each word's cells with one customer
+    of: np.ndarray  # each cell's word, context and customers
+    context: np.ndarray
+    count: np.ndarray
+    cuts: np.ndarray  # where each group of contexts begins
+
+    KINDS = (float, np.uint64, np.uint32, np.uint64, np.uint64, np.uint32, np.uint32, np.uint32, np.uint32, np.uint32)
+
+    def packed(self) -> tuple[bytes, ...]:
+        return tuple(pack(v, k) for v, k in zip(vars(self).values(), self.KINDS, strict=True))
+
+    @classmethod
+    def unpacked(cls, packed: tuple[bytes, ...]) -> Seats:
+        found = (unpack([p], k)[0] for p, k in zip(packed, cls.KINDS, strict=True))
+        return cls(*(v.astype(np.int64) if v.dtype == np.uint32 else v for v in found))
+
+    def at_start(self) -> tuple[np.ndarray, np.ndarray]:
+        """Before the first sweep all customers of a word share a table."""
+        return np.ones(len(self.of)), np.minimum(self.per_word(self.count) + self.alone, 1)
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.of, values, len(self.alone))
+
+    def summary(self, tables: np.ndarray, parent: np.ndarray) -> tuple[np.ndarray, list[tuple[int, float, float]]]:
+        """What all tasks must know of this shard: sums, and customers and tables of frequent words."""
+        sent = self.per_word(tables) + self.alone
+        tokens, words, once, twice = self.known
+        sums = np.array([tokens, words, sent.sum(), parent.sum() - parent[self.many].sum(), once, twice])
+        return sums, list(zip(self.names.tolist(), self.many_count.tolist(), sent[self.many].tolist(), strict=True))
+
+    def seatings(self, tables: np.ndarray, parent: np.ndarray, at: np.ndarray, totals: Totals, draws: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Tables of each cell, tables of each word in the parent, and its chances there.
+
+        ``at`` has the tables of each context in the whole corpus.
+        """
+        draw = np.random.default_rng([seed, int(self.first[0])])
         d, base, guests = totals.discount, 1 / (totals.words + 1), PARENT_STRENGTH + totals.tables
         fresh = (PARENT_STRENGTH + PARENT_DISCOUNT * totals.parent_tables) * base
-        open_new = (STRENGTH + d * self.tables)[self.context]
-        tables, parent = self.seated, self.parent
+        # Without this word's tables.
+        elsewhere = np.maximum(at[self.context] - tables, 0)
         for _ in range(draws):
-            customers = self.shared_with_others(tables, totals, 1)
+            customers = self.per_word(tables) + self.alone
+            # Frequent words are in many tasks.
+            customers[self.many] = [totals.frequent[w][1] for w in self.names.tolist()]
             others = totals.parent_tables - parent
             parent = draw_tables(customers, parent, lambda i, k: (PARENT_STRENGTH + PARENT_DISCOUNT * np.maximum(others[i] + k, 0)) * base, PARENT_DISCOUNT, draw)
             chance = (np.maximum(customers - PARENT_DISCOUNT * parent, 0) + fresh) / guests
-            # Without this word's tables, and without the customers that they sent to the parent.
-            elsewhere = np.maximum(self.tables[self.context] - self.seated, 0)
+            # Without the customers that this word's tables sent to the parent.
             sent = customers[self.of] - tables
             known = np.maximum(sent - PARENT_DISCOUNT * np.minimum(parent[self.of], sent), 0) + fresh
             tables = draw_tables(self.count, tables, lambda i, k: (STRENGTH + d * (elsewhere[i] + k)) * (known[i] + k) / guests, d, draw)
-            yield tables, parent, (np.maximum(self.count - d * tables, 0) + open_new * chance[self.of]) / (STRENGTH + self.customers[self.context])
+            yield tables, parent, chance
+
+
+def by_kind(rows: Iterable[tuple]) -> dict[str, list[tuple]]:
+    """The rows of a partition, which are pairs of its number and (kind, values..), by their kind."""
+    out = defaultdict(list)
+    for _, (kind, *values) in rows:
+        out[kind].append(tuple(values))
+    return out
+
+
+def in_order(sums: list[tuple], k: int) -> np.ndarray:
+    """Totals of a shard's contexts, which come as a row for each group."""
+    return np.concatenate(unpack([r[k] for r in sorted(sums, key=lambda r: r[0])], np.uint64)).astype(float)
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``DEALT_BYTES``, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= DEALT_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str = "doc_id", settled: float = 0.01, draws: int = 4, seed: int = 0) -> DataFrame:
@@ -243,11 +325,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
     swept until the numbers of tables change by no more than the share ``settled`` or turn back.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-
-    def name(column: pa.Array) -> list[pa.Array]:
-        tokens = read_tokens(column)
-        return [pa.array(tokens.name.view(np.int64)), pa.array(tokens.size)]
+    rows = docs.select(F.col(f"`{text}`").alias(TEXT), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(f"`{id}`").alias("id"))
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,16 +334,16 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
                 most = count > FREQUENT / 2 * count.sum()
                 yield pa.RecordBatch.from_arrays([pa.array([*word[most].view(np.int64), None]), pa.array([*count[most], count.sum()])], ["word", "n"])
 
-    texts = rows.select(F.col("text").alias(TEXT), "held_out")
-    counts = {r["word"]: r["n"] for r in texts.select(TEXT).mapInArrow(often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    counts = {r["word"]: r["n"] for r in rows.select(TEXT).mapInArrow(often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
     total = counts.pop(None, 0)
     frequent = np.sort(np.array([w for w, n in counts.items() if n > FREQUENT * total], np.int64).view(np.uint64))
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // TASK_TOKENS + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        task, number = TaskContext.get().partitionId(), 0
+        for batch in gathered(batches):
             for begin in range(0, batch.num_rows, MOST_TEXTS):
-                for part in chunks(batch.slice(begin, MOST_TEXTS), TEXT):
+                for part in chunks(batch.slice(begin, MOST_TEXTS), TEXT, DEALT_BYTES):
                     tokens = read_tokens(part.column(0))
                     trains = ~part.column(1).to_numpy(zero_copy_only=False)
                     # Copies of a text score the same: one stands for all that are here.
@@ -282,86 +360,140 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", id: str =
                     order = np.lexsort((context, word, shard))
                     shard, word, context, text = shard[order], word[order], context[order], text[order]
                     cuts = np.searchsorted(shard, np.arange(shards + 1))
-                    out: list[tuple] = []
+                    # The texts' ids wait for the scores.
+                    ids = pa.RecordBatch.from_arrays([part.column(2), part.column(1), pa.array(tokens.size), pa.array(copy)], ["id", "held_out", "n_tokens", "copy"])
+                    out: list[tuple] = [((task + number) % shards, task, number, to_bytes(ids), *[None] * 6)]
                     for s in np.flatnonzero(np.diff(cuts)):
                         span = slice(cuts[s], cuts[s + 1])
                         new = np.flatnonzero(np.concatenate([[True], word[span][1:] != word[span][:-1]]))
                         used, at = np.unique(text[span], return_inverse=True)
                         contexts, place = np.unique(context[span], return_inverse=True)
                         repeats = np.diff([*new, cuts[s + 1] - cuts[s]])
-                        arrays = (word[span][new], np.uint64), (repeats, np.uint32), (contexts, np.uint64), (place, np.uint32), (at, np.uint16), (names[used], np.uint64), (trained[used], np.uint32)
-                        out.append((int(s), *(pack(*a) for a in arrays)))
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), [pa.int32(), *[pa.binary()] * 7], strict=True)], ["shard", *"abcdefg"])
-
-    dealt = texts.mapInArrow(deal, "shard int, a binary, b binary, c binary, d binary, e binary, f binary, g binary").checkpoint()
-
-    summed = "shard int, part int, names binary, x binary, y binary"
-
-    def with_totals(known: DataFrame):
-        return dealt.groupBy("shard").cogroup(known.where("shard >= 0").groupBy("shard"))
-
-    def seat(pieces: pa.Table, known: pa.Table, totals: Totals | None, turn: int) -> pa.Table:
-        """One sweep over a shard; without totals nobody moves yet."""
-        shard = Shard(pieces, known, shards)
-        tables, parent = shard.seated, shard.parent
-        if totals is not None:
-            for tables, parent, _ in shard.seatings(totals, 2, seed + turn):
-                pass
-        many, count, sent = np.isin(shard.word, frequent), shard.per_word(shard.count), shard.per_word(tables)
-        alone = ~many & (count > 0)
-        few = [count.sum(), alone.sum(), tables.sum(), parent[alone].sum(), (shard.count == 1).sum(), (shard.count == 2).sum()]
-        number = pieces["shard"][0].as_py()
-        # A row of no shard has what all tasks must know.
-        rows = [(-1, number, pack(shard.word[many], np.uint64), pack(np.array(few), float), pack(np.concatenate([count[many], sent[many]]), float))]
-        # Its own seating comes back to the shard; rows of contexts' totals have names.
-        rows.append((number, number, b"", pack(tables, np.uint64), pack(parent, np.uint64)))
-        customers, at_tables = shard.by_context(shard.count), shard.by_context(tables)
-        for g in np.flatnonzero(np.diff(shard.cuts)).tolist():
-            places = shard.grouped[shard.cuts[g] : shard.cuts[g + 1]]
-            rows.append((number, g, *(pack(v[places], np.uint64) for v in (shard.contexts, customers, at_tables))))
-        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 3]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["shard", "part", "names", "x", "y"])
-
-    def sweep(known: DataFrame, totals: Totals | None, turn: int) -> tuple[DataFrame, Totals]:
-        """The contexts' totals for each shard, and those of the corpus, after one more sweep."""
-        seated = with_totals(known).applyInArrow(lambda pieces, known: seat(pieces, known, totals, turn), summed)
-        known = seated.groupBy("part").applyInArrow(add_up, summed).checkpoint()
+                        arrays = (word[span][new], np.uint64), (repeats, np.uint32), (contexts, np.uint64), (place, np.uint32), (at, np.uint16), (used, np.uint16), (trained[used], np.uint32)
+                        out.append((int(s), task, number, *(pack(*a) for a in arrays)))
+                    number += 1
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), [*[pa.int32()] * 3, *[pa.binary()] * 7], strict=True)], ["shard", "task", "number", *"abcdefg"])
+
+    def spread(found: RDD) -> RDD:
+        return found.partitionBy(shards, int)
+
+    dealt = spread(
+        rows.mapInArrow(deal, "shard int, task int, number int, a binary, b binary, c binary, d binary, e binary, f binary, g binary")
+        .rdd.map(lambda r: (r[0], ("ids" if r[4] is None else "piece", (r[1], r[2]), *map(bytes, r[3 : 4 if r[4] is None else 10]))))
+    )
+
+    def count_cells(number: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        """A shard's seats, and its contexts with their customers and tables for each group."""
+        pieces = by_kind(rows)["piece"]
+        if pieces:
+            shard = Shard([p[1:] for p in pieces], shards)
+            seats = shard.seats(frequent)
+            yield number, ("seats", *seats.packed())
+            yield number, ("corpus", *seats.summary(*seats.at_start()))
+            customers, tables = (np.bincount(shard.context, v, len(shard.contexts)) for v in (shard.count, np.minimum(shard.count, 1)))
+            for g in np.flatnonzero(np.diff(shard.cuts)).tolist():
+                yield g, ("contexts", number, *(pack(v[shard.cuts[g] : shard.cuts[g + 1]], np.uint64) for v in (shard.contexts, customers, tables)))
+
+    def sum_contexts(number: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        """Totals of a group's contexts for each shard: customers and tables, or tables added by sweeps."""
+        found = by_kind(rows)
+        added = dict(found["added"])
+        sent = [(s, number, names, x, added.get(s, y)) for s, names, x, y in found["contexts"]]
+        if sent:
+            kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 3]
+            sums = add_up(pa.table([pa.array(c, k) for c, k in zip(zip(*sent, strict=True), kinds, strict=True)], names=["shard", "part", "names", "x", "y"]))
+            for r in sums.to_pylist():
+                yield r["shard"], ("sums added", number, r["y"]) if added else ("sums", number, r["x"], r["y"])
+
+    def last_seating(found: dict[str, list[tuple]]) -> tuple[Seats, np.ndarray, np.ndarray, np.ndarray]:
+        """A shard's seats, its tables now, and the tables of its contexts in the whole corpus."""
+        seats, at = Seats.unpacked(found["seats"][0]), in_order(found["sums"], 2)
+        if not found["seated"]:
+            return seats, *seats.at_start(), at
+        tables, parent = (v.astype(float) for v in unpack(found["seated"][0], np.uint64))
+        return seats, tables, parent, at + in_order(found["sums added"], 1)
+
+    def sweep(totals: Totals, turn: int) -> Callable[[int, Iterator[tuple]], Iterator[tuple]]:
+        def seat(number: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+            found = by_kind(rows)
+            if found["seats"]:
+                seats, tables, parent, at = last_seating(found)
+                for tables, parent, _ in seats.seatings(tables, parent, at, totals, 2, seed + turn):
+                    pass
+                yield number, ("seated", pack(tables, np.uint64), pack(parent, np.uint64))
+                yield number, ("corpus", *seats.summary(tables, parent))
+                added = np.bincount(seats.context, tables - 1, len(at))
+                for g in np.flatnonzero(np.diff(seats.cuts)).tolist():
+                    yield g, ("added", number, pack(added[seats.cuts[g] : seats.cuts[g + 1]], np.uint64))
+
+        return seat
+
+    def corpus(sent: RDD) -> Totals:
         few, words = np.zeros(6), {}
-        for r in known.where("shard < 0").collect():
-            few += unpack([r["x"]], float)[0]
-            names, values = unpack([r["names"]], np.uint64)[0], unpack([r["y"]], float)[0].reshape(2, -1)
-            for w, n, t in zip(names.tolist(), *values.tolist(), strict=True):
+        for sums, many in sent.filter(lambda r: r[1][0] == "corpus").map(lambda r: r[1][1:]).collect():
+            few += sums
+            for w, n, t in many:
                 words[w] = (words.get(w, (0, 0))[0] + n, words.get(w, (0, 0))[1] + t)
         seen = sum(n > 0 for n, _ in words.values())
         tokens, alone, tables, parents, once, twice = few.tolist()
-        return known, Totals(tokens, alone + seen, tables, parents + seen, once, twice, words)
+        return Totals(tokens, alone + seen, tables, parents + seen, once, twice, words)
 
-    known, totals = sweep(spark.createDataFrame([], summed), None, 0)
+    counted = spread(dealt.mapPartitionsWithIndex(count_cells))
+    totals = corpus(counted)
+    known = fixed = counted.union(spread(counted.mapPartitionsWithIndex(sum_contexts)))
     turn, moved, moving = 0, np.zeros(2), True
     while moving:
         turn += 1
-        known, new = sweep(known, totals, turn)
+        seated = spread(known.mapPartitionsWithIndex(sweep(totals, turn)))
+        new = corpus(seated)
+        known = fixed.union(seated).union(spread(counted.union(seated).mapPartitionsWithIndex(sum_contexts)))
         # Numbers that keep their direction are bounded by those of words and tokens, so this ends.
         old = np.array([totals.tables, totals.parent_tables])
         move = np.array([new.tables, new.parent_tables]) - old
         moving = bool(np.any((np.abs(move) > settled * old) & (move * moved >= 0)))
         totals, moved = new, move
 
-    def score(pieces: pa.Table, known: pa.Table) -> pa.Table:
-        shard = Shard(pieces, known, shards)
-        chance = sum(p for _, _, p in shard.seatings(totals, draws, seed)) / draws
-        count = shard.shared_with_others(shard.count, totals, 0)
+    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """What a shard's words add to the scores of each text."""
+        found = by_kind(rows)
+        yield from ((name, (ids,)) for name, ids in found["ids"])
+        if not found["piece"]:
+            return
+        shard = Shard([p[1:] for p in found["piece"]], shards)
+        seats, tables, parent, at = last_seating(found)
+        d, customers = totals.discount, in_order(found["sums"], 1)
+        open_new, seated, chance = (STRENGTH + d * at)[shard.context], np.minimum(shard.count, 1), 0
+        for tables, _, parents in seats.seatings(tables, parent, at, totals, draws, seed):
+            seated[shard.count > 1] = tables
+            chance += (np.maximum(shard.count - d * seated, 0) + open_new * parents[shard.of]) / (STRENGTH + customers[shard.context]) / draws
+        count = shard.per_word(shard.count)
+        count[seats.many] = [totals.frequent[w][0] for w in seats.names.tolist()]
         base = np.log10((count + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
-        name, at = np.unique(shard.name, return_inverse=True)
-        at = at[shard.text]
         word = shard.of[shard.cell]
-        values = [np.log10(chance)[shard.cell], base[word], (count > 0)[word], (shard.word == END)[word]]
-        return pa.table([pa.array(name.view(np.int64)), *(pa.array(np.bincount(at, v, len(name))) for v in values)], names=["name", "score", "base", "known", "ends"])
-
-    # A text that came in several pieces of the input was scored as often as its end was seen.
-    scores = with_totals(known).applyInArrow(score, "name long, score double, base double, known double, ends double").groupBy("name").agg(*(F.sum(c).alias(c) for c in ("score", "base", "known", "ends")))
-    named = add_columns(rows, "text", name, {"name": "long", "n_tokens": "long"}, keep=["id", "held_out"])
-    return named.join(scores, "name").select(
-        F.col("id").alias(id), "held_out", "n_tokens", F.round(F.col("known") / F.col("ends")).cast("long").alias("n_known"), F.lit(int(totals.tokens)).cast("long").alias("train_tokens"),
-        (F.col("base") / F.col("ends")).alias("base_score"), (F.col("score") / F.col("ends")).alias("score"), F.pow(F.lit(10.0), -F.col("score") / F.col("ends") / F.col("n_tokens")).alias("perplexity"),
+        sums = [np.bincount(shard.text, v, shard.texts[-1]) for v in (np.log10(chance)[shard.cell] / UNIT, base[word] / UNIT, (count > 0)[word])]
+        for piece, begin, end in zip(found["piece"], shard.texts, shard.texts[1:], strict=False):
+            yield piece[0], (piece[6], *(pack(np.rint(v[begin:end]), np.int64) for v in sums))
+
+    def finish(rows: Iterator[tuple]) -> Iterator[tuple[bytes]]:
+        together = defaultdict(list)
+        for name, values in rows:
+            together[name].append(values)
+        while together:
+            _, found = together.popitem()
+            ids = from_bytes(next(v[0] for v in found if len(v) == 1))
+            parts = [v for v in found if len(v) > 1]
+            used = np.concatenate(unpack([p[0] for p in parts], np.uint16))
+            copy = ids["copy"].to_numpy()
+            sums = [np.bincount(used, np.concatenate(unpack([p[k] for p in parts], np.int64)))[copy] for k in (1, 2, 3)]
+            yield (to_bytes(pa.RecordBatch.from_arrays([*ids.columns[:3], *map(pa.array, (sums[0] * UNIT, sums[1] * UNIT, sums[2].astype(np.int64)))], ["id", "held_out", "n_tokens", "score", "base", "known"])),)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (from_bytes(b) for b in batch.column(0).to_pylist())
+
+    scored = dealt.union(known).mapPartitions(score).partitionBy(shards).mapPartitions(finish)
+    schema = StructType([rows.schema["id"], *StructType.fromDDL("held_out boolean, n_tokens long, score double, base double, known long")])
+    return spark.createDataFrame(scored, "texts binary").mapInArrow(read, schema).select(
+        F.col("id").alias(id), "held_out", "n_tokens", F.col("known").alias("n_known"), F.lit(int(totals.tokens)).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )

scan_game_actions: read actions where their document lies

Symptom: listing archived actions wrote and read far more shuffle data than the files hold.
Evidence: over 0.04 GB of documents, 191 MB were shuffled: each latest document was dealt out by game with the actions of all periods, though only per-game windows need that.
Fix: older documents are still left out by their place, but the others are no longer dealt out. Where per-game windows follow, they shuffle the actions in range. Three jobs whose grouping needs every period ask for whole documents by game, as before.
Effect: at 1 GB of input CPU 527 -> 455 s, shuffle 1.90 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2420 -> 2101 s, shuffle 11.41 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 88 -> 70 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 549 -> 433 s, shuffle 1.90 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -46,12 +46,11 @@ def latest_documents(docs: DataFrame, fields=tuple(ACTION_FIELDS)) -> DataFrame:
     Only the named action fields are read: each is taken as its own array,
     which Parquet reads as a separate leaf column, and the arrays are zipped
     back into one action list.  Older documents are left out by their place,
-    so whole documents are never sorted; the shuffle on ``game_id`` serves
-    the per-game windows downstream.
+    so whole documents are neither sorted nor shuffled.
     """
     actions = F.arrays_zip(*[F.col(f"game.actions.{f}").alias(f) for f in fields])
     usable = docs.where(F.col("game.gameId").isNotNull()).select("game_id", "fetched_at", actions.alias("actions"))
-    return one_of_copies(usable, ["game_id"], newest="fetched_at").repartition("game_id")
+    return one_of_copies(usable, ["game_id"], newest="fetched_at")
 
 
 def explode_actions(latest: DataFrame, min_period: int = MIN_PERIOD,
@@ -73,9 +72,15 @@ def explode_actions(latest: DataFrame, min_period: int = MIN_PERIOD,
 
 
 def scan_game_actions(docs: DataFrame, min_period: int = MIN_PERIOD, max_period: int = MAX_PERIOD,
-                      fields=tuple(ACTION_FIELDS)) -> DataFrame:
-    """Archived actions of every game's latest document, periods in range."""
-    return explode_actions(latest_documents(docs, fields), min_period, max_period)
+                      fields=tuple(ACTION_FIELDS), by_game: bool = False) -> DataFrame:
+    """Archived actions of every game's latest document, periods in range.
+
+    Actions stay where their document is read; per-game windows then shuffle
+    only those in range.  ``by_game`` deals out whole documents by game first,
+    which is less to shuffle if such windows need the actions of all periods.
+    """
+    latest = latest_documents(docs, fields)
+    return explode_actions(latest.repartition("game_id") if by_game else latest, min_period, max_period)
 
 
 def listed_documents(docs: DataFrame, listed_games: DataFrame) -> DataFrame:

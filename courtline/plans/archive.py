@@ -192,7 +192,7 @@ SELECT game_id, action_pos, event_team, possession_team FROM clutch_all WHERE se
 
 def scoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of unanswered points of every archived game, to see who had the momentum."""
-    actions = ops.scan_game_actions(read_game_documents(spark, data_dir), 1, fields=("period", "scoreHome", "scoreAway"))
+    actions = ops.scan_game_actions(read_game_documents(spark, data_dir), 1, fields=("period", "scoreHome", "scoreAway"), by_game=True)
     scores = actions.select("game_id", "action_pos", parse_score(F.col("score_home")).alias("home_score"),
                             parse_score(F.col("score_away")).alias("away_score"), F.lit(None).cast("int").alias("total_score"))
     return momentum.scoring_runs(ops.fill_scores(scores))

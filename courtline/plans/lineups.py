@@ -18,7 +18,7 @@ from courtline.storage import output_dir
 
 def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay on court in every archived game, with the points both sides made meanwhile."""
-    return ops.player_stints(scan_game_actions(read_game_documents(spark, data_dir), 1, fields=ops.STINT_FIELDS))
+    return ops.player_stints(scan_game_actions(read_game_documents(spark, data_dir), 1, fields=ops.STINT_FIELDS, by_game=True))
 
 
 PLAYER_STINTS_SQL = f"""{ARCHIVE},

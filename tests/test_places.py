@@ -1,14 +1,15 @@
 """Wide rows stay where they are read: the right ones are found by place, and none is shuffled or sorted."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from courtline.operators import live as ops
-from courtline.plans import live, lineups
-from courtline.schemas import LIVE_SNAPSHOTS
+from courtline.operators import live as ops, plays
+from courtline.plans import archive, live, lineups
+from courtline.schemas import GAME_DOCUMENTS, LIVE_SNAPSHOTS
 from courtline.sources.places import has_places, one_of_copies, with_number
 from courtline.streaming.live_events import EMITTED, event_changes, landed_snapshots
 from courtline.streaming.live_odds import KEPT, current_actions
@@ -92,3 +93,25 @@ def test_new_polls_are_not_shuffled_to_be_scored(spark, data_root):
 def test_documents_are_not_sorted(spark, data_root):
     """A task would hold the action lists of all documents that it reads."""
     assert not [s for s in moved(lineups.player_stints(spark, f"{data_root}/sf0.001"), "Sort") if "array<struct" in s]
+
+
+@pytest.mark.parametrize("job", [archive.scan_game_actions])
+def test_documents_are_not_shuffled(spark, data_root, job):
+    """Each action can be read where its document lies; only keys and places have to meet."""
+    assert not [s for s in moved(job(spark, f"{data_root}/sf0.001"), "Exchange", "Sort") if "actionType" in s or "description" in s]
+
+
+@pytest.mark.parametrize("by_game", [False, True])
+def test_actions_of_odd_documents(spark, scratch_dir, by_game):
+    """Copies count once, older documents and unusable newer ones not at all, and games without actions give no rows."""
+    def document(game_id, day, periods, usable=True):
+        actions = periods and [(i, p, *[None] * 10) for i, p in enumerate(periods)]
+        return game_id, "2022-23", datetime(2023, 1, day), (game_id if usable else None, actions)
+
+    docs = [document("a", 1, ["4", "4", "4"]), document("a", 2, ["3", "4", None, " 5 ", "x"]), document("a", 2, ["3", "4", None, " 5 ", "x"]),
+            document("a", 3, ["6"], usable=False), document("b", 1, []), document("c", 1, None), document("d", 1, ["10", "11"]),
+            ("e", "2022-23", datetime(2023, 1, 1), None)]
+    spark.createDataFrame(docs, GAME_DOCUMENTS).repartition(3).write.parquet(f"{scratch_dir}/documents")
+    stored = spark.read.schema(GAME_DOCUMENTS).parquet(f"{scratch_dir}/documents")
+    rows = plays.scan_game_actions(stored, by_game=by_game).collect()
+    assert sorted((r.game_id, r.action_pos, r.period) for r in rows) == [("a", 1, 4), ("a", 3, 5), ("d", 0, 10)]

@@ -95,7 +95,7 @@ def test_documents_are_not_sorted(spark, data_root):
     assert not [s for s in moved(lineups.player_stints(spark, f"{data_root}/sf0.001"), "Sort") if "array<struct" in s]
 
 
-@pytest.mark.parametrize("job", [archive.scan_game_actions])
+@pytest.mark.parametrize("job", [archive.scan_game_actions, archive.tag_descriptions])
 def test_documents_are_not_shuffled(spark, data_root, job):
     """Each action can be read where its document lies; only keys and places have to meet."""
     assert not [s for s in moved(job(spark, f"{data_root}/sf0.001"), "Exchange", "Sort") if "actionType" in s or "description" in s]
